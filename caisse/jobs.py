@@ -8,14 +8,17 @@ folder and return the stored table.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse import session as S
 from caisse.functions.categories import rules_from_table
+from caisse.operators import quality
+from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
+from caisse.plans import waiters as waiter_plans
 from caisse.sources.sinks import Warehouse, materialize_view
 from caisse.sources.tables import read_table
 
@@ -121,3 +124,72 @@ def top_items_by_weather(spark: SparkSession, root: str) -> DataFrame:
 def top_items_by_weather_line_sales(spark: SparkSession, root: str) -> DataFrame:
     """Best five items ranked by their own line totals instead of whole bills."""
     return sales_plans.top_items_by_weather(Inputs(spark, root).fact, measure="item_price")
+
+
+# -- waiters -------------------------------------------------------------------
+
+def waiter_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Waiter scorecard with the historical weighting, stored as silver."""
+    i = Inputs(spark, root)
+    df = waiter_plans.waiter_performance(i.sales_lines, i.payments, i.waiter_names,
+                                         i.store_names)
+    return warehouse(spark).replace(df, "silver", "tb_waiter")
+
+
+def waiter_report(spark: SparkSession, root: str) -> DataFrame:
+    """True sales, customers and tips per waiter and store."""
+    i = Inputs(spark, root)
+    return waiter_plans.waiter_report(i.sales_lines, i.payments, i.waiter_names, i.store_names)
+
+
+# -- data quality --------------------------------------------------------------
+
+RAW_TILL_TABLES = ["till_orders", "order_details", "payments", "stores"]
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every column of the four raw till tables."""
+    i = Inputs(spark, root)
+    return quality.null_profiles({t: i.read(t) for t in RAW_TILL_TABLES})
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Line ids occurring in more than one raw order line."""
+    return quality.repeated_values(Inputs(spark, root).lines, "id_order_line") \
+        .select("id_order_line", F.col("n").cast("long"))
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """(store, order) pairs repeated in the silver sales table."""
+    return quality.repeated_combinations(Inputs(spark, root).sales_lines,
+                                         ["id_store", "id_order"]) \
+        .select("id_store", "id_order", F.col("n").cast("long"))
+
+
+def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact duplicate rows per raw till table; deduplicated copies are stored."""
+    i = Inputs(spark, root)
+    wh = warehouse(spark)
+    parts = []
+    for t in RAW_TILL_TABLES:
+        raw = i.read(t)
+        dedup = wh.replace(raw.distinct(), "bronze_dedup", t)
+        parts.append(quality.duplicate_summary(raw, t, dedup))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _layer_inputs(i: "Inputs") -> dict:
+    return dict(orders=i.orders, lines=i.lines, payments=i.payments, hourly=i.hourly,
+                rules=i.rules, store_names=i.store_names, waiter_names=i.waiter_names)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten declared tests run on freshly built silver and gold tables."""
+    wh = warehouse(spark)
+    built = refresh_plans.build_layers(wh, **_layer_inputs(Inputs(spark, root)))
+    return wh.replace(quality.quality_report(built), "gold", "quality_report")
+
+
+def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild silver and gold from raw tables; row count per built table."""
+    return refresh_plans.refresh_layers(warehouse(spark), **_layer_inputs(Inputs(spark, root)))
