@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from caisse import session as S
 from caisse.functions.categories import rules_from_table
-from caisse.operators import quality
+from caisse.operators import baskets, quality, sketches
+from caisse.operators.moving import range_moving_average
+from caisse.plans import audits, operations, reports
 from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
+from caisse.plans import weather as weather_plans
+from caisse.sources.weather import hourly_rows
 from caisse.sources.sinks import Warehouse, materialize_view
 from caisse.sources.tables import read_table
 
@@ -74,14 +78,20 @@ class Inputs:
     def item_categories(self) -> DataFrame:
         return sales_plans.item_categories(self.lines, self.rules)
 
-    def sales_fact(self, tz: str | None = None) -> DataFrame:
+    def sales_fact(self, tz: str | None = None, moving_average: bool = True) -> DataFrame:
         return sales_plans.sales_fact(self.sales_lines, self.payments, self.hourly,
-                                      self.rules, self.store_names, tz=tz)
+                                      self.rules, self.store_names, tz=tz,
+                                      moving_average=moving_average)
 
     @cached_property
     def fact(self) -> DataFrame:
         return self.sales_fact()
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The sales fact's rows without the moving-average column."""
+        return self.sales_fact(moving_average=False)
+
 
 def warehouse(spark: SparkSession) -> Warehouse:
     """A fresh warehouse folder for one run, under the shared checkpoint root."""
@@ -193,3 +203,268 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver and gold from raw tables; row count per built table."""
     return refresh_plans.refresh_layers(warehouse(spark), **_layer_inputs(Inputs(spark, root)))
+
+
+# -- reports over the sales fact ---------------------------------------------------
+
+def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, customers, mean bill, tips and vouchers per store and
+    service type."""
+    return reports.sales_summary(Inputs(spark, root).fact_rows)
+
+
+def sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders per store by day, ISO week and month."""
+    return reports.sales_trend(Inputs(spark, root).fact_rows)
+
+
+def sales_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders by weekday and hour of closing."""
+    return reports.sales_by_weekday_hour(Inputs(spark, root).fact_rows)
+
+
+def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best-selling drinks and foods per store, by quantity."""
+    return reports.top_sellers(Inputs(spark, root).fact_rows)
+
+
+def sales_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per trading day by weather type and category."""
+    return reports.sales_by_weather(Inputs(spark, root).fact_rows)
+
+
+def store_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, bills, covers, average ticket and tips per store."""
+    return reports.store_daily_kpis(Inputs(spark, root).fact_rows)
+
+
+def order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """One row per reportable bill."""
+    return reports.order_fact(Inputs(spark, root).fact_rows)
+
+
+def category_mix_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    """Category shares of each store's monthly revenue."""
+    return reports.category_mix_by_store_month(Inputs(spark, root).fact_rows)
+
+
+def store_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Stores ranked by revenue within each month."""
+    return reports.store_monthly_rank(Inputs(spark, root).fact_rows)
+
+
+def revenue_growth_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly store revenue against the previous week."""
+    return reports.revenue_growth_week_over_week(Inputs(spark, root).fact_rows)
+
+
+def item_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """ABC classes of items by cumulative revenue share per store."""
+    return reports.item_pareto(Inputs(spark, root).fact_rows)
+
+
+def table_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Seatings, covers and mean sitting time per table and day."""
+    return reports.table_turnover(Inputs(spark, root).fact_rows)
+
+
+def service_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of bill duration."""
+    return reports.service_time_percentiles(Inputs(spark, root).fact_rows)
+
+
+def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Bills priced more than three standard deviations from the store mean."""
+    return reports.order_value_outliers(Inputs(spark, root).fact_rows)
+
+
+def weather_revenue_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per trading day by weather type against the store's average."""
+    return reports.weather_revenue_uplift(Inputs(spark, root).fact_rows)
+
+
+def sales_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's linear daily-revenue trend carried thirty days forward."""
+    return reports.sales_projection(Inputs(spark, root).fact_rows)
+
+
+def moving_avg_7_days(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day moving average of bill price per store, at bill grain."""
+    b = reports.bills(Inputs(spark, root).fact_rows).select(
+        "id_order", "id_store", "order_date_closed", "order_price")
+    return range_moving_average(b, "order_price", ["id_store"], "order_date_closed",
+                                "moving_avg_7d")
+
+
+def sales_fact_local_time(spark: SparkSession, root: str,
+                          tz: str = "Europe/Paris") -> DataFrame:
+    """Calendar fields and weather of reportable lines in local time."""
+    f = Inputs(spark, root).sales_fact(tz=tz, moving_average=False)
+    return f.select("item_id", "id_order", "id_store", "order_date", "day_of_week",
+                    "hour_of_day", "avg_temp", "rain_cm", "weather_type")
+
+
+def tips_from_all_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Tip and voucher of each reportable bill from all accepted payments."""
+    i = Inputs(spark, root)
+    return audits.tips_from_all_payments(i.fact_rows, i.payments)
+
+
+# -- sketches and baskets ------------------------------------------------------
+
+def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct items sold per store and day."""
+    f = Inputs(spark, root).fact_rows
+    return f.groupBy("id_store", "order_date").agg(
+        sketches.approx_distinct("order_item").alias("distinct_items"))
+
+
+def approx_ticket_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of bill price per store."""
+    b = reports.bills(Inputs(spark, root).fact_rows) \
+        .withColumn("price", F.col("order_price").cast("double"))
+    g = b.groupBy("id_store").agg(
+        F.count(F.lit(1)).cast("long").alias("bills"),
+        sketches.approx_quantiles("price", [0.5, 0.9, 0.99]).alias("q"))
+    return g.select("id_store", "bills", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items making up at least one percent of all raw order lines."""
+    hits = sketches.frequent_values(Inputs(spark, root).lines, "dim_name_translated", 0.01)
+    return hits.select(F.col("dim_name_translated").alias("item_name"),
+                       F.col("n").cast("long").alias("est_lines"))
+
+
+def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Item pairs bought on the same bill with support, confidence and lift."""
+    return baskets.basket_pairs(Inputs(spark, root).fact_rows, 0.001)
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Item sets bought together on at least half a percent of bills."""
+    return baskets.frequent_itemsets(Inputs(spark, root).fact_rows, 0.005)
+
+
+# -- categories -------------------------------------------------------------------
+
+def category_match_whole_words(spark: SparkSession, root: str) -> DataFrame:
+    """Category consolidation where rule alternatives match whole words only."""
+    i = Inputs(spark, root)
+    return sales_plans.item_categories(i.lines, i.rules, whole_words=True)
+
+
+def uncategorized_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Raw labels that fall to Other, with line count and value."""
+    i = Inputs(spark, root)
+    return audits.uncategorized_labels(i.item_categories, i.lines)
+
+
+# -- raw data audits ------------------------------------------------------------
+
+def stale_order_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Bills exported in more than one version."""
+    return audits.stale_order_versions(Inputs(spark, root).orders)
+
+
+def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose bill is missing."""
+    i = Inputs(spark, root)
+    return audits.orphan_lines(i.lines, i.orders)
+
+
+def order_id_store_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bill ids used by more than one store."""
+    i = Inputs(spark, root)
+    return audits.order_id_store_collisions(i.orders, i.lines)
+
+
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Closed, priced bills with no accepted payment."""
+    i = Inputs(spark, root)
+    return audits.unpaid_orders(i.orders, i.payments)
+
+
+def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bill price against priced lines and accepted payments."""
+    i = Inputs(spark, root)
+    return audits.bill_reconciliation(i.orders, i.lines, i.payments)
+
+
+def store_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with their store's postcode, country and currency."""
+    i = Inputs(spark, root)
+    return audits.store_attributes(i.payments, i.orders, i.stores)
+
+
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted payment amounts per store, month and tender type."""
+    i = Inputs(spark, root)
+    return audits.payment_mix(i.payments, i.orders)
+
+
+def tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    """VAT collected per store, month and tax rate."""
+    i = Inputs(spark, root)
+    lines = sales_plans.sales_lines(i.orders, i.lines,
+                                    ["m_total_price_exc_vat", "m_tax_percent"])
+    return audits.tax_summary(lines)
+
+
+def item_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Slowly changing history of each item's unit price per store."""
+    i = Inputs(spark, root)
+    return audits.item_price_history(sales_plans.sales_lines(i.orders, i.lines,
+                                                             ["m_unit_price"]))
+
+
+# -- floor operations -------------------------------------------------------------
+
+def open_orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Bills open during each clock hour per store."""
+    return operations.open_orders_by_hour(Inputs(spark, root).orders)
+
+
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Most bills open at once per store and day."""
+    return operations.peak_concurrency(Inputs(spark, root).orders)
+
+
+def waiter_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Waiters' bills grouped into shifts split by two idle hours."""
+    return operations.waiter_shifts(Inputs(spark, root).orders)
+
+
+# -- weather ---------------------------------------------------------------------
+
+def weather_hourly_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weather responses expanded to one row per hour."""
+    return hourly_rows(Inputs(spark, root).read("weather_responses"))
+
+
+def append_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming weather hours of days the stored table does not hold at all."""
+    i = Inputs(spark, root)
+    return weather_plans.append_missing_days(i.read("weather_responses"), i.hourly)
+
+
+def append_missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming weather hours missing from the stored table."""
+    i = Inputs(spark, root)
+    return weather_plans.append_missing_hours(i.read("weather_responses"), i.hourly)
+
+
+def weather_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed responses into a copy of the hourly weather table, adding
+    only days it does not hold; returns the table after the load."""
+    i = Inputs(spark, root)
+    wh = warehouse(spark)
+    table = wh.replace(i.hourly, "weather", "weather_hourly")
+    new_rows = weather_plans.append_missing_days(i.read("weather_responses"), table)
+    return wh.append(new_rows, "weather", "weather_hourly")
+
+
+def weather_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose hourly weather is missing or incomplete."""
+    return weather_plans.weather_gaps(Inputs(spark, root).hourly)

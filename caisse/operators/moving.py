@@ -86,3 +86,35 @@ def rows_moving_average_plain(df: DataFrame, value: str, group: list[str], order
     w = (Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
          .rowsBetween(-(rows - 1), 0))
     return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
+
+
+def range_moving_average(df: DataFrame, value: str, group: list[str], ts: str, out: str,
+                         span_seconds: int = 7 * 86400,
+                         block_seconds: int = 28 * 86400) -> DataFrame:
+    """Mean of ``value`` over rows of the same group whose ``ts`` lies in
+    ``(ts - span, ts]`` (ties at ``ts`` included).
+
+    Time is cut into blocks of ``block_seconds``; rows within ``span`` of a
+    block's end are also copied into the next block as look-back halo, so
+    each (group, block) window is complete and the frames are evaluated in
+    parallel over blocks.  The copy overhead is ``span / block``.
+    Rows with a NULL ``ts`` get a NULL average.
+    """
+    if block_seconds < span_seconds:
+        raise ValueError("block_seconds must be at least span_seconds")
+    span_us, block_us = span_seconds * 1_000_000, block_seconds * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    own = F.floor(us / F.lit(block_us)).cast("long")
+    into_next = (us - own * F.lit(block_us)) >= F.lit(block_us - span_us)
+    copies = F.when(into_next, F.array(F.struct(own.alias("b"), F.lit(False).alias("h")),
+                                       F.struct((own + 1).alias("b"), F.lit(True).alias("h"))))
+    copies = copies.otherwise(F.array(F.struct(own.alias("b"), F.lit(False).alias("h"))))
+    spread = (df.withColumn("_rm_us", us)
+              .withColumn("_rm_copy", F.explode(copies))
+              .withColumn("_rm_block", F.col("_rm_copy.b"))
+              .withColumn("_rm_halo", F.col("_rm_copy.h")).drop("_rm_copy"))
+    w = (Window.partitionBy(*group, "_rm_block").orderBy("_rm_us")
+         .rangeBetween(-(span_us - 1), 0))
+    return (spread.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
+            .filter(~F.col("_rm_halo") | F.col("_rm_halo").isNull())
+            .drop("_rm_us", "_rm_block", "_rm_halo"))

@@ -126,13 +126,14 @@ def reportable(sales: DataFrame, excluded_stores=EXCLUDED_STORES,
 def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
                rules: list[tuple[str, str]], store_names: DataFrame,
                moving_rows: int = 7, chunk_rows: int = 1 << 20,
-               tz: str | None = None) -> DataFrame:
+               tz: str | None = None, moving_average: bool = True) -> DataFrame:
     """Reportable sales lines with category, tips, calendar and weather.
 
     ``sales`` is the output of ``sales_lines``.  Only the order's largest
     payment counts toward tip and voucher, and bills without any payment
     row drop out.  ``tz`` shifts calendar fields and weather days to a local
-    zone (UTC when None).
+    zone (UTC when None).  Reports that do not read the moving average pass
+    ``moving_average=False``: same rows, without that column and its shuffles.
     """
     base = reportable(sales.filter(F.col("item_category").isNotNull()))
     paid = base.join(top_payments(payments).select("id_order", "top_amount"),
@@ -166,6 +167,9 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     with_weather = shaped.join(weather, shaped["order_date"] == weather["date_day"], "left") \
         .drop("date_day")
     named = lookup_name(with_weather, store_names, "id_store", "store_name")
+    if not moving_average:
+        return named.select(*[c for c in SALES_FACT_COLUMNS
+                              if c != "order_price_weekly_moving_avg"])
     averaged = rows_moving_average(
         named, "order_price", ["id_store"], ["order_date_closed", "id_order", "item_id"],
         "order_price_weekly_moving_avg", rows=moving_rows, chunk_rows=chunk_rows)
