@@ -179,9 +179,10 @@ def revenue_growth_week_over_week(fact: DataFrame) -> DataFrame:
 
 def item_pareto(fact: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
     """ABC classes of items by cumulative revenue share within each store."""
+    # Exact decimal sums: the ranking must not depend on summation order.
     items = (fact.filter(F.col("order_item").isNotNull())
              .groupBy("id_store", "order_item")
-             .agg(F.sum("item_price").cast("double").alias("revenue")))
+             .agg(F.sum(C.to_money("item_price")).cast("double").alias("revenue")))
     ordered = Window.partitionBy("id_store").orderBy(F.col("revenue").desc_nulls_last(),
                                                      F.col("order_item").asc_nulls_first())
     running = F.sum("revenue").over(ordered.rowsBetween(Window.unboundedPreceding, 0))

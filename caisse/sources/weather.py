@@ -49,11 +49,12 @@ def hourly_rows(responses: DataFrame) -> DataFrame:
 
 
 def one_per_hour(rows: DataFrame) -> DataFrame:
-    """One row per hour: the latest fetch of each instant (repeated fetches
-    carry equal values, so any would do; the latest is deterministic)."""
-    return (rows.groupBy("date")
-            .agg(F.max_by(F.struct(*WEATHER_MEASURES), F.col("fetched_at")).alias("m"))
-            .select("date", *[F.col(f"m.{c}").alias(c) for c in WEATHER_MEASURES]))
+    """One row per hour.  Repeated fetches of an hour carry equal values
+    except for occasional missing (NULL) elements, so each measure takes the
+    latest non-NULL value among the fetches (NULL only if every fetch lacks it)."""
+    def latest(m):
+        return F.max_by(F.col(m), F.when(F.col(m).isNotNull(), F.col("fetched_at"))).alias(m)
+    return rows.groupBy("date").agg(*[latest(m) for m in WEATHER_MEASURES])
 
 
 def fetch_responses(requests: DataFrame, fetch: Callable[[float, float, str], dict]) -> DataFrame:
