@@ -7,6 +7,9 @@ start from the stored files instead of recomputing the whole chain.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +54,48 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` as a temporary view without storing it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+class VersionedTable:
+    """A table replaced atomically: each replacement is written to a new
+    version folder ``<path>/v=<id>``, and the current version is the newest
+    one whose write committed (it holds ``_SUCCESS``).  Readers never see a
+    half-written replacement, and a failed write leaves the previous version
+    current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_versions(self) -> list[str]:
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        names = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v=") and fs.exists(
+                    st.getPath().suffix("/_SUCCESS")):
+                names.append(name)
+        return sorted(names)
+
+    def current(self) -> str | None:
+        versions = self.committed_versions()
+        return f"{self.path}/{versions[-1]}" if versions else None
+
+    def read(self) -> DataFrame:
+        cur = self.current()
+        if cur is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(cur)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new current version and return it."""
+        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        return self.read()
