@@ -126,7 +126,8 @@ def reportable(sales: DataFrame, excluded_stores=EXCLUDED_STORES,
 def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
                rules: list[tuple[str, str]], store_names: DataFrame,
                moving_rows: int = 7, chunk_rows: int = 1 << 20,
-               tz: str | None = None, moving_average: bool = True) -> DataFrame:
+               tz: str | None = None, moving_average: bool = True,
+               excluded_stores=EXCLUDED_STORES, terms=NON_SALE_TERMS) -> DataFrame:
     """Reportable sales lines with category, tips, calendar and weather.
 
     ``sales`` is the output of ``sales_lines``.  Only the order's largest
@@ -135,7 +136,7 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     zone (UTC when None).  Reports that do not read the moving average pass
     ``moving_average=False``: same rows, without that column and its shuffles.
     """
-    base = reportable(sales.filter(F.col("item_category").isNotNull()))
+    base = reportable(sales.filter(F.col("item_category").isNotNull()), excluded_stores, terms)
     paid = base.join(top_payments(payments).select("id_order", "top_amount"),
                      on="id_order", how="inner")
 
