@@ -15,15 +15,20 @@ per-block summaries (one row per key and day) are scanned per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def day_block(ts: str) -> Column:
+    """Day of a timestamp; NULL timestamps (which sort first) share a block
+    before every real day, so block joins never meet a NULL key."""
+    return F.coalesce(F.to_date(F.col(ts)), F.lit("0001-01-01").cast("date"))
+
+
 def sessionize(df: DataFrame, key: str, start: str, end: str, tiebreak: str,
                gap_seconds: int) -> DataFrame:
     """``df`` with a ``session_no`` per ``key`` (1, 2, ... in start order)."""
-    blk = F.to_date(F.col(start))
-    rows = df.withColumn("_blk", blk)
+    rows = df.withColumn("_blk", day_block(start))
     in_block = Window.partitionBy(key, "_blk").orderBy(start, tiebreak)
     rows = rows.withColumn("_local_prev_end", F.max(end).over(
         in_block.rowsBetween(Window.unboundedPreceding, -1)))
@@ -57,7 +62,7 @@ def value_runs(df: DataFrame, key: list[str], ts: str, tiebreak: str, value: str
     day boundary comes from a per-(key, day) summary, so no key is sorted in
     one task.
     """
-    rows = df.withColumn("_blk", F.to_date(F.col(ts)))
+    rows = df.withColumn("_blk", day_block(ts))
     in_block = Window.partitionBy(*key, "_blk").orderBy(ts, tiebreak)
     rows = rows.withColumn("_local_prev", F.lag(value).over(in_block)) \
         .withColumn("_pos", F.row_number().over(in_block))

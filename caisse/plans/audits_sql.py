@@ -123,14 +123,17 @@ sl AS (
 f AS (
   SELECT *, CASE WHEN lag(unit_price) OVER w IS NULL OR lag(unit_price) OVER w <> unit_price
                  THEN 1 ELSE 0 END AS new_run
-  FROM sl WINDOW w AS (PARTITION BY id_store, item_name ORDER BY date_opened, item_id)),
+  FROM sl WINDOW w AS (PARTITION BY id_store, item_name
+                       ORDER BY date_opened ASC NULLS FIRST, item_id)),
 n AS (
-  SELECT *, sum(new_run) OVER (PARTITION BY id_store, item_name ORDER BY date_opened, item_id
+  SELECT *, sum(new_run) OVER (PARTITION BY id_store, item_name
+                               ORDER BY date_opened ASC NULLS FIRST, item_id
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
   FROM f),
 v AS (
   SELECT id_store, item_name, run_no, any_value(unit_price) AS unit_price,
-         arg_min(date_opened, (date_opened, item_id)) AS valid_from, count(*) AS lines
+         first(date_opened ORDER BY date_opened ASC NULLS FIRST, item_id) AS valid_from,
+         count(*) AS lines
   FROM n GROUP BY ALL)
 SELECT id_store, item_name, unit_price, valid_from,
        lead(valid_from) OVER (PARTITION BY id_store, item_name ORDER BY run_no) AS valid_to,

@@ -104,7 +104,8 @@ def top_sellers(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def sales_by_weather(fact: DataFrame) -> DataFrame:
     """Revenue per trading day by weather type and consolidated category."""
-    days = (fact.select("weather_type", "order_date").distinct()
+    days = (fact.filter(F.col("order_date").isNotNull())
+            .select("weather_type", "order_date").distinct()
             .groupBy("weather_type").agg(F.count(F.lit(1)).alias("trading_days")))
     rev = fact.groupBy("weather_type", "consolidated_category").agg(
         F.sum("item_price").alias("revenue"))
@@ -238,11 +239,12 @@ def weather_revenue_uplift(fact: DataFrame) -> DataFrame:
     its overall daily average."""
     daily = fact.groupBy("id_store", "weather_type", "order_date").agg(
         F.sum("item_price").alias("revenue"))
+    # Trading days are distinct date values: a NULL date adds revenue, not a day.
     by_type = daily.groupBy("id_store", "weather_type").agg(
-        F.count(F.lit(1)).alias("days"), F.sum("revenue").alias("revenue"))
+        F.count("order_date").alias("days"), F.sum("revenue").alias("revenue"))
     store = Window.partitionBy("id_store")
     store_per_day = F.sum("revenue").over(store) / F.sum("days").over(store)
-    per_day = F.col("revenue") / F.col("days")
+    per_day = F.try_divide(F.col("revenue"), F.col("days"))
     return by_type.select(
         "id_store", "weather_type", F.col("days").cast("long"),
         per_day.cast("double").alias("revenue_per_day"),

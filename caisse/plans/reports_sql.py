@@ -146,10 +146,10 @@ FROM bills b JOIN s ON b.id_store = s.id_store
 WHERE s.store_sd > 0 AND abs(CAST(b.order_price AS DOUBLE) - s.store_mean) > 3 * s.store_sd"""
 
 WEATHER_REVENUE_UPLIFT_SQL = _F + """
-st AS (SELECT id_store, sum(item_price) / count(DISTINCT order_date) AS store_per_day
+st AS (SELECT id_store, sum(item_price) / NULLIF(count(DISTINCT order_date), 0) AS store_per_day
        FROM fact GROUP BY id_store),
 t AS (SELECT id_store, weather_type, count(DISTINCT order_date) AS days,
-             sum(item_price) / count(DISTINCT order_date) AS revenue_per_day
+             sum(item_price) / NULLIF(count(DISTINCT order_date), 0) AS revenue_per_day
       FROM fact GROUP BY ALL)
 SELECT t.id_store, t.weather_type, t.days, t.revenue_per_day,
        t.revenue_per_day / NULLIF(st.store_per_day, 0) - 1 AS uplift

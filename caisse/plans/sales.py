@@ -184,9 +184,10 @@ def top_items_by_weather(fact: DataFrame, k: int = 5, measure: str = "order_pric
     the gold ranking view has always done; ``measure="item_price"`` ranks by
     the items' own line totals.
     """
+    # Exact decimal sums: ranks must not depend on summation order.
     grouped = (fact.groupBy("weather_type", "order_item", "consolidated_category", "store_name")
                .agg(F.count(F.lit(1)).alias("item_sold_nb"),
-                    F.sum(measure).alias("item_sales")))
+                    F.sum(F.col(measure).cast(MONEY)).alias("item_sales")))
     if measure == "order_price":
         grouped = grouped.withColumn("item_sales", F.col("item_sales").cast(MONEY))
     else:
