@@ -23,6 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caisse.operators.lookups import bounded_broadcast
+from caisse.session import materialized
+
 MICROS_PER_HOUR = 3_600_000_000
 _NULL_BUCKET = -(2 ** 62)
 
@@ -34,34 +37,46 @@ def hour_bucket(ts_col: str) -> Column:
 
 
 def rows_moving_average(df: DataFrame, value: str, group: list[str], order: list[str],
-                        out: str, rows: int = 7, chunk_rows: int = 1 << 20) -> DataFrame:
+                        out: str, rows: int = 7, chunk_rows: int = 1 << 20,
+                        materialize: bool = False,
+                        offsets_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Mean of ``value`` over each row and the ``rows - 1`` rows before it.
 
     Rows are ordered within ``group`` by ``order`` ascending with NULLs first;
     the first ``order`` column must be a timestamp (it drives the buckets).
     Rows tied on every ``order`` column are interchangeable only if they also
     share ``value``; callers order by a key that makes this hold.
+
+    The input is read twice (bucket counts and rows); ``materialize``
+    checkpoints it first so an expensive upstream plan runs once.  The
+    per-(group, hour) offsets table is broadcast while it has at most
+    ``offsets_broadcast_rows`` rows, else joined by shuffle.
     """
     if chunk_rows < rows:
         raise ValueError("chunk_rows must be at least the frame size")
     look_back = rows - 1
     b, pos, idx, chunk, halo = "_mv_bucket", "_mv_pos", "_mv_idx", "_mv_chunk", "_mv_halo"
+    if materialize:
+        df = materialized(df)
     keyed = df.withColumn(b, hour_bucket(order[0]))
 
+    in_bucket = Window.partitionBy(*group, b).orderBy(*[F.col(c).asc_nulls_first()
+                                                        for c in order])
+    positioned = keyed.withColumn(pos, F.row_number().over(in_bucket))
+
     counts = keyed.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_mv_n"))
     before = Window.partitionBy(*group).orderBy(F.col(b).asc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, b, F.coalesce(F.sum("_mv_n").over(before), F.lit(0))
-                            .alias("_mv_off"))
-
-    cond = [keyed[c].eqNullSafe(offsets[c]) for c in group] + [keyed[b] == offsets[b]]
-    joined = keyed.join(offsets, on=cond, how="inner").drop(*[offsets[c] for c in group],
-                                                            offsets[b])
-    in_bucket = Window.partitionBy(*group, b).orderBy(*[F.col(c).asc_nulls_first()
-                                                        for c in order])
-    indexed = (joined.withColumn(pos, F.row_number().over(in_bucket))
-               .withColumn(idx, F.col("_mv_off") + F.col(pos) - 1)
-               .drop("_mv_off", pos, b))
+    offsets = counts.select(*[F.col(c).alias(f"_mv_g{i}") for i, c in enumerate(group)],
+                            F.col(b).alias("_mv_b"),
+                            F.coalesce(F.sum("_mv_n").over(before), F.lit(0)).alias("_mv_off"))
+    offsets = bounded_broadcast(offsets, offsets_broadcast_rows)
+
+    cond = [F.col(c).eqNullSafe(F.col(f"_mv_g{i}")) for i, c in enumerate(group)] + \
+        [F.col(b) == F.col("_mv_b")]
+    joined = positioned.join(offsets, on=cond, how="inner")
+    indexed = (joined.withColumn(idx, F.col("_mv_off") + F.col(pos) - 1)
+               .drop("_mv_off", pos, b, "_mv_b", *[f"_mv_g{i}" for i in range(len(group))]))
 
     own_chunk = F.floor(F.col(idx) / F.lit(chunk_rows)).cast("long")
     in_halo = (F.col(idx) % F.lit(chunk_rows)) >= F.lit(chunk_rows - look_back)

@@ -173,7 +173,8 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
                               if c != "order_price_weekly_moving_avg"])
     averaged = rows_moving_average(
         named, "order_price", ["id_store"], ["order_date_closed", "id_order", "item_id"],
-        "order_price_weekly_moving_avg", rows=moving_rows, chunk_rows=chunk_rows)
+        "order_price_weekly_moving_avg", rows=moving_rows, chunk_rows=chunk_rows,
+        materialize=True)
     return averaged.select(*SALES_FACT_COLUMNS)
 
 

@@ -70,3 +70,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialized(df):
+    """``df`` computed once and stored in the shared checkpoint folder, with
+    its lineage cut: later branches read the stored rows instead of
+    recomputing the plan, and a lost executor costs a re-read, not a rerun."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
