@@ -127,13 +127,13 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def top_items_by_weather(spark: SparkSession, root: str) -> DataFrame:
     """Best five items per weather, store and category, exposed as a view."""
-    ranked = sales_plans.top_items_by_weather(Inputs(spark, root).fact)
+    ranked = sales_plans.top_items_by_weather(Inputs(spark, root).fact_rows)
     return materialize_view(sales_plans.sort_report(ranked), "tb_sales_per_weather")
 
 
 def top_items_by_weather_line_sales(spark: SparkSession, root: str) -> DataFrame:
     """Best five items ranked by their own line totals instead of whole bills."""
-    return sales_plans.top_items_by_weather(Inputs(spark, root).fact, measure="item_price")
+    return sales_plans.top_items_by_weather(Inputs(spark, root).fact_rows, measure="item_price")
 
 
 # -- waiters -------------------------------------------------------------------

@@ -5,14 +5,11 @@ taken from the ``TEST_DATA_DIR`` environment variable.
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from caisse.session import build_session  # noqa: E402
+from caisse.session import build_session
 
 
 def data_root() -> str:
