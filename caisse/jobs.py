@@ -118,11 +118,7 @@ def daily_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """Gold sales fact, stored partitioned by month of the order date."""
-    fact = Inputs(spark, root).fact
-    stored = warehouse(spark).replace(
-        fact.withColumn("order_month", F.date_format("order_date", "yyyy-MM")),
-        "gold", "tb_sales_final", partition_by=["order_month"])
-    return stored.select(*sales_plans.SALES_FACT_COLUMNS)
+    return refresh_plans.store_fact(warehouse(spark), Inputs(spark, root).fact)
 
 
 def top_items_by_weather(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.operators.quality import quality_report
+from caisse.plans.incremental import write_fact
 from caisse.plans import sales as sales_plans
 from caisse.plans.waiters import waiter_performance
 from caisse.sources.sinks import Warehouse, materialize_view
@@ -22,9 +23,7 @@ from caisse.sources.sinks import Warehouse, materialize_view
 
 def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Write the gold fact partitioned by month of its order date."""
-    stored = wh.replace(fact.withColumn("order_month", F.date_format("order_date", "yyyy-MM")),
-                        "gold", "tb_sales_final", partition_by=["order_month"])
-    return stored.select(*sales_plans.SALES_FACT_COLUMNS)
+    return write_fact(fact, wh.path("gold", "tb_sales_final"))
 
 
 def build_layers(wh: Warehouse, orders: DataFrame, lines: DataFrame, payments: DataFrame,
