@@ -17,7 +17,7 @@ from caisse import session as S
 from caisse.functions.categories import rules_from_table
 from caisse.operators import baskets, quality, sketches
 from caisse.operators.moving import range_moving_average
-from caisse.plans import audits, operations, reports
+from caisse.plans import audits, models, operations, reports
 from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
@@ -464,3 +464,25 @@ def weather_daily_load(spark: SparkSession, root: str) -> DataFrame:
 def weather_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days whose hourly weather is missing or incomplete."""
     return weather_plans.weather_gaps(Inputs(spark, root).hourly)
+
+
+# -- learned and projected views ----------------------------------------------
+
+def weather_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue learned from weather and calendar, predicted on held-out days."""
+    return models.weather_demand_model(Inputs(spark, root).fact_rows)
+
+
+def tip_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a held-out bill is tipped."""
+    return models.tip_propensity_model(Inputs(spark, root).fact_rows)
+
+
+def store_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Stores grouped by hourly and category sales profiles."""
+    return models.store_clustering(Inputs(spark, root).fact_rows)
+
+
+def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily quantity forecast of each item per store for the next two weeks."""
+    return models.item_demand_forecast(Inputs(spark, root).fact_rows)
