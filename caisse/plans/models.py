@@ -173,9 +173,10 @@ def item_demand_forecast(fact: DataFrame, days: int = 14, weeks: int = 8) -> Dat
         F.date_add(last, 1), F.date_add(last, days))).alias("day"))
     out = ahead.withColumn("dow", F.dayofweek("day")).join(
         by_weekday, ["id_store", "order_item", "dow"], "left")
+    # Refund lines carry negative quantities; demand itself is never negative.
+    forecast = F.greatest(F.coalesce(F.col("forecast"), F.lit(0.0)), F.lit(0.0))
     return out.select("id_store", "order_item", "day",
-                      F.coalesce(F.col("forecast"), F.lit(0.0)).cast("double")
-                      .alias("forecast_quantity"))
+                      forecast.cast("double").alias("forecast_quantity"))
 
 
 def mean_absolute_error(pred: DataFrame) -> DataFrame:
