@@ -29,9 +29,17 @@ def month_key(date_col: str = "order_date") -> Column:
     return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(NULL_MONTH))
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (month, store, closing): each write task
+    covers a few consecutive months, so the files per month stay few, and a
+    heavy month is still split over several tasks by the sampled ranges."""
+    return df.repartitionByRange(MONTH, "id_store", "order_date_closed")
+
+
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Store the whole fact partitioned by month and return it."""
-    fact.withColumn(MONTH, month_key()).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    (by_month(fact.withColumn(MONTH, month_key()))
+     .write.mode("overwrite").partitionBy(MONTH).parquet(path))
     return read_fact(fact.sparkSession, path)
 
 
@@ -59,7 +67,7 @@ def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> list[str]:
     if not changed:
         return []
     rows = fresh.filter(F.col(MONTH).isin(changed))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
     emptied = set(changed) - {r[MONTH] for r in rows.select(MONTH).distinct().collect()}
     for m in sorted(emptied):

@@ -19,10 +19,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "caisse") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, no UI."""
+                  app_name: str = "caisse", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, no UI.
+
+    ``checkpoint_dir`` names the shared folder for stored intermediate
+    results; it can only be chosen when the session is created.
+    """
+    builder = SparkSession.builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -50,18 +57,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder (a single machine's disk is shared by all its tasks);
     any other session without one is a configuration error.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="caisse-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    # The setting is fixed once the session exists; the context's own
+    # checkpoint folder can still be chosen.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="caisse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -21,9 +21,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    spark = build_session("local[4]", shuffle_partitions=4, app_name="caisse-tests")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caisse-test-"))
+    spark = build_session("local[4]", shuffle_partitions=4, app_name="caisse-tests",
+                          checkpoint_dir=tempfile.mkdtemp(prefix="caisse-test-"))
     yield spark
 
 
