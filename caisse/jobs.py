@@ -22,7 +22,7 @@ from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
 from caisse.plans import weather as weather_plans
-from caisse.sources.weather import hourly_rows
+from caisse.sources.weather import archived_responses, gap_requests, hourly_rows
 from caisse.sources.sinks import Warehouse, materialize_view
 from caisse.sources.tables import read_table
 
@@ -486,3 +486,25 @@ def store_clustering(spark: SparkSession, root: str) -> DataFrame:
 def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily quantity forecast of each item per store for the next two weeks."""
     return models.item_demand_forecast(Inputs(spark, root).fact_rows)
+
+
+MAX_WEATHER_LOCATIONS = 10_000
+
+
+def weather_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Responses for re-fetch requests: every day the hourly weather table is
+    missing or incomplete, at every location seen in the landed responses,
+    answered from the archive of landed responses.  Requests the archive
+    cannot answer come back with ``answered = false``; a deployment with
+    network access passes them to ``sources.weather.fetch_responses``."""
+    i = Inputs(spark, root)
+    archive = i.read("weather_responses")
+    locations = [(r.latitude, r.longitude) for r in archive.select("latitude", "longitude")
+                 .distinct().limit(MAX_WEATHER_LOCATIONS + 1).collect()]
+    if len(locations) > MAX_WEATHER_LOCATIONS:
+        raise ValueError("too many weather locations for one request table")
+    if not locations:
+        return archived_responses(archive.select("latitude", "longitude",
+                                                 F.to_date(F.timestamp_seconds("time"))
+                                                 .alias("day")).limit(0), archive)
+    return archived_responses(gap_requests(i.hourly, locations), archive)

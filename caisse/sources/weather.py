@@ -73,3 +73,39 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[float, float, str], di
     return requests.select("latitude", "longitude",
                            F.date_format("day", "yyyy-MM-dd").alias("day")) \
         .mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def archived_responses(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Answer ``(latitude, longitude, day)`` requests from landed responses.
+
+    Each request gets the latest fetch whose span starts at that UTC day
+    (the archive plays the part of the service's response cache); a request
+    with no archived response keeps NULL response columns and
+    ``answered = false``, ready for ``fetch_responses``.
+    """
+    keyed = archive.withColumn("day", F.to_date(F.timestamp_seconds("time")))
+    fields = [c for c in RESPONSE_SCHEMA.fieldNames() if c not in ("latitude", "longitude")]
+    latest = (keyed.groupBy("latitude", "longitude", "day")
+              .agg(F.max_by(F.struct(*fields), F.col("fetched_at")).alias("r"))
+              .select("latitude", "longitude", "day", *[F.col(f"r.{c}").alias(c) for c in fields]))
+    answered = requests.select("latitude", "longitude", "day").distinct().join(
+        latest, ["latitude", "longitude", "day"], "left")
+    return answered.withColumn("answered", F.col("time").isNotNull())
+
+
+def gap_requests(hourly: DataFrame, locations: list[tuple[float, float]],
+                 hours_per_day: int = 24) -> DataFrame:
+    """Requests, for each ``(latitude, longitude)`` location, of every day
+    between the first and last stored day whose hourly weather is missing or
+    incomplete (fewer than ``hours_per_day`` stored hours)."""
+    per_day = hourly.groupBy(F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    span = hourly.agg(F.to_date(F.min("date")).alias("lo"), F.to_date(F.max("date")).alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    short = (days.join(per_day, "day", "left")
+             .filter(F.coalesce(F.col("n"), F.lit(0)) < hours_per_day).select("day"))
+    located = F.explode(F.array(*[F.struct(F.lit(float(lat)).alias("latitude"),
+                                           F.lit(float(lon)).alias("longitude"))
+                                  for lat, lon in locations]))
+    return short.select(located.alias("loc"), "day").select("loc.latitude", "loc.longitude",
+                                                            "day")

@@ -128,3 +128,21 @@ def test_weather_gaps_counts_absent_and_partial_days(spark):
 def test_rounding_is_half_away_from_zero(spark, value, places, want):
     got = spark.range(1).select(F.round(F.lit(value), places)).first()[0]
     assert got == want
+
+
+def test_archived_responses_latest_fetch_and_misses(spark):
+    from caisse.sources.weather import archived_responses, gap_requests
+    archive = spark.createDataFrame(
+        [_response(5, [1.0] * 24, dt(2024, 1, 6)), _response(5, [2.0] * 24, dt(2024, 1, 8))],
+        RESPONSE_SCHEMA)
+    requests = spark.createDataFrame([(48.86, 2.35, dt(2024, 1, 5).date()),
+                                      (48.86, 2.35, dt(2024, 1, 6).date())],
+                                     "latitude double, longitude double, day date")
+    out = {r.day.day: r for r in archived_responses(requests, archive).collect()}
+    assert out[5].answered and out[5].rain[0] == 2.0
+    assert not out[6].answered and out[6].rain is None
+    hourly = spark.createDataFrame([(dt(2024, 1, 1, h), 1.0) for h in range(24)] +
+                                   [(dt(2024, 1, 3, 0), 1.0)], "date timestamp, t double")
+    req = gap_requests(hourly, [(48.86, 2.35), (45.0, 5.0)]).collect()
+    assert sorted((r.latitude, r.day.day) for r in req) == [(45.0, 2), (45.0, 3), (48.86, 2),
+                                                           (48.86, 3)]
