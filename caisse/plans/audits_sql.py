@@ -2,6 +2,7 @@
 used by the tests."""
 
 from caisse.plans.sales_sql import ITEM_CATEGORIES_CTE, KEPT_ORDERS_CTE
+from caisse.schemas import TILL_TABLES
 
 _ACCEPTED = "upper(trim(dim_status)) = 'ACCEPTED' AND m_amount IS NOT NULL"
 
@@ -199,3 +200,14 @@ UNION ALL
 SELECT * FROM incoming
 WHERE CAST(timezone('UTC', date) AS DATE) NOT IN
       (SELECT CAST(timezone('UTC', date) AS DATE) FROM weather_hourly)"""
+
+# One SELECT per declared column of the four raw till tables.
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+    f"count(*) FILTER (WHERE {name} IS NULL) AS null_rows, count(*) AS total_rows FROM {table}"
+    for table, fields in TILL_TABLES.items() for name, _, _ in fields)
+
+HEAVY_HITTER_ITEMS_SQL = """
+SELECT dim_name_translated AS item_name, count(*) AS est_lines FROM order_details
+WHERE dim_name_translated IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_details)"""

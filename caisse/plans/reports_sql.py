@@ -190,3 +190,20 @@ SELECT b.id_order, b.id_store, b.order_price, b.order_tip, b.voucher_amount,
        CAST(greatest(COALESCE(acc.paid_total, 0) - b.order_price, 0) AS DOUBLE) AS tip_all,
        CAST(greatest(b.order_price - COALESCE(acc.paid_total, 0), 0) AS DOUBLE) AS voucher_all
 FROM bills b LEFT JOIN acc ON b.id_order = acc.id_order"""
+
+BASKET_PAIRS_SQL = _F + """
+bk AS (SELECT DISTINCT id_order, id_store, order_item FROM fact WHERE order_item IS NOT NULL),
+n AS (SELECT count(*) AS big_n FROM (SELECT DISTINCT id_order, id_store FROM bk)),
+single AS (SELECT order_item, count(*) AS c FROM bk GROUP BY order_item),
+pairs AS (
+  SELECT a.order_item AS item_a, b.order_item AS item_b, count(*) AS together
+  FROM bk a JOIN bk b ON a.id_order = b.id_order AND a.id_store = b.id_store
+                     AND a.order_item < b.order_item
+  GROUP BY ALL)
+SELECT item_a, item_b, together, together / big_n AS support, together / ca.c AS confidence_ab,
+       together / cb.c AS confidence_ba, (together / big_n) * big_n * big_n / (ca.c * cb.c) AS lift
+FROM pairs
+JOIN single ca ON ca.order_item = pairs.item_a
+JOIN single cb ON cb.order_item = pairs.item_b,
+n
+WHERE together / big_n >= 0.001"""
