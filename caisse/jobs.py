@@ -81,7 +81,8 @@ class Inputs:
     def sales_fact(self, tz: str | None = None, moving_average: bool = True) -> DataFrame:
         return sales_plans.sales_fact(self.sales_lines, self.payments, self.hourly,
                                       self.rules, self.store_names, tz=tz,
-                                      moving_average=moving_average)
+                                      moving_average=moving_average,
+                                      categories=self.item_categories)
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -36,7 +36,7 @@ def build_layers(wh: Warehouse, orders: DataFrame, lines: DataFrame, payments: D
     tb_waiter = wh.replace(waiter_performance(tb_sales, payments, waiter_names, store_names),
                            "silver", "tb_waiter")
     tb_final = store_fact(wh, sales_plans.sales_fact(tb_sales, payments, hourly, rules,
-                                                     store_names))
+                                                     store_names, categories=tb_categories))
     view = materialize_view(sales_plans.sort_report(sales_plans.top_items_by_weather(tb_final)),
                             "tb_sales_per_weather")
     return {"tb_sales": tb_sales, "tb_item_categories": tb_categories, "tb_waiter": tb_waiter,

@@ -91,8 +91,8 @@ def top_sellers(fact: DataFrame, k: int = 10) -> DataFrame:
             .when(F.col("consolidated_category").isin(FOOD_CATEGORIES), F.lit("food")))
     items = (fact.withColumn("kind", kind).filter(F.col("kind").isNotNull())
              .groupBy("id_store", "kind", "order_item")
-             .agg(F.sum("item_quantity").alias("quantity"),
-                  F.sum("item_price").alias("revenue")))
+             .agg(F.sum(C.to_money("item_quantity")).alias("quantity"),
+                  F.sum(C.to_money("item_price")).alias("revenue")))
     w = Window.partitionBy("id_store", "kind").orderBy(
         F.col("quantity").desc_nulls_last(), F.col("revenue").desc_nulls_last(),
         F.col("order_item").asc_nulls_first())
@@ -156,8 +156,9 @@ def category_mix_by_store_month(fact: DataFrame) -> DataFrame:
 
 def store_monthly_rank(fact: DataFrame) -> DataFrame:
     """Stores ranked by revenue within each month (ties share a rank)."""
+    # Exact decimal sums: ranks must not depend on summation order.
     g = (fact.withColumn("month", C.month_start("order_date"))
-         .groupBy("month", "id_store").agg(F.sum("item_price").alias("revenue")))
+         .groupBy("month", "id_store").agg(F.sum(C.to_money("item_price")).alias("revenue")))
     by_month = Window.partitionBy("month")
     return g.select("month", "id_store", F.col("revenue").cast("double"),
                     F.rank().over(by_month.orderBy(F.col("revenue").desc_nulls_last()))

@@ -56,7 +56,9 @@ k AS (
                  THEN 'food' END AS kind
   FROM fact),
 g AS (
-  SELECT id_store, kind, order_item, sum(item_quantity) AS quantity, sum(item_price) AS revenue
+  SELECT id_store, kind, order_item,
+         CAST(sum(CAST(item_quantity AS DECIMAL(24,9))) AS DOUBLE) AS quantity,
+         CAST(sum(CAST(item_price AS DECIMAL(24,9))) AS DOUBLE) AS revenue
   FROM k WHERE kind IS NOT NULL GROUP BY ALL),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY id_store, kind
@@ -93,9 +95,9 @@ FROM g"""
 
 STORE_MONTHLY_RANK_SQL = _F + """
 g AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, id_store,
-             sum(item_price) AS revenue
+             sum(CAST(item_price AS DECIMAL(24,9))) AS revenue
       FROM fact GROUP BY ALL)
-SELECT month, id_store, revenue,
+SELECT month, id_store, CAST(revenue AS DOUBLE) AS revenue,
        rank() OVER (PARTITION BY month ORDER BY revenue DESC) AS revenue_rank,
        count(*) OVER (PARTITION BY month) AS stores_in_month
 FROM g"""

@@ -32,6 +32,7 @@ from caisse.schemas import MONEY
 EXCLUDED_STORES = (6008,)
 NON_SALE_TERMS = ("deposit", "conso")
 WEATHER_MAX_DAYS = 200_000
+CATEGORY_MAX_LABELS = 1_000_000
 
 SALES_LINE_COLUMNS = [
     "item_id", "item_name", "item_category", "item_price", "item_quantity",
@@ -127,7 +128,8 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
                rules: list[tuple[str, str]], store_names: DataFrame,
                moving_rows: int = 7, chunk_rows: int = 1 << 20,
                tz: str | None = None, moving_average: bool = True,
-               excluded_stores=EXCLUDED_STORES, terms=NON_SALE_TERMS) -> DataFrame:
+               excluded_stores=EXCLUDED_STORES, terms=NON_SALE_TERMS,
+               categories: DataFrame | None = None) -> DataFrame:
     """Reportable sales lines with category, tips, calendar and weather.
 
     ``sales`` is the output of ``sales_lines``.  Only the order's largest
@@ -135,10 +137,23 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     row drop out.  ``tz`` shifts calendar fields and weather days to a local
     zone (UTC when None).  Reports that do not read the moving average pass
     ``moving_average=False``: same rows, without that column and its shuffles.
+
+    ``categories`` is the ``item_categories`` table (raw label -> category):
+    its few hundred labels are classified once and joined to the lines as a
+    size-checked broadcast.  Without it, each line is classified by the rules
+    directly (the same result, with the patterns evaluated per line).
     """
     base = reportable(sales.filter(F.col("item_category").isNotNull()), excluded_stores, terms)
     paid = base.join(top_payments(payments).select("id_order", "top_amount"),
                      on="id_order", how="inner")
+    if categories is None:
+        category = classify_category("item_category", rules)
+    else:
+        labels = bounded_broadcast(categories.select(
+            F.col("original_category").alias("item_category"), "consolidated_category")
+            .filter(F.col("item_category").isNotNull()), CATEGORY_MAX_LABELS)
+        paid = paid.join(labels, "item_category", "inner")
+        category = F.col("consolidated_category")
 
     closed_local = F.col("order_date_closed") if tz is None else \
         F.from_utc_timestamp(F.col("order_date_closed"), tz)
@@ -146,7 +161,7 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     shaped = paid.select(
         "item_id",
         C.sentence_case("item_name").alias("order_item"),
-        classify_category("item_category", rules).alias("consolidated_category"),
+        category.alias("consolidated_category"),
         "item_category", "item_price", "item_quantity", "id_order", "id_store", "id_table",
         C.default_waiter("id_waiter").alias("id_waiter"),
         F.to_date(closed_local).alias("order_date"),
