@@ -14,9 +14,11 @@ full history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caisse.operators.lookups import bounded_broadcast
+from caisse.operators.moving import rows_moving_average
 from caisse.plans.sales import SALES_FACT_COLUMNS
 from caisse.session import materialized
 
@@ -55,21 +57,123 @@ def _fingerprints(df: DataFrame) -> DataFrame:
 
 def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> list[str]:
     """Bring the stored fact at ``path`` in line with ``fact`` (the fact
-    computed from the current raw tables).  Returns the rewritten months."""
+    computed from all current raw tables), rewriting only months whose rows
+    changed.  ``refresh_changed_bills`` does the same from the changed bills
+    alone.  Returns the rewritten months."""
     stored = spark.read.parquet(path).withColumn(MONTH, F.col(MONTH).cast("string"))
     fresh = materialized(fact.withColumn(MONTH, month_key()))
+    changed = _changed_months(stored, fresh)
+    _rewrite(path, fresh, changed)
+    return sorted(changed)
+
+
+FACT_ORDER = ["order_date_closed", "id_order", "item_id"]
+MOVING_AVG = "order_price_weekly_moving_avg"
+MAX_CHANGED_BILLS_BROADCAST = 5_000_000
+
+
+def _month_order(m: str) -> str:
+    """Sort key of a partition value: bills never closed come first."""
+    return "0000-00" if m == NULL_MONTH else m
+
+
+def _months(df: DataFrame) -> set[str]:
+    # One row per month at most: a bounded list.
+    return {r[0] for r in df.select(MONTH).distinct().collect()}
+
+
+def _runs(candidates: set[str], ordered: list[str]) -> list[list[str]]:
+    """Maximal runs of candidate months that are consecutive in ``ordered``."""
+    runs, current = [], []
+    for m in ordered:
+        if m in candidates:
+            current.append(m)
+        elif current:
+            runs.append(current)
+            current = []
+    if current:
+        runs.append(current)
+    return runs
+
+
+def refresh_changed_bills(spark: SparkSession, path: str, bill_rows: DataFrame,
+                          changed_ids: DataFrame, moving_rows: int = 7,
+                          chunk_rows: int = 1 << 20) -> list[str]:
+    """Refresh the stored fact for bills whose raw rows changed.
+
+    ``bill_rows`` are the current fact rows (without the moving average) of
+    the changed bills, computed from the raw tables restricted to
+    ``changed_ids`` (a column ``id_order``).  Only months holding an old or a
+    new row of those bills are rebuilt, plus the month after each of them
+    (the seven-row window reaches across a month edge) and further months
+    while a change keeps spilling over.  Each run of rebuilt months starts
+    from the last ``moving_rows - 1`` rows per store before it, so every
+    moving average sees its true predecessors; months whose rows come out
+    unchanged keep their files.  Returns the rewritten months.
+    """
+    look_back = moving_rows - 1
+    stored = spark.read.parquet(path).withColumn(MONTH, F.col(MONTH).cast("string"))
+    ids = bounded_broadcast(changed_ids.select("id_order").distinct(),
+                            MAX_CHANGED_BILLS_BROADCAST)
+    new_rows = materialized(bill_rows.withColumn(MONTH, month_key()))
+    affected = _months(stored.join(ids, "id_order", "left_semi")) | _months(new_rows)
+    if not affected:
+        return []
+    ordered = sorted(_months(stored) | affected, key=_month_order)
+    position = {m: i for i, m in enumerate(ordered)}
+    candidates = set(affected) | {ordered[position[m] + 1] for m in affected
+                                  if position[m] + 1 < len(ordered)}
+    plain = [c for c in SALES_FACT_COLUMNS if c != MOVING_AVG]
+    while True:
+        kept = (stored.filter(F.col(MONTH).isin(sorted(candidates)))
+                .join(ids, "id_order", "left_anti").select(*plain, MONTH))
+        rebuilt = kept.unionByName(new_rows.filter(F.col(MONTH).isin(sorted(candidates)))
+                                   .select(*plain, MONTH))
+        parts = []
+        for n, run in enumerate(_runs(candidates, ordered)):
+            before = ordered[:position[run[0]]]
+            rows = rebuilt.filter(F.col(MONTH).isin(run)).withColumn("_seed", F.lit(False))
+            if before:
+                # Months before a run are not rebuilt, so their stored rows are current.
+                prior = stored.filter(F.col(MONTH).isin(before)).select(*plain, MONTH)
+                rank = F.row_number().over(Window.partitionBy("id_store").orderBy(
+                    *[F.col(c).desc_nulls_last() for c in FACT_ORDER]))
+                seed = (prior.withColumn("_r", rank).filter(F.col("_r") <= look_back)
+                        .drop("_r").withColumn("_seed", F.lit(True)))
+                rows = rows.unionByName(seed)
+            parts.append(rows.withColumn("_run", F.lit(n)))
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        averaged = rows_moving_average(combined, "order_price", ["id_store", "_run"],
+                                       FACT_ORDER, MOVING_AVG, rows=moving_rows,
+                                       chunk_rows=chunk_rows, materialize=True)
+        fresh = materialized(averaged.filter(~F.col("_seed"))
+                             .select(*SALES_FACT_COLUMNS, MONTH))
+        changed = _changed_months(stored.filter(F.col(MONTH).isin(sorted(candidates))), fresh)
+        spill = {ordered[position[run[-1]] + 1] for run in _runs(candidates, ordered)
+                 if run[-1] in changed and position[run[-1]] + 1 < len(ordered)} - candidates
+        if not spill:
+            break
+        candidates |= spill
+    _rewrite(path, fresh, changed)
+    return sorted(changed)
+
+
+def _changed_months(stored: DataFrame, fresh: DataFrame) -> set[str]:
     old_fp = _fingerprints(stored).withColumnRenamed("n", "n_old").withColumnRenamed("h", "h_old")
-    new_fp = _fingerprints(fresh)
-    diff = old_fp.join(new_fp, MONTH, "full_outer").filter(
+    diff = old_fp.join(_fingerprints(fresh), MONTH, "full_outer").filter(
         ~F.col("n").eqNullSafe(F.col("n_old")) | ~F.col("h").eqNullSafe(F.col("h_old")))
-    # One row per month at most: a bounded list.
-    changed = [r[MONTH] for r in diff.select(MONTH).collect()]
+    return {r[MONTH] for r in diff.select(MONTH).collect()}
+
+
+def _rewrite(path: str, fresh: DataFrame, changed: set[str]) -> None:
+    """Overwrite the changed months' partitions with ``fresh`` rows; a month
+    left without rows becomes an empty partition."""
     if not changed:
-        return []
-    rows = fresh.filter(F.col(MONTH).isin(changed))
+        return
+    rows = fresh.filter(F.col(MONTH).isin(sorted(changed)))
     (by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
-    emptied = set(changed) - {r[MONTH] for r in rows.select(MONTH).distinct().collect()}
-    for m in sorted(emptied):
+    for m in sorted(changed - _months(rows)):
         fresh.limit(0).drop(MONTH).write.mode("overwrite").parquet(f"{path}/{MONTH}={m}")
-    return sorted(changed)
