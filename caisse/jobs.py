@@ -509,3 +509,18 @@ def weather_fetch(spark: SparkSession, root: str) -> DataFrame:
                                                  F.to_date(F.timestamp_seconds("time"))
                                                  .alias("day")).limit(0), archive)
     return archived_responses(gap_requests(i.hourly, locations), archive)
+
+
+def store_weather_days(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, bills and covers per store and day next to that day's weather."""
+    return reports.store_weather_days(Inputs(spark, root).fact_rows)
+
+
+def category_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, lines and share per consolidated category and month."""
+    return reports.category_trend_by_month(Inputs(spark, root).fact_rows)
+
+
+def waiter_tip_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Tipped share and mean tip fraction per waiter and closing hour."""
+    return reports.waiter_tip_rate_by_hour(Inputs(spark, root).fact_rows)

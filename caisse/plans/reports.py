@@ -276,3 +276,45 @@ def sales_projection(fact: DataFrame, days: int = 30, origin: str = "2018-01-01"
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def store_weather_days(fact: DataFrame) -> DataFrame:
+    """Per store and trading day: revenue, bills and covers next to the day's
+    weather label, mean temperature and rain — the table behind a
+    sales-versus-weather view."""
+    b = bills(fact, "avg_temp", "rain_cm").filter(F.col("order_date").isNotNull())
+    return b.groupBy("id_store", "order_date").agg(
+        F.first("store_name").alias("store_name"),
+        F.sum("items_value").cast("double").alias("revenue"),
+        F.count(F.lit(1)).cast("long").alias("bills"),
+        F.sum("number_customer").cast("long").alias("covers"),
+        F.first("weather_type").alias("weather_type"),
+        F.first("avg_temp").alias("avg_temp"),
+        F.first("rain_cm").alias("rain_cm"))
+
+
+def category_trend_by_month(fact: DataFrame) -> DataFrame:
+    """Revenue and lines per consolidated category and month across stores,
+    with the category's share of the month."""
+    g = (fact.withColumn("month", C.month_start("order_date"))
+         .groupBy("month", "consolidated_category")
+         .agg(F.sum(C.to_money("item_price")).alias("revenue"),
+              F.count(F.lit(1)).alias("lines")))
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return g.select("month", "consolidated_category", F.col("revenue").cast("double"),
+                    F.col("lines").cast("long"),
+                    F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+                    .alias("share"))
+
+
+def waiter_tip_rate_by_hour(fact: DataFrame) -> DataFrame:
+    """Per waiter and closing hour: bills, tipped bills, the tipped share and
+    the mean tip as a fraction of the bill, each bill counted once."""
+    b = bills(fact, "order_tip").filter(F.col("id_waiter") != 0)
+    tipped = (F.col("order_tip") > 0).cast("long")
+    ratio = F.col("order_tip") / F.col("order_price").cast("double")
+    return b.groupBy("id_waiter", "hour_of_day").agg(
+        F.count(F.lit(1)).cast("long").alias("bills"),
+        F.sum(tipped).cast("long").alias("tipped_bills"),
+        F.avg(tipped.cast("double")).alias("tip_rate"),
+        F.avg(ratio).alias("mean_tip_fraction"))

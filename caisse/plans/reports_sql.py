@@ -209,3 +209,29 @@ JOIN single ca ON ca.order_item = pairs.item_a
 JOIN single cb ON cb.order_item = pairs.item_b,
 n
 WHERE together / big_n >= 0.001"""
+
+STORE_WEATHER_DAYS_SQL = _F + _BILLS + """
+SELECT b.id_store, b.order_date, any_value(b.store_name) AS store_name,
+       sum(b.items_value) AS revenue, count(*) AS bills,
+       CAST(sum(b.number_customer) AS BIGINT) AS covers, any_value(w.weather_type) AS weather_type,
+       any_value(w.avg_temp) AS avg_temp, any_value(w.rain_cm) AS rain_cm
+FROM bills b LEFT JOIN w ON b.order_date = w.date_day
+WHERE b.order_date IS NOT NULL GROUP BY b.id_store, b.order_date"""
+
+CATEGORY_TREND_BY_MONTH_SQL = _F + """
+g AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, consolidated_category,
+             sum(CAST(item_price AS DECIMAL(24,9))) AS revenue, count(*) AS lines
+      FROM fact GROUP BY ALL)
+SELECT month, consolidated_category, CAST(revenue AS DOUBLE) AS revenue, lines,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE), 0)
+         AS share
+FROM g"""
+
+WAITER_TIP_RATE_BY_HOUR_SQL = _F + _BILLS.replace(
+    "any_value(order_date_closed) AS order_date_closed",
+    "any_value(order_date_closed) AS order_date_closed, any_value(hour_of_day) AS hour_of_day") + """
+SELECT id_waiter, hour_of_day, count(*) AS bills,
+       sum(CASE WHEN order_tip > 0 THEN 1 ELSE 0 END) AS tipped_bills,
+       avg(CASE WHEN order_tip > 0 THEN 1.0 ELSE 0.0 END) AS tip_rate,
+       avg(order_tip / CAST(order_price AS DOUBLE)) AS mean_tip_fraction
+FROM bills WHERE id_waiter <> 0 GROUP BY ALL"""

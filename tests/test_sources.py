@@ -42,6 +42,8 @@ def test_typed_scan_round_trip(spark):
     assert rows[2] == rows[3]
 
 
+# Made-up broken lines: an empty required id, text in a number column, a
+# missing field, an unparsable timestamp.
 @pytest.mark.parametrize("bad", [
     ',10,ACCEPTED,CARD,1.0,0.0,0.0,2024-01-01 10:00:00 UTC\n',
     '9,ten,ACCEPTED,CARD,1.0,0.0,0.0,2024-01-01 10:00:00 UTC\n',
@@ -57,6 +59,7 @@ def test_typed_scan_fails_on_invalid_line(spark, bad):
 
 
 def test_quarantine_scan_numbers_lines(spark):
+    # Made-up broken lines: text in the id column, then a short line.
     bad = ['x1,10,ACCEPTED,CARD,1.0,0.0,0.0,2024-01-01 10:00:00 UTC\n',
            '9,10,ACCEPTED,CARD,1.0,0.0\n']
     d = _write(GOOD[:2] + bad[:1] + GOOD[2:] + bad[1:])
