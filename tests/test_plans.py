@@ -61,9 +61,22 @@ def test_filters_and_columns_reach_the_scans(inputs):
     assert line_schemas and all("dim_unit_measure" not in ln for ln in line_schemas)
 
 
-def test_latest_version_is_limited_before_the_shuffle(inputs):
-    text = plan(inputs.sales_lines)
-    assert text.count("WindowGroupLimit") >= 2
+def test_orders_and_lines_are_each_shuffled_once(spark, inputs):
+    """Without broadcasts (as at scale), the version window and the line join
+    share one hash distribution on id_order."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(S.sales_lines(inputs.orders, inputs.lines))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = [ln for ln in text.splitlines() if ln.strip().startswith("Exchange")
+                 or "+- Exchange" in ln]
+    assert len(exchanges) == 2, exchanges
+    assert "WindowGroupLimit" in text
 
 
 def test_lookups_are_broadcast(inputs):
