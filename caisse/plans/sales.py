@@ -80,9 +80,12 @@ def sales_lines(orders: DataFrame, lines: DataFrame, extra_line_columns: list[st
     The join is on ``id_order`` alone: an id kept in two stores gets its
     lines once per store, and repeated line rows stay repeated.
     """
-    # One exchange of the orders on id_order serves both the version window
-    # (keyed by id_order and id_store) and the join to the lines.
-    kept = conform_orders(latest_versions(orders.repartition("id_order")))
+    # The version window keeps one row per key map-side before its shuffle;
+    # the join then shuffles the kept versions again by id_order.  A single
+    # explicit repartition by id_order would save that second, smaller
+    # exchange, but adaptive skew-join splitting only applies to shuffles the
+    # planner inserts, and a hot bill id in the lines needs it.
+    kept = conform_orders(latest_versions(orders))
     joined = kept.join(priced_lines(lines, list(extra_line_columns)), on="id_order", how="inner")
     return joined.select(*SALES_LINE_COLUMNS, *extra_line_columns)
 

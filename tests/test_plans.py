@@ -61,22 +61,25 @@ def test_filters_and_columns_reach_the_scans(inputs):
     assert line_schemas and all("dim_unit_measure" not in ln for ln in line_schemas)
 
 
-def test_orders_and_lines_are_each_shuffled_once(spark, inputs):
-    """Without broadcasts (as at scale), the version window and the line join
-    share one hash distribution on id_order."""
+def test_join_keeps_planner_shuffles_and_map_side_limit(spark, inputs):
+    """Without broadcasts (as at scale): versions are limited map-side before
+    their shuffle, and the line join runs on planner-inserted shuffles, which
+    adaptive skew-join splitting can act on."""
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                             "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan(S.sales_lines(inputs.orders, inputs.lines))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            S.sales_lines(inputs.orders, inputs.lines).explain()
+        text = out.getvalue()
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    exchanges = [ln for ln in text.splitlines() if ln.strip().startswith("Exchange")
-                 or "+- Exchange" in ln]
-    assert len(exchanges) == 2, exchanges
-    assert "WindowGroupLimit" in text
+    assert "REPARTITION_BY_COL" not in text
+    assert text.count("ENSURE_REQUIREMENTS") == 3
+    assert "row_number(), 1, Partial" in text
 
 
 def test_lookups_are_broadcast(inputs):
