@@ -6,10 +6,10 @@ A bill is the half-open interval ``[opened, closed)``.
 generated sequence, evaluated in the JVM) and counts per hour.
 
 ``peak_open`` finds, per store and UTC day, the most bills open at one
-instant and the first instant reaching it.  It is a sweep line cut by day:
-the count at the day's first instant comes from the bills spanning into the
-day, and within the day openings add one and closings remove one, closings
-first at equal instants.  Partitioning by (store, day) keeps every sort
+instant and the first instant reaching it.  It is a sweep line cut by hour:
+the count at the hour's first instant comes from the bills spanning into
+it, and within the hour openings add one and closings remove one, closings
+first at equal instants.  Partitioning by (store, hour) keeps every sort
 small and spreads one busy store over many tasks.
 """
 
@@ -39,26 +39,34 @@ def open_per_hour(bills: DataFrame, group: str = "id_store") -> DataFrame:
 
 def peak_open(bills: DataFrame, group: str = "id_store") -> DataFrame:
     """Per group and UTC day on which some bill is open: the greatest number
-    open at one instant (``peak_open``) and its first instant (``peak_at``)."""
-    days = bills.select(group, "opened", "closed", F.explode(F.sequence(
-        F.to_date("opened"), F.to_date(F.col("closed") - _one_micro()))).alias("day"))
-    day_start = F.col("day").cast("timestamp")
-    starts = days.groupBy(group, "day").agg(
-        F.count_if(F.col("opened") <= day_start).alias("at_start"))
+    open at one instant (``peak_open``) and its first instant (``peak_at``).
 
-    next_day = F.date_add("day", 1).cast("timestamp")
-    opens = days.filter((F.col("opened") > day_start) & (F.col("opened") < next_day)) \
-        .select(group, "day", F.col("opened").alias("t"), F.lit(1).alias("delta"))
-    closes = days.filter((F.col("closed") > day_start) & (F.col("closed") < next_day)) \
-        .select(group, "day", F.col("closed").alias("t"), F.lit(-1).alias("delta"))
-    events = opens.unionByName(closes).join(starts, [group, "day"], "inner")
-    w = Window.partitionBy(group, "day").orderBy("t", "delta").rowsBetween(
+    The sweep runs per (group, hour): the count at the hour's first instant
+    is the number of bills spanning into it, openings inside the hour add
+    one and closings remove one (closings first at equal instants).  Each
+    hour's peak and first peak instant then reduce to the day.
+    """
+    hour = F.make_dt_interval(hours=F.lit(1))
+    blocks = bills.select(group, "opened", "closed", F.explode(F.sequence(
+        F.date_trunc("hour", "opened"), F.date_trunc("hour", F.col("closed") - _one_micro()),
+        hour)).alias("blk"))
+    starts = blocks.groupBy(group, "blk").agg(
+        F.count_if(F.col("opened") <= F.col("blk")).alias("at_start"))
+    inside = (F.col("blk") < F.col("t")) & (F.col("t") < F.col("blk") + hour)
+    opens = blocks.select(group, "blk", F.col("opened").alias("t"), F.lit(1).alias("delta"))
+    closes = blocks.select(group, "blk", F.col("closed").alias("t"), F.lit(-1).alias("delta"))
+    events = opens.unionByName(closes).filter(inside).join(starts, [group, "blk"], "inner")
+    w = Window.partitionBy(group, "blk").orderBy("t", "delta").rowsBetween(
         Window.unboundedPreceding, 0)
     running = events.withColumn("open_now", F.col("at_start") + F.sum("delta").over(w))
-    best = running.groupBy(group, "day").agg(
+    best = running.groupBy(group, "blk").agg(
         F.max("open_now").alias("_max"),
         F.min_by("t", F.struct(-F.col("open_now"), F.col("t"))).alias("_first"))
-    out = starts.join(best, [group, "day"], "left")
+    per_hour = starts.join(best, [group, "blk"], "left")
     peak = F.greatest(F.col("at_start"), F.coalesce(F.col("_max"), F.col("at_start")))
-    at = F.when(F.col("at_start") >= peak, F.col("day").cast("timestamp")).otherwise(F.col("_first"))
-    return out.select(group, "day", peak.cast("long").alias("peak_open"), at.alias("peak_at"))
+    at = F.when(F.col("at_start") >= peak, F.col("blk")).otherwise(F.col("_first"))
+    hourly = per_hour.select(group, F.to_date("blk").alias("day"), peak.alias("_peak"),
+                             at.alias("_at"))
+    return hourly.groupBy(group, "day").agg(
+        F.max("_peak").cast("long").alias("peak_open"),
+        F.min_by("_at", F.struct(-F.col("_peak"), F.col("_at"))).alias("peak_at"))

@@ -5,12 +5,12 @@ starts more than ``gap`` after the latest end of all earlier rows of the key
 (within a session that is the session's latest end, since each new session
 starts after everything before it has ended).
 
-The scan is cut into day blocks: a window over (key, block) gives each row
+The scan is cut into hour blocks: a window over (key, block) gives each row
 the latest end of the earlier rows of its block; a small per-block summary
 and a running maximum over blocks give the latest end before the block.
 Session numbers are a running count of session starts, again block-local
-plus a prefix over blocks.  All large sorts are per (key, day); only the
-per-block summaries (one row per key and day) are scanned per key.
+plus a prefix over blocks.  All large sorts are per (key, hour); only the
+per-block summaries (one row per key and hour) are scanned per key.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def day_block(ts: str) -> Column:
-    """Day of a timestamp; NULL timestamps (which sort first) share a block
-    before every real day, so block joins never meet a NULL key."""
-    return F.coalesce(F.to_date(F.col(ts)), F.lit("0001-01-01").cast("date"))
+def time_block(ts: str, unit: str = "hour") -> Column:
+    """Start of the ``unit`` (hour, day, ...) holding a timestamp; NULL
+    timestamps (which sort first) share a block before every real one, so
+    block joins never meet a NULL key."""
+    return F.coalesce(F.date_trunc(unit, F.col(ts)),
+                      F.lit("0001-01-01 00:00:00").cast("timestamp"))
 
 
 def sessionize(df: DataFrame, key: str, start: str, end: str, tiebreak: str,
                gap_seconds: int) -> DataFrame:
     """``df`` with a ``session_no`` per ``key`` (1, 2, ... in start order)."""
-    rows = df.withColumn("_blk", day_block(start))
+    rows = df.withColumn("_blk", time_block(start))
     in_block = Window.partitionBy(key, "_blk").orderBy(start, tiebreak)
     rows = rows.withColumn("_local_prev_end", F.max(end).over(
         in_block.rowsBetween(Window.unboundedPreceding, -1)))
@@ -59,10 +61,10 @@ def value_runs(df: DataFrame, key: list[str], ts: str, tiebreak: str, value: str
     Rows of a key are ordered by ``ts`` then ``tiebreak``; a row starts a new
     run when its value differs from the previous row's.  Returns ``df`` with
     ``run_no`` (1, 2, ...).  As in ``sessionize``, the previous row across a
-    day boundary comes from a per-(key, day) summary, so no key is sorted in
-    one task.
+    block boundary comes from a per-(key, hour) summary, so no key is sorted
+    in one task.
     """
-    rows = df.withColumn("_blk", day_block(ts))
+    rows = df.withColumn("_blk", time_block(ts))
     in_block = Window.partitionBy(*key, "_blk").orderBy(ts, tiebreak)
     rows = rows.withColumn("_local_prev", F.lag(value).over(in_block)) \
         .withColumn("_pos", F.row_number().over(in_block))
