@@ -107,9 +107,10 @@ def refresh_changed_bills(spark: SparkSession, path: str, bill_rows: DataFrame,
     new row of those bills are rebuilt, plus the month after each of them
     (the seven-row window reaches across a month edge) and further months
     while a change keeps spilling over.  Each run of rebuilt months starts
-    from the last ``moving_rows - 1`` rows per store before it, so every
-    moving average sees its true predecessors; months whose rows come out
-    unchanged keep their files.  Returns the rewritten months.
+    from the last ``moving_rows - 1`` rows per store before it, read from
+    the nearest earlier months only, so every moving average sees its true
+    predecessors; months whose rows come out unchanged keep their files.
+    Returns the rewritten months.
     """
     look_back = moving_rows - 1
     stored = spark.read.parquet(path).withColumn(MONTH, F.col(MONTH).cast("string"))
@@ -129,18 +130,24 @@ def refresh_changed_bills(spark: SparkSession, path: str, bill_rows: DataFrame,
                 .join(ids, "id_order", "left_anti").select(*plain, MONTH))
         rebuilt = kept.unionByName(new_rows.filter(F.col(MONTH).isin(sorted(candidates)))
                                    .select(*plain, MONTH))
+        def current(months: list[str]) -> DataFrame:
+            """Rows of ``months`` as they stand after this refresh."""
+            old = [m for m in months if m not in candidates]
+            redo = [m for m in months if m in candidates]
+            frames = ([stored.filter(F.col(MONTH).isin(old)).select(*plain, MONTH)] if old
+                      else []) + ([rebuilt.filter(F.col(MONTH).isin(redo))] if redo else [])
+            out = frames[0]
+            for f in frames[1:]:
+                out = out.unionByName(f)
+            return out
+
         parts = []
         for n, run in enumerate(_runs(candidates, ordered)):
             before = ordered[:position[run[0]]]
             rows = rebuilt.filter(F.col(MONTH).isin(run)).withColumn("_seed", F.lit(False))
             if before:
-                # Months before a run are not rebuilt, so their stored rows are current.
-                prior = stored.filter(F.col(MONTH).isin(before)).select(*plain, MONTH)
-                rank = F.row_number().over(Window.partitionBy("id_store").orderBy(
-                    *[F.col(c).desc_nulls_last() for c in FACT_ORDER]))
-                seed = (prior.withColumn("_r", rank).filter(F.col("_r") <= look_back)
-                        .drop("_r").withColumn("_seed", F.lit(True)))
-                rows = rows.unionByName(seed)
+                seed = _seed_rows(current, before, rows, look_back)
+                rows = rows.unionByName(seed.withColumn("_seed", F.lit(True)))
             parts.append(rows.withColumn("_run", F.lit(n)))
         combined = parts[0]
         for p in parts[1:]:
@@ -160,6 +167,34 @@ def refresh_changed_bills(spark: SparkSession, path: str, bill_rows: DataFrame,
     return sorted(changed)
 
 
+def _seed_rows(current, before: list[str], run_rows: DataFrame, look_back: int) -> DataFrame:
+    """The last ``look_back`` rows per store before a run of months.
+
+    Reads the month just before the run first and widens (doubling) only
+    while some store of the run has fewer than ``look_back`` rows in the
+    window and still has older rows.  The per-store top rows are a
+    row-number limit, so each map task ships at most ``look_back`` rows per
+    store to the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy("id_store").orderBy(
+        *[F.col(c).desc_nulls_last() for c in FACT_ORDER]))
+    k = 1
+    while True:
+        seed = (current(before[-k:]).withColumn("_r", rank)
+                .filter(F.col("_r") <= look_back).drop("_r"))
+        if k >= len(before):
+            return seed
+        have = seed.groupBy("id_store").agg(F.count(F.lit(1)).alias("_c"))
+        short = (run_rows.select("id_store").distinct().join(have, "id_store", "left")
+                 .filter(F.coalesce(F.col("_c"), F.lit(0)) < look_back).select("id_store"))
+        if short.limit(1).count() == 0:
+            return seed
+        older = current(before[:-k]).join(short, "id_store", "left_semi")
+        if older.limit(1).count() == 0:
+            return seed
+        k = min(2 * k, len(before))
+
+
 def _changed_months(stored: DataFrame, fresh: DataFrame) -> set[str]:
     old_fp = _fingerprints(stored).withColumnRenamed("n", "n_old").withColumnRenamed("h", "h_old")
     diff = old_fp.join(_fingerprints(fresh), MONTH, "full_outer").filter(

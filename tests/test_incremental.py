@@ -80,3 +80,24 @@ def test_refresh_equals_full_rebuild_and_keeps_untouched_months(spark):
             if os.path.basename(os.path.dirname(f)).split("=")[1] not in rewritten}
     assert kept and all(after.get(f) == t for f, t in kept.items())
     assert last_month in rewritten
+
+
+def test_refresh_seeds_sparse_store_from_older_months(spark):
+    o, l, p, inc, weather, names = _tables(spark, seed=5)
+    # Store 1 keeps a single bill in March, so its six predecessors of April
+    # lie partly in February.
+    march = F.date_format("date_opened", "yyyy-MM") == "2023-03"
+    march_store1 = o.filter(march & (F.col("id_store") == 1)).select("id_order")
+    keep = march_store1.orderBy("id_order").limit(1)
+    dropped = march_store1.join(keep, "id_order", "left_anti")
+    o, l, p = [df.join(dropped, "id_order", "left_anti") for df in (o, l, p)]
+    base_ids = o.filter(F.date_format("date_opened", "yyyy-MM") < "2023-04").select("id_order")
+    base = [df.join(base_ids, "id_order", "left_semi") for df in (o, l, p)]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "fact")
+    I.write_fact(_fact(*base, weather, names), path)
+    changed = o.join(base_ids, "id_order", "left_anti").select("id_order").distinct()
+    touched = [df.join(changed, "id_order", "left_semi") for df in (o, l, p)]
+    I.refresh_changed_bills(spark, path, _fact(*touched, weather, names, moving_average=False),
+                            changed, chunk_rows=9)
+    assert sorted(I.read_fact(spark, path).collect()) == \
+        sorted(_fact(o, l, p, weather, names).collect())
