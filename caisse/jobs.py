@@ -76,7 +76,10 @@ class Inputs:
 
     @cached_property
     def item_categories(self) -> DataFrame:
-        return sales_plans.item_categories(self.lines, self.rules)
+        """The category table, computed once: its size check and its
+        broadcast then read the small stored result instead of scanning the
+        lines twice."""
+        return S.materialized(sales_plans.item_categories(self.lines, self.rules))
 
     def sales_fact(self, tz: str | None = None, moving_average: bool = True) -> DataFrame:
         return sales_plans.sales_fact(self.sales_lines, self.payments, self.hourly,
