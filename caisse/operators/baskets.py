@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.operators.lookups import bounded_broadcast
+from caisse.session import materialized
 
 FREQUENT_ITEMS_MAX = 5_000_000
 
@@ -31,8 +32,9 @@ def basket_pairs(fact: DataFrame, min_support: float = 0.001,
                  key=("id_order", "id_store")) -> DataFrame:
     """Pairs of items on the same bill with support, confidence and lift."""
     key = list(key)
-    items = basket_items(fact, key)
-    n = F.lit(fact.filter(F.col("order_item").isNotNull()).select(*key).distinct().count())
+    # Read three times below (basket count, item counts, pairs): computed once.
+    items = materialized(basket_items(fact, key))
+    n = F.lit(items.select(*key).distinct().count())
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = (item_counts.filter(F.col("baskets") >= F.lit(min_support) * n)
                 .select("item", "baskets"))
