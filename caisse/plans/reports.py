@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
 from caisse.operators.lookups import bounded_broadcast
+from caisse.session import materialized
 
 BILL_KEY = ["id_order", "id_store"]
 DRINK_CATEGORIES = ["Non-Alcoholic Drinks", "Alcoholic Drinks"]
@@ -104,11 +105,15 @@ def top_sellers(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def sales_by_weather(fact: DataFrame) -> DataFrame:
     """Revenue per trading day by weather type and consolidated category."""
-    days = (fact.filter(F.col("order_date").isNotNull())
+    # One pass over the fact into a small (weather, category, day) table,
+    # stored once because both results below read it.
+    daily = materialized(fact.groupBy("weather_type", "consolidated_category", "order_date")
+                         .agg(F.sum("item_price").alias("revenue")))
+    days = (daily.filter(F.col("order_date").isNotNull())
             .select("weather_type", "order_date").distinct()
             .groupBy("weather_type").agg(F.count(F.lit(1)).alias("trading_days")))
-    rev = fact.groupBy("weather_type", "consolidated_category").agg(
-        F.sum("item_price").alias("revenue"))
+    rev = daily.groupBy("weather_type", "consolidated_category").agg(
+        F.sum("revenue").alias("revenue"))
     small = bounded_broadcast(days, SMALL_TABLE_ROWS)
     j = rev.join(small, rev["weather_type"].eqNullSafe(small["weather_type"]), "inner") \
         .drop(small["weather_type"])
@@ -168,8 +173,9 @@ def store_monthly_rank(fact: DataFrame) -> DataFrame:
 
 def revenue_growth_week_over_week(fact: DataFrame) -> DataFrame:
     """Weekly store revenue with the previous week's and the relative change."""
-    g = (fact.withColumn("week_start", C.week_start("order_date"))
-         .groupBy("id_store", "week_start").agg(F.sum("item_price").alias("revenue")))
+    # The weekly table is read twice (this week and last week): stored once.
+    g = materialized(fact.withColumn("week_start", C.week_start("order_date"))
+                     .groupBy("id_store", "week_start").agg(F.sum("item_price").alias("revenue")))
     prev = g.select("id_store", F.date_add("week_start", 7).alias("week_start"),
                     F.col("revenue").alias("prev_revenue"))
     j = g.join(prev, ["id_store", "week_start"], "left")
@@ -225,7 +231,10 @@ def service_time_percentiles(fact: DataFrame) -> DataFrame:
 def order_value_outliers(fact: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Bills priced more than ``sigmas`` standard deviations from their
     store's mean (population deviation)."""
-    b = bills(fact).select(*BILL_KEY, F.col("order_price").cast("double").alias("order_price"))
+    # Bill prices are read twice (store statistics, then the comparison):
+    # stored once rather than recomputing the fact for each read.
+    b = materialized(bills(fact).select(*BILL_KEY,
+                                        F.col("order_price").cast("double").alias("order_price")))
     stats = b.groupBy("id_store").agg(F.avg("order_price").alias("store_mean"),
                                       F.stddev_pop("order_price").alias("store_sd"))
     j = b.join(bounded_broadcast(stats, SMALL_TABLE_ROWS), "id_store", "inner")
