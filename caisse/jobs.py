@@ -527,3 +527,14 @@ def category_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
 def waiter_tip_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Tipped share and mean tip fraction per waiter and closing hour."""
     return reports.waiter_tip_rate_by_hour(Inputs(spark, root).fact_rows)
+
+
+def store_hourly_staffing(spark: SparkSession, root: str) -> DataFrame:
+    """Bills open per store and hour against the waiters serving them."""
+    return operations.store_hourly_staffing(Inputs(spark, root).orders)
+
+
+def refund_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Refund and correction lines per store and month, with their value."""
+    i = Inputs(spark, root)
+    return audits.refund_lines(i.orders, i.lines)

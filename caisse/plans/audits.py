@@ -204,3 +204,15 @@ def item_price_history(sales_with_price: DataFrame) -> DataFrame:
     j = versions.join(following, [*key, "run_no"], "left")
     return j.select("id_store", "item_name", "unit_price", "valid_from", "valid_to",
                     F.col("lines").cast("long"), F.col("valid_to").isNull().alias("is_current"))
+
+
+def refund_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines with a negative quantity or unit price (refunds and corrections)
+    per store and month of closing, each line id once per store."""
+    kept = latest_versions(orders).select("id_order", "id_store", "date_closed")
+    refunds = lines.filter((F.col("m_quantity") < 0) | (F.col("m_unit_price") < 0)).select(
+        "id_order_line", "id_order", "m_total_price_inc_vat")
+    j = kept.join(refunds, "id_order", "inner").dropDuplicates(["id_store", "id_order_line"])
+    return (j.groupBy("id_store", C.month_start(F.to_date("date_closed")).alias("month"))
+            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                 F.sum(C.to_money("m_total_price_inc_vat")).cast("double").alias("value")))

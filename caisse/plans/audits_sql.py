@@ -211,3 +211,14 @@ HEAVY_HITTER_ITEMS_SQL = """
 SELECT dim_name_translated AS item_name, count(*) AS est_lines FROM order_details
 WHERE dim_name_translated IS NOT NULL GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_details)"""
+
+REFUND_LINES_SQL = "WITH " + KEPT_ORDERS_CTE + """,
+r AS (
+  SELECT DISTINCT ON (k.id_store, d.id_order_line) k.id_store, k.date_closed,
+         d.m_total_price_inc_vat
+  FROM kept k JOIN order_details d ON k.id_order = d.id_order
+  WHERE d.m_quantity < 0 OR d.m_unit_price < 0)
+SELECT id_store, CAST(date_trunc('month', timezone('UTC', date_closed)) AS DATE) AS month,
+       count(*) AS lines,
+       CAST(sum(CAST(m_total_price_inc_vat AS DECIMAL(24,9))) AS DOUBLE) AS value
+FROM r GROUP BY ALL"""

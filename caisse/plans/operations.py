@@ -49,3 +49,22 @@ def waiter_shifts(orders: DataFrame, gap_seconds: int = SHIFT_GAP_SECONDS) -> Da
         F.max("bill_end").alias("shift_end"),
         F.count(F.lit(1)).cast("long").alias("bills"),
         F.sum("m_cached_price").cast("double").alias("takings")).drop("session_no")
+
+
+def store_hourly_staffing(orders: DataFrame) -> DataFrame:
+    """Per store and clock hour: bills open during the hour, the distinct
+    waiters (not 0) serving them, and bills per waiter, to set load against
+    staffing."""
+    kept = latest_versions(orders).filter(
+        F.col("date_closed").isNotNull() & (F.col("date_closed") > F.col("date_opened")))
+    one_micro = F.make_dt_interval(secs=F.lit(0.000001))
+    hours = kept.select("id_store", F.when(F.col("id_waiter") != 0, F.col("id_waiter"))
+                        .alias("waiter"), F.explode(F.sequence(
+                            F.date_trunc("hour", "date_opened"),
+                            F.date_trunc("hour", F.col("date_closed") - one_micro),
+                            F.make_dt_interval(hours=F.lit(1)))).alias("hour_start"))
+    g = hours.groupBy("id_store", "hour_start").agg(
+        F.count(F.lit(1)).cast("long").alias("open_bills"),
+        F.count_distinct("waiter").cast("long").alias("waiters"))
+    return g.withColumn("bills_per_waiter",
+                        F.try_divide(F.col("open_bills").cast("double"), F.col("waiters")))

@@ -55,3 +55,17 @@ s AS (
 SELECT id_waiter, min(o) AS shift_start, max(e) AS shift_end, count(*) AS bills,
        sum(p) AS takings
 FROM s GROUP BY id_waiter, shift"""
+
+STORE_HOURLY_STAFFING_SQL = "WITH " + KEPT_ORDERS_CTE + """,
+b AS (
+  SELECT id_store, CASE WHEN id_waiter <> 0 THEN id_waiter END AS waiter,
+         timezone('UTC', date_opened) AS o, timezone('UTC', date_closed) AS c
+  FROM kept WHERE date_closed IS NOT NULL AND date_closed > date_opened),
+h AS (
+  SELECT id_store, waiter,
+         unnest(generate_series(date_trunc('hour', o), date_trunc('hour', c - INTERVAL 1 MICROSECOND),
+                                INTERVAL 1 HOUR)) AS hour_start
+  FROM b)
+SELECT id_store, hour_start, count(*) AS open_bills, count(DISTINCT waiter) AS waiters,
+       CAST(count(*) AS DOUBLE) / NULLIF(count(DISTINCT waiter), 0) AS bills_per_waiter
+FROM h GROUP BY ALL"""
