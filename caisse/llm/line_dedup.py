@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caisse.llm.filters import gathered, holds, positions
 from caisse.llm.stored import stored
 from caisse.llm.words import SPACES, Spans, Texts, lines_of, sliced, span_hashes
 
@@ -32,7 +33,6 @@ MIN_DOCS = 5
 FILTER_BITS = 27
 
 _GAPS = bytes(SPACES)
-_U = np.uint64
 
 
 def line_key(line: bytes) -> bytes:
@@ -65,18 +65,14 @@ def twice_seen(docs: DataFrame, text_col: str, min_chars: int, filter_bits: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in sliced(batches, "text"):
             keys, _ = long_keys(texts, min_chars)
-            at, seen = np.unique(keys.hashes >> _U(64 - filter_bits), return_counts=True)
+            at, seen = np.unique(positions(keys.hashes, filter_bits), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at.astype(np.int32)), pa.array(np.minimum(seen, 2).astype(np.int32))],
                 ["at", "seen"])
 
     once = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "at int, seen int")
     twice = once.groupBy("at").agg(F.sum("seen").alias("seen")).where("seen > 1")
-    words = (twice.groupBy(F.shiftright("at", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, at & 63))").alias("bits"))).toArrow()
-    out = np.zeros(max(1, 1 << (filter_bits - 6)), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(_U)
+    return gathered(twice, filter_bits)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -90,8 +86,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         twice = filter_words.value
         for batch, texts in sliced(batches, "text"):
             keys, text = long_keys(texts, min_chars)
-            at = keys.hashes >> _U(64 - filter_bits)
-            suspect = np.flatnonzero((twice[at >> _U(6)] >> (at & _U(63))) & _U(1))
+            suspect = np.flatnonzero(holds(twice, keys.hashes, filter_bits))
             raw = texts.data.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(text[suspect])),
