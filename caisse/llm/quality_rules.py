@@ -213,3 +213,12 @@ def judge(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id",
     return (text_statistics(docs, id_col, text_col)
             .withColumn("base_failed", base_failed()).withColumn("rule", rule_number(rules))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts fail neither the base rule nor a learned one."""
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(*others, F.col(text_col)).alias("row")
+    judged = text_statistics(docs.select(row, F.col(text_col).alias("text")), "row")
+    return judged.where(~base_failed() & (rule_number(rules) == 0)).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])

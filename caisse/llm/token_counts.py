@@ -166,8 +166,9 @@ class WordCounter:
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
-                 budget: int = BUDGET, with_prefixes: bool = False) -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fitting_bytes``.
+                 budget: int = BUDGET, with_prefixes: bool = False,
+                 keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs``, or all, with ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fitting_bytes``.
 
     ``fitting_bytes`` is the length in bytes of the longest beginning that ends
     with a word and has at most ``budget`` tokens; ``over_limit`` tells if
@@ -181,7 +182,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
         counter = docs.sparkSession.sparkContext.broadcast(WordCounter(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in sliced(batches, text_col):
+        for batch, texts in sliced(batches, "_counted_text"):
             words = words_of(texts)
             _, at, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             tokens = counter.value(*spread(texts.data, words.starts, at, words.ends))
@@ -204,9 +205,9 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
 
     new = ["n_bytes", "n_tokens", "over_limit", "fitting_bytes",
            *(["prefix_tokens"] if with_prefixes else [])]
-    keep = [c for c in docs.columns if c not in new]
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in new]
     names = keep + new
     kinds = {"over_limit": "boolean", "prefix_tokens": "array<long>"}
     schema = docs.select(*keep, *[F.lit(None).cast(kinds.get(c, "long")).alias(c)
                                   for c in new]).schema
-    return docs.select(*keep).mapInArrow(run, schema)
+    return docs.select(*keep, F.col(text_col).alias("_counted_text")).mapInArrow(run, schema)
