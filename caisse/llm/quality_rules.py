@@ -147,6 +147,11 @@ def _grow(values: dict[str, np.ndarray], poor: np.ndarray, cuts: dict[str, np.nd
                     best, gain = Test(name, above, float(thresholds[at])), gains[at]
         if best is None:
             break
+        # In the middle of the gap between the values on both sides.
+        x = values[best.measure][inside]
+        under, over = x[x < best.threshold], x[x >= best.threshold]
+        if len(under) and len(over):
+            best = best._replace(threshold=float((under.max() + over.min()) / 2))
         rule += (best,)
         inside &= _covers((best,), values)
     return rule
