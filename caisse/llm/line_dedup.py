@@ -96,8 +96,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     suspects = stored(known.mapInArrow(run, "id long, key binary").distinct())
-    repeated = (suspects.groupBy("key").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
-                .where(F.col("docs") >= min_docs))
+    # Stored, so that the join below deals its rows anew and can split those of a frequent line.
+    repeated = stored(suspects.groupBy("key")
+                      .agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
+                      .where(F.col("docs") >= min_docs))
     return (suspects.join(repeated, "key").where("id != keeper")
             .groupBy("id").agg(F.collect_set("key").alias("drop")))
 
