@@ -34,6 +34,8 @@ from caisse.llm.stored import stored
 from caisse.llm.words import Texts, mix, sliced, sums_by_text, words_of
 
 CONTEXTS = 128
+#: Text in a block.  The larger a block, the fewer pairs it shares with others.
+BLOCK_BYTES = 12 << 20
 SWEEPS, SETTLING = 5, 2
 STRENGTH = 1.0
 SMOOTHING = 0.1
@@ -91,7 +93,7 @@ def read_blocks(rows: DataFrame, bucket_bits: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch, texts in sliced(batches, "text"):
+        for batch, texts in sliced(batches, "text", BLOCK_BYTES):
             keys, first = _pairs(texts)
             pairs, back = np.unique(keys, return_inverse=True)
             learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(first))

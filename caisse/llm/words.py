@@ -19,7 +19,7 @@ import pyarrow as pa
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 WINDOW_BYTES = 1 << 20
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
