@@ -83,11 +83,12 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     codec = sentencepiece_codec.load_codec(tokenizer_file("piece_bpe_32k.model"))
-    encoded = sentencepiece_codec.encode(
-        table(spark, tables_dir, "documents").select("doc_id", "text"), codec)
+    # A digest stands for the text, which needn't travel along.
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", F.md5("text").alias("was"))
+    encoded = sentencepiece_codec.encode(docs, codec, keep=["doc_id", "was"])
     return sentencepiece_codec.decode(encoded, codec).select(
         "doc_id", F.size("ids").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"), "ids")
+        F.md5("decoded").eqNullSafe(F.col("was")).alias("round_trip"), "ids")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,13 +137,14 @@ def load_codec(model_path: str) -> Codec:
         return Codec(file.read())
 
 
-def encode(docs: DataFrame, codec: Codec, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the piece ids of each text in ``ids_col``, which is replaced if it exists.
+def encode(docs: DataFrame, codec: Codec, text_col: str = "text", ids_col: str = "ids",
+           keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs``, or all, with the piece ids of each text in ``ids_col``, which is replaced if it exists.
 
     NULL texts have NULL ids, empty texts none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    keep = [c for c in docs.columns if c != ids_col]
+    keep = [c for c in (docs.columns if keep is None else keep) if c != ids_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in sliced(batches, "_encoded_text"):
@@ -170,16 +171,18 @@ def decode(rows: DataFrame, codec: Codec, ids_col: str = "ids",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(ids_col)
-            first = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-            ids = lists.flatten().fill_null(shared.value.unknown).to_numpy().astype(np.int64)
-            for at in range(0, batch.num_rows, 1000):
-                end = min(at + 1000, batch.num_rows)
-                texts = shared.value.decode(ids[first[at]:first[end]], first[at:end + 1] - first[at])
+            sizes = batch.column(ids_col).value_lengths().fill_null(0).to_numpy()
+            total = np.concatenate([[0], np.cumsum(sizes)])
+            at = 0
+            while at < batch.num_rows:  # about a megabyte of pieces, or one text, at a time
+                end = max(at + 1, int(np.searchsorted(total, total[at] + (1 << 19), "right")) - 1)
                 part = batch.slice(at, end - at)
+                ids = part.column(ids_col).flatten().fill_null(shared.value.unknown)
+                texts = shared.value.decode(ids.to_numpy(), total[at:end + 1] - total[at])
                 texts = pc.if_else(part.column(ids_col).is_valid(), texts, None)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), texts],
                                                  [*keep, text_col])
+                at = end
 
     schema = rows.select(*keep, F.lit(None).cast("string").alias(text_col)).schema
     return rows.select(*keep).mapInArrow(run, schema)
