@@ -16,11 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caisse.operators.lookups import bounded_broadcast
 from caisse.session import materialized
 
-FREQUENT_ITEMS_MAX = 5_000_000
-
 
 def basket_items(fact: DataFrame, key=("id_order", "id_store"), item: str = "order_item") -> DataFrame:
     """Distinct ``(basket key, item)`` rows, NULL items dropped."""
@@ -38,14 +35,13 @@ def basket_pairs(fact: DataFrame, min_support: float = 0.001,
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = (item_counts.filter(F.col("baskets") >= F.lit(min_support) * n)
                 .select("item", "baskets"))
-    frequent_b = bounded_broadcast(frequent, FREQUENT_ITEMS_MAX)
-    kept = items.join(frequent_b.select("item"), "item", "left_semi")
+    kept = items.join(frequent.select("item"), "item", "left_semi")
     a = kept.select(*key, F.col("item").alias("item_a"))
     b = kept.select(*key, F.col("item").alias("item_b"))
     pairs = (a.join(b, key, "inner").filter(F.col("item_a") < F.col("item_b"))
              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together")))
-    fa = frequent_b.select(F.col("item").alias("item_a"), F.col("baskets").alias("n_a"))
-    fb = frequent_b.select(F.col("item").alias("item_b"), F.col("baskets").alias("n_b"))
+    fa = frequent.select(F.col("item").alias("item_a"), F.col("baskets").alias("n_a"))
+    fb = frequent.select(F.col("item").alias("item_b"), F.col("baskets").alias("n_b"))
     stats = pairs.join(fa, "item_a").join(fb, "item_b").withColumn("N", n)
     support = F.col("together") / F.col("N")
     return (stats.filter(support >= min_support)

@@ -1,29 +1,14 @@
-"""Joins to small dimension tables, broadcast only behind a size check.
+"""Names looked up in small dimension tables.
 
-``bounded_broadcast`` counts at most ``max_rows + 1`` rows of the small side
-(the scan stops early) and marks it for broadcast only when it fits; a
-larger side falls back to a shuffle join chosen by the planner.
+The joins carry no hints: Spark broadcasts a side whose size in bytes is under
+its own threshold and shuffles larger ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DIMENSION_MAX_ROWS = 1_000_000
 
-
-def fits(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def lookup_name(df: DataFrame, names: DataFrame, key: str, name_col: str,
-                max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+def lookup_name(df: DataFrame, names: DataFrame, key: str, name_col: str) -> DataFrame:
     """Left-join a unique ``(key, name)`` lookup; unlisted keys get NULL."""
-    small = names.select(key, name_col).dropDuplicates([key])
-    return df.join(bounded_broadcast(small, max_rows), on=key, how="left")
+    return df.join(names.select(key, name_col).dropDuplicates([key]), on=key, how="left")

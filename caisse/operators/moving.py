@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.operators.lookups import bounded_broadcast
 from caisse.session import materialized
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -38,8 +37,7 @@ def hour_bucket(ts_col: str) -> Column:
 
 def rows_moving_average(df: DataFrame, value: str, group: list[str], order: list[str],
                         out: str, rows: int = 7, chunk_rows: int = 1 << 20,
-                        materialize: bool = False,
-                        offsets_broadcast_rows: int = 5_000_000) -> DataFrame:
+                        materialize: bool = False) -> DataFrame:
     """Mean of ``value`` over each row and the ``rows - 1`` rows before it.
 
     Rows are ordered within ``group`` by ``order`` ascending with NULLs first;
@@ -48,9 +46,7 @@ def rows_moving_average(df: DataFrame, value: str, group: list[str], order: list
     share ``value``; callers order by a key that makes this hold.
 
     The input is read twice (bucket counts and rows); ``materialize``
-    checkpoints it first so an expensive upstream plan runs once.  The
-    per-(group, hour) offsets table is broadcast while it has at most
-    ``offsets_broadcast_rows`` rows, else joined by shuffle.
+    checkpoints it first so an expensive upstream plan runs once.
     """
     if chunk_rows < rows:
         raise ValueError("chunk_rows must be at least the frame size")
@@ -70,7 +66,6 @@ def rows_moving_average(df: DataFrame, value: str, group: list[str], order: list
     offsets = counts.select(*[F.col(c).alias(f"_mv_g{i}") for i, c in enumerate(group)],
                             F.col(b).alias("_mv_b"),
                             F.coalesce(F.sum("_mv_n").over(before), F.lit(0)).alias("_mv_off"))
-    offsets = bounded_broadcast(offsets, offsets_broadcast_rows)
 
     cond = [F.col(c).eqNullSafe(F.col(f"_mv_g{i}")) for i, c in enumerate(group)] + \
         [F.col(b) == F.col("_mv_b")]

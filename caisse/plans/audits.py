@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
-from caisse.operators.lookups import bounded_broadcast
 from caisse.operators.payments import accepted, accepted_totals
 from caisse.operators.sessions import value_runs
 from caisse.operators.versions import ORDER_COLUMNS, latest_order_per_id, latest_versions
@@ -116,7 +115,7 @@ def store_of_order(orders: DataFrame) -> DataFrame:
 def store_attributes(payments: DataFrame, orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Every payment with its bill's store and the store's attributes."""
     with_store = payments.join(store_of_order(orders), "id_order", "left")
-    attrs = bounded_broadcast(clean_stores(stores).dropDuplicates(["id_store"]))
+    attrs = clean_stores(stores).dropDuplicates(["id_store"])
     return with_store.join(attrs, "id_store", "left").select(
         "id_pay", "id_order", "m_amount", "id_store", "dim_zipcode", "dim_country",
         "dim_currency")

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caisse.operators.lookups import bounded_broadcast
 from caisse.operators.moving import rows_moving_average
 from caisse.plans.sales import SALES_FACT_COLUMNS
 from caisse.session import materialized
@@ -69,7 +68,6 @@ def refresh_fact(spark: SparkSession, path: str, fact: DataFrame) -> list[str]:
 
 FACT_ORDER = ["order_date_closed", "id_order", "item_id"]
 MOVING_AVG = "order_price_weekly_moving_avg"
-MAX_CHANGED_BILLS_BROADCAST = 5_000_000
 
 
 def _month_order(m: str) -> str:
@@ -114,8 +112,7 @@ def refresh_changed_bills(spark: SparkSession, path: str, bill_rows: DataFrame,
     """
     look_back = moving_rows - 1
     stored = spark.read.parquet(path).withColumn(MONTH, F.col(MONTH).cast("string"))
-    ids = bounded_broadcast(changed_ids.select("id_order").distinct(),
-                            MAX_CHANGED_BILLS_BROADCAST)
+    ids = changed_ids.select("id_order").distinct()
     new_rows = materialized(bill_rows.withColumn(MONTH, month_key()))
     affected = _months(stored.join(ids, "id_order", "left_semi")) | _months(new_rows)
     if not affected:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.plans.reports import bills
+from caisse.session import materialized
 
 HOLDOUT_START = "2021-07-01"
 
@@ -155,20 +156,22 @@ def store_clustering(fact: DataFrame, k: int = 4) -> DataFrame:
         (F.col("c0") + F.col("c1")).alias("drink_share"))
 
 
-def item_demand_forecast(fact: DataFrame, days: int = 14, weeks: int = 8) -> DataFrame:
+def item_demand_forecast(fact: DataFrame, days: int = 14, half_life_weeks: int = 4) -> DataFrame:
     """Daily quantity forecast per store and item for the ``days`` days after
-    the last trading day: the mean quantity of the same weekday over the last
-    ``weeks`` weeks, days without sales counting as zero."""
-    daily = (fact.filter(F.col("order_date").isNotNull())
-             .groupBy("id_store", "order_item", "order_date")
-             .agg(F.sum("item_quantity").alias("quantity")))
-    last = F.lit(daily.agg(F.max("order_date")).first()[0])
-    recent = daily.filter((F.col("order_date") > F.date_sub(last, 7 * weeks))
-                          & (F.col("order_date") <= last))
-    by_weekday = recent.groupBy("id_store", "order_item",
-                                F.dayofweek("order_date").alias("dow")).agg(
-        (F.sum("quantity") / weeks).alias("forecast"))
-    items = recent.select("id_store", "order_item").distinct()
+    the last trading day: the weighted mean quantity of the same weekday over
+    all weeks, days without sales counting as zero.  A week weighs half as
+    much as one ``half_life_weeks`` later, so items long unsold fade to zero."""
+    daily = materialized(fact.filter(F.col("order_date").isNotNull())
+                         .groupBy("id_store", "order_item", "order_date")
+                         .agg(F.sum("item_quantity").alias("quantity")))
+    first, last = (F.lit(d) for d in daily.agg(F.min("order_date"), F.max("order_date")).first())
+    fade = 0.5 ** (1 / half_life_weeks)
+    weeks = F.floor(F.datediff(last, first) / 7) + 1
+    weight = F.pow(F.lit(fade), F.floor(F.datediff(last, F.col("order_date")) / 7))
+    by_weekday = daily.groupBy("id_store", "order_item", F.dayofweek("order_date").alias("dow")).agg(
+        (F.sum(F.col("quantity").cast("double") * weight) * (1 - fade)
+         / F.first(1 - F.pow(F.lit(fade), weeks))).alias("forecast"))
+    items = daily.select("id_store", "order_item").distinct()
     ahead = items.select("id_store", "order_item", F.explode(F.sequence(
         F.date_add(last, 1), F.date_add(last, days))).alias("day"))
     out = ahead.withColumn("dow", F.dayofweek("day")).join(

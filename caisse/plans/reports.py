@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
-from caisse.operators.lookups import bounded_broadcast
 from caisse.session import materialized
 
 BILL_KEY = ["id_order", "id_store"]
 DRINK_CATEGORIES = ["Non-Alcoholic Drinks", "Alcoholic Drinks"]
 FOOD_CATEGORIES = ["Menu", "Appetizer", "Main Dish", "Dessert"]
-SMALL_TABLE_ROWS = 1_000_000
 
 
 def bills(fact: DataFrame, *extra: str) -> DataFrame:
@@ -114,13 +112,13 @@ def sales_by_weather(fact: DataFrame) -> DataFrame:
             .groupBy("weather_type").agg(F.count(F.lit(1)).alias("trading_days")))
     rev = daily.groupBy("weather_type", "consolidated_category").agg(
         F.sum("revenue").alias("revenue"))
-    small = bounded_broadcast(days, SMALL_TABLE_ROWS)
-    j = rev.join(small, rev["weather_type"].eqNullSafe(small["weather_type"]), "inner") \
-        .drop(small["weather_type"])
+    # A type seen only on bills without a closing date has revenue, but no trading day.
+    j = rev.join(days, rev["weather_type"].eqNullSafe(days["weather_type"]), "left") \
+        .drop(days["weather_type"]).fillna(0, ["trading_days"])
     return j.select("weather_type", "consolidated_category",
                     F.col("trading_days").cast("long"), F.col("revenue").cast("double"),
-                    (F.col("revenue") / F.col("trading_days")).cast("double")
-                    .alias("revenue_per_day"))
+                    F.when(F.col("trading_days") > 0, F.col("revenue") / F.col("trading_days"))
+                    .cast("double").alias("revenue_per_day"))
 
 
 def store_daily_kpis(fact: DataFrame) -> DataFrame:
@@ -237,7 +235,7 @@ def order_value_outliers(fact: DataFrame, sigmas: float = 3.0) -> DataFrame:
                                         F.col("order_price").cast("double").alias("order_price")))
     stats = b.groupBy("id_store").agg(F.avg("order_price").alias("store_mean"),
                                       F.stddev_pop("order_price").alias("store_sd"))
-    j = b.join(bounded_broadcast(stats, SMALL_TABLE_ROWS), "id_store", "inner")
+    j = b.join(stats, "id_store", "inner")
     dev = F.col("order_price") - F.col("store_mean")
     return (j.filter((F.col("store_sd") > 0) & (F.abs(dev) > sigmas * F.col("store_sd")))
             .select("id_order", "id_store", "order_price", "store_mean", "store_sd",

@@ -9,11 +9,10 @@
 
 Physical plan notes.  Orders, lines and payments all meet on ``id_order``:
 the latest-version window, the line join and the payment join share one
-hash distribution, so each input is shuffled once.  Categories are computed
-inline from the rules (every non-NULL raw label is in the category table by
-construction), which removes a join.  Weather and store names are bounded
-dimensions, broadcast behind a size check.  The moving average does not sort
-a whole store in one task (see ``caisse.operators.moving``).
+hash distribution, so each input is shuffled once.  Categories, weather and
+store names are joined without hints: Spark broadcasts what is small in bytes.
+The moving average does not sort a whole store in one task (see
+``caisse.operators.moving``).
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
 from caisse.functions.categories import DEFAULT_LABEL, classify_category
-from caisse.operators.lookups import bounded_broadcast, lookup_name
+from caisse.operators.lookups import lookup_name
 from caisse.operators.moving import rows_moving_average
 from caisse.operators.payments import top_payments
 from caisse.operators.versions import latest_versions
@@ -31,8 +30,6 @@ from caisse.schemas import MONEY
 
 EXCLUDED_STORES = (6008,)
 NON_SALE_TERMS = ("deposit", "conso")
-WEATHER_MAX_DAYS = 200_000
-CATEGORY_MAX_LABELS = 1_000_000
 
 SALES_LINE_COLUMNS = [
     "item_id", "item_name", "item_category", "item_price", "item_quantity",
@@ -154,9 +151,8 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     if categories is None:
         category = classify_category("item_category", rules)
     else:
-        labels = bounded_broadcast(categories.select(
+        labels = categories.filter(F.col("original_category").isNotNull()).select(
             F.col("original_category").alias("item_category"), "consolidated_category")
-            .filter(F.col("item_category").isNotNull()), CATEGORY_MAX_LABELS)
         paid = paid.join(labels, "item_category", "inner")
         category = F.col("consolidated_category")
 
@@ -184,7 +180,7 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
               .withColumn("order_tip_percentage", C.safe_ratio("order_tip", "order_price"))
               .withColumn("voucher_percentage", C.safe_ratio("voucher_amount", "order_price")))
 
-    weather = bounded_broadcast(daily_weather(hourly, tz), WEATHER_MAX_DAYS)
+    weather = daily_weather(hourly, tz)
     with_weather = shaped.join(weather, shaped["order_date"] == weather["date_day"], "left") \
         .drop("date_day")
     named = lookup_name(with_weather, store_names, "id_store", "store_name")

@@ -33,7 +33,8 @@ def member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
                     if member not in zf.namelist():
                         continue
                     text = zf.read(member).decode("utf-8")
-                lines = text.splitlines()
+                # Only newlines end a line; item names may hold other separators.
+                lines = text.removesuffix("\n").replace("\r\n", "\n").split("\n") if text else []
                 out.append(pd.DataFrame({"file": f"{path}!{member}",
                                          "line_no": range(1, len(lines) + 1),
                                          "text": lines}))

@@ -36,8 +36,11 @@ def test_store_clustering_assigns_each_store_once(spark, root):
     assert all(0 <= r.cluster < 4 and 0 <= r.peak_hour < 24 for r in out)
 
 
-def test_item_forecast_covers_two_weeks(spark, root):
+def test_item_forecast_covers_every_item_for_two_weeks(spark, root):
     fc = jobs.item_demand_forecast(spark, root)
+    sold = jobs.sales_fact(spark, root).where("order_date IS NOT NULL")
+    pairs = sold.select("id_store", "order_item").distinct()
+    assert fc.select("id_store", "order_item").distinct().count() == pairs.count()
     per_item = fc.groupBy("id_store", "order_item").agg(F.count(F.lit(1)).alias("n"),
                                                         F.min("forecast_quantity").alias("lo"))
     assert per_item.filter((F.col("n") != 14) | (F.col("lo") < 0)).count() == 0
