@@ -8,6 +8,9 @@ Spark ``StructType``.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(24, 9)
@@ -120,6 +123,14 @@ def struct_of(fields) -> T.StructType:
     return T.StructType(out)
 
 
+def read_fields(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """The ``(name, type, mode)`` field list in a JSON schema file: a list of
+    objects with ``name``, ``field_type`` or ``type``, and ``mode``."""
+    declared = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    return [(f["name"], f.get("field_type", f.get("type")).upper(),
+             f.get("mode", "NULLABLE").upper()) for f in declared]
+
+
 def required_columns(fields) -> list[str]:
     """Names of the REQUIRED fields of a field list."""
     names = []

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -82,9 +82,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialized(df):
-    """``df`` computed once and stored in the shared checkpoint folder, with
-    its lineage cut: later branches read the stored rows instead of
-    recomputing the plan, and a lost executor costs a re-read, not a rerun."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as Parquet in the shared checkpoint
+    folder: later branches read only the columns they need, joins see its true
+    size, and a lost executor costs a re-read, not a rerun.  Clear the folder by
+    age."""
+    path = run_dir(df.sparkSession, "stored")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

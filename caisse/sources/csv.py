@@ -24,17 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caisse.schemas import required_columns, struct_of
-from caisse.sources.sinks import VersionedTable, append_table
-
-CSV_OPTIONS = {
-    "header": "true",
+from caisse.schemas import read_fields, required_columns, struct_of
+from caisse.session import materialized
+from caisse.sources.sinks import VersionedTable, append_table, materialize_table
+
+# An empty field is NULL; a quoted empty text is a value.  The reader returns
+# the latter as this private-use character, which is mapped back to ''.
+QUOTED_EMPTY = "\ue000"
+FIELD_OPTIONS = {
     "quote": '"',
     "escape": '"',
+    "emptyValue": QUOTED_EMPTY,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
 }
+CSV_OPTIONS = FIELD_OPTIONS | {"header": "true", "mode": "PERMISSIVE"}
 _CORRUPT = "_corrupt_record"
 
 
@@ -43,6 +47,10 @@ def _text_schema(fields) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in st.fields])
 
 
+def _text(column: str, name: str) -> Column:
+    return F.when(F.col(column) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(column)).alias(name)
+
+
 def _typed(fields) -> list[Column]:
     st = struct_of(fields)
     return [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in st.fields]
@@ -66,9 +74,10 @@ def read_text_rows(spark: SparkSession, paths, fields) -> DataFrame:
     """CSV read with every declared column as text, plus the raw line of
     rows whose field count is wrong."""
     schema = _text_schema(fields).add(T.StructField(_CORRUPT, T.StringType()))
-    return (spark.read.options(**CSV_OPTIONS)
+    rows = (spark.read.options(**CSV_OPTIONS)
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .schema(schema).csv(paths))
+    return rows.select(*[_text(c, c) for c in schema.fieldNames() if c != _CORRUPT], _CORRUPT)
 
 
 def typed_scan(spark: SparkSession, paths, fields) -> DataFrame:
@@ -86,15 +95,17 @@ def numbered_lines(spark: SparkSession, paths) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("text"))
-    split = Window.partitionBy("file", "_block")
-    local = raw.withColumn("_pos", F.col("_mid") - F.min("_mid").over(split))
-    blocks = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file split.  Ids count up within a split, and both scans cut
+    # the files alike, so the text itself is never shuffled to be numbered.
+    blocks = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = blocks.select("file", "_block",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (local.join(offsets, ["file", "_block"], "inner")
-            .select("file", (F.col("_before") + F.col("_pos") + 1).cast("long").alias("line_no"),
+    offsets = materialized(blocks.select(
+        "file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first"))
+        .alias("_shift")))
+    return (raw.join(offsets, ["file", "_block"], "inner")
+            .select("file", (F.col("_mid") + F.col("_shift") + 1).cast("long").alias("line_no"),
                     "text"))
 
 
@@ -110,13 +121,11 @@ def check_lines(lines: DataFrame, fields, header_lines: int = 1) -> DataFrame:
     ``header_lines`` lines of each file are headers and are dropped."""
     st = _text_schema(fields)
     ddl = ", ".join(f"`{f.name}` STRING" for f in st.fields)
-    opts = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false"}
     data = lines.filter(F.col("line_no") > header_lines)
     parsed = data.select("file", "line_no", "text",
-                         F.from_csv(F.col("text"), ddl, opts).alias("_p"))
+                         F.from_csv(F.col("text"), ddl, FIELD_OPTIONS).alias("_p"))
     flat = parsed.select("file", "line_no", "text",
-                         *[F.col(f"_p.{f.name}").alias(f.name) for f in st.fields])
+                         *[_text(f"_p.{f.name}", f.name) for f in st.fields])
     wrong_width = _field_count(F.col("text")) != F.lit(len(st.fields))
     return flat.withColumn("_problem", _problem(fields, wrong_width))
 
@@ -151,6 +160,62 @@ def quarantine_scan(spark: SparkSession, paths, fields):
     return parse_lines(numbered_lines(spark, paths), fields)
 
 
+def quarantine_load(spark: SparkSession, paths, fields, root: str) -> DataFrame:
+    """Valid typed rows of CSV extracts.  Under ``root``, the table
+    ``quarantine`` gets the invalid lines and ``line_counts`` the number of
+    valid and of quarantined lines."""
+    valid, invalid = quarantine_scan(spark, paths, fields)
+    valid = materialize_table(valid, f"{root}/valid")
+    invalid = materialize_table(invalid, f"{root}/quarantine")
+    counts = [df.agg(F.count(F.lit(1)).alias("lines")).select(F.lit(kind).alias("kind"), "lines")
+              for kind, df in (("valid", valid), ("quarantined", invalid))]
+    materialize_table(counts[0].unionByName(counts[1]), f"{root}/line_counts")
+    return valid
+
+
+def field_faults(spark: SparkSession, paths, fields) -> dict:
+    """Per declared field of a CSV extract, its empty and its unparsable values
+    (``<name>_empty``, ``<name>_bad``), and the lines of a wrong width, all
+    counted in one pass."""
+    def lines_where(condition):
+        return F.count(F.when(condition, 1))
+
+    rows = read_text_rows(spark, paths, fields)
+    counts = [lines_where(F.col(_CORRUPT).isNotNull()).alias(_CORRUPT)]
+    for f in struct_of(fields).fields:
+        raw = F.col(f.name)
+        counts.append(lines_where(raw.isNull()).alias(f"{f.name}_empty"))
+        counts.append(lines_where(raw.isNotNull() & raw.try_cast(f.dataType).isNull())
+                      .alias(f"{f.name}_bad"))
+    return rows.agg(*counts).first().asDict()
+
+
+def load_checked_extracts(spark: SparkSession, extracts, raw_root: str) -> DataFrame:
+    """Check ``(paths, schema_file, table)`` extracts field by field, and append
+    those without a fault to ``<raw_root>/<table>``.
+
+    An extract passes if every line has all fields, every value parses and no
+    required field is empty.  One that fails adds nothing and stops no other.
+    Returns one row per declared field.
+    """
+    report = []
+    for paths, schema_file, table in extracts:
+        fields = read_fields(spark, schema_file)
+        faults = field_faults(spark, paths, fields)
+        required = set(required_columns(fields))
+        names = [name for name, _, _ in fields]
+        passes = not (faults[_CORRUPT] or any(faults[f"{n}_bad"] for n in names)
+                      or any(faults[f"{n}_empty"] for n in required))
+        if passes:
+            append_table(typed_scan(spark, paths, fields), f"{raw_root}/{table}")
+        report += [(table, position, name, kind, name in required, faults[f"{name}_empty"],
+                    faults[f"{name}_bad"], passes)
+                   for position, (name, kind, _) in enumerate(fields, 1)]
+    return spark.createDataFrame(
+        report, "table_name string, position bigint, column_name string, data_type string, "
+                "required boolean, empty_values bigint, bad_values bigint, loaded boolean")
+
+
 def bronze_load(spark: SparkSession, extracts, raw_root: str) -> DataFrame:
     """Append each ``(paths, table, fields)`` extract to ``<raw_root>/<table>``.
 

@@ -2,7 +2,7 @@
 
 Archives are listed and loaded by Spark's ``binaryFile`` source, one row per
 archive.  A small ``mapInPandas`` step on the executors opens each archive
-and emits the named member's text lines with their line numbers; the lines
+and emits the named member's text lines with their line numbers, piece by piece; the lines
 are then parsed and validated by Spark exactly like plain CSV extracts.  An
 archive without the member contributes nothing; an archive that is not a
 valid zip fails the read.
@@ -11,6 +11,7 @@ valid zip fails the read.
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caisse.sources.csv import strict_lines
 
 LINE_SCHEMA = "file string, line_no long, text string"
+LINES_AT_A_TIME = 20_000
 
 
 def member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
@@ -27,20 +29,20 @@ def member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
 
     def unzip(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    if member not in zf.namelist():
-                        continue
-                    text = zf.read(member).decode("utf-8")
-                # Only newlines end a line; item names may hold other separators.
-                lines = text.removesuffix("\n").replace("\r\n", "\n").split("\n") if text else []
-                out.append(pd.DataFrame({"file": f"{path}!{member}",
-                                         "line_no": range(1, len(lines) + 1),
-                                         "text": lines}))
-            yield pd.concat(out) if out else pd.DataFrame(
-                {"file": [], "line_no": [], "text": []}).astype(
-                {"file": str, "line_no": "int64", "text": str})
+                    if member in zf.namelist():
+                        yield from pieces(f"{path}!{member}", zf.open(member))
+
+    def pieces(name, member_file):
+        # Only newlines end a line; item names may hold other separators.
+        with io.TextIOWrapper(member_file, "utf-8", newline="\n") as text:
+            first = 1
+            while lines := [s.removesuffix("\n").removesuffix("\r")
+                            for s in itertools.islice(text, LINES_AT_A_TIME)]:
+                yield pd.DataFrame({"file": name, "line_no": range(first, first + len(lines)),
+                                    "text": lines})
+                first += len(lines)
 
     return blobs.mapInPandas(unzip, LINE_SCHEMA)
 

@@ -1,6 +1,7 @@
 """CSV, zip and versioned-table round trips and failure rules, each in a fresh
 temporary folder."""
 
+import json
 import os
 import tempfile
 import zipfile
@@ -70,6 +71,49 @@ def test_quarantine_scan_numbers_lines(spark):
     assert q[0][1] == bad[0].rstrip("\n")
 
 
+def test_quoted_empty_text_and_odd_separators_are_kept(spark):
+    # Made up: a quoted empty text, and a name with a line separator inside.
+    odd = ['5,10,"","a\u2028b\x0c",1.0,,,2024-01-01 10:00:00 UTC\n',
+           '6,10,,"",1.0,,,2024-01-01 10:00:00 UTC\n']
+    d = _write(odd)
+    with zipfile.ZipFile(os.path.join(d, "a.zip"), "w") as zf:
+        zf.writestr("payments.csv", HEADER + "".join(odd))
+    scans = [csv_source.typed_scan(spark, d + "/*.csv", schemas.PAYMENT_FIELDS),
+             csv_source.quarantine_scan(spark, d + "/*.csv", schemas.PAYMENT_FIELDS)[0],
+             zipped.zip_csv_scan(spark, d + "/*.zip", "payments.csv", schemas.PAYMENT_FIELDS)]
+    for scan in scans:
+        got = sorted((r.id_pay, r.dim_status, r.dim_type) for r in scan.collect())
+        assert got == [(5, "", "a\u2028b\x0c"), (6, None, "")]
+
+
+def test_quarantine_load_counts_all_lines(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    # A made-up broken line follows good ones.
+    valid = csv_source.quarantine_load(spark, _write(GOOD + ["9,10,ACCEPTED\n"]),
+                                       schemas.PAYMENT_FIELDS, out)
+    counts = {r.kind: r.lines for r in spark.read.parquet(f"{out}/line_counts").collect()}
+    assert valid.count() == 4 and counts == {"valid": 4, "quarantined": 1}
+
+
+def test_only_extracts_that_pass_their_schema_file_are_loaded(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    declared = [{"name": n, "field_type": t, "mode": m} for n, t, m in schemas.PAYMENT_FIELDS]
+    for name, fields in (("loose", declared), ("strict", [f | {"mode": "REQUIRED"} for f in declared])):
+        with open(f"{out}/{name}.json", "w") as f:
+            json.dump(fields, f, indent=1)
+    src = _write(GOOD)
+    # A made-up extract with text in a number column.
+    bad = _write(GOOD + ["9,n/a,ACCEPTED,CARD,1.0,0.0,0.0,2024-01-01 10:00:00 UTC\n"])
+    report = csv_source.load_checked_extracts(
+        spark, [(src, f"{out}/strict.json", "strict"), (bad, f"{out}/loose.json", "bad"),
+                (src, f"{out}/loose.json", "good")], f"{out}/raw").collect()
+    assert {r.table_name: r.loaded for r in report} == {"strict": False, "bad": False, "good": True}
+    assert os.listdir(f"{out}/raw") == ["good"]
+    order = {r.table_name: r for r in report if r.column_name == "id_order"}
+    assert (order["bad"].position, order["bad"].empty_values, order["bad"].bad_values) == (2, 2, 1)
+    assert order["strict"].required and not order["good"].required
+
+
 def test_zip_members(spark):
     d = tempfile.mkdtemp(prefix="run-")
     with zipfile.ZipFile(os.path.join(d, "a.zip"), "w") as zf:
