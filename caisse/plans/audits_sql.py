@@ -2,7 +2,7 @@
 used by the tests."""
 
 from caisse.plans.sales_sql import ITEM_CATEGORIES_CTE, KEPT_ORDERS_CTE
-from caisse.schemas import TILL_TABLES
+from caisse.schemas import TILL_TABLES, WEATHER_MEASURES
 
 _ACCEPTED = "upper(trim(dim_status)) = 'ACCEPTED' AND m_amount IS NOT NULL"
 
@@ -157,24 +157,26 @@ SELECT span.day, COALESCE(d.stored_hours, 0) AS stored_hours,
 FROM span LEFT JOIN d ON span.day = d.day
 WHERE COALESCE(d.stored_hours, 0) < 24"""
 
+# Hours of landed responses, numbered per UTC day by the response they come
+# from: first fetched first.  Missing elements sort before all values.
 _INCOMING_CTE = """
 steps AS (
   SELECT r.*, unnest(range(0, CAST(ceil((time_end - time) / interval) AS BIGINT))) AS i
   FROM weather_responses r WHERE time_end > time),
 hours AS (
-  SELECT to_timestamp(time + i * interval) AS date,
-         temperature_2m[i + 1] AS temperature_2m, relative_humidity_2m[i + 1] AS relative_humidity_2m,
-         apparent_temperature[i + 1] AS apparent_temperature, precipitation[i + 1] AS precipitation,
-         rain[i + 1] AS rain, snowfall[i + 1] AS snowfall, fetched_at
+  SELECT to_timestamp(time + i * interval) AS date, """ + ", ".join(
+    f"{m}[i + 1] AS {m}" for m in WEATHER_MEASURES) + """,
+         dense_rank() OVER (
+           PARTITION BY CAST(timezone('UTC', to_timestamp(time + i * interval)) AS DATE)
+           ORDER BY fetched_at NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, time,
+                    time_end, interval, """ + ", ".join(
+    f"list_transform({m}, lambda v: coalesce(v, -1e300)) NULLS FIRST" for m in WEATHER_MEASURES) + """
+         ) AS nth_response
   FROM steps),
-incoming AS (
-  SELECT date,
-         arg_max(temperature_2m, fetched_at) FILTER (WHERE temperature_2m IS NOT NULL) AS temperature_2m,
-         arg_max(relative_humidity_2m, fetched_at) FILTER (WHERE relative_humidity_2m IS NOT NULL) AS relative_humidity_2m,
-         arg_max(apparent_temperature, fetched_at) FILTER (WHERE apparent_temperature IS NOT NULL) AS apparent_temperature,
-         arg_max(precipitation, fetched_at) FILTER (WHERE precipitation IS NOT NULL) AS precipitation,
-         arg_max(rain, fetched_at) FILTER (WHERE rain IS NOT NULL) AS rain, arg_max(snowfall, fetched_at) FILTER (WHERE snowfall IS NOT NULL) AS snowfall
-  FROM hours GROUP BY date)"""
+new_days AS (
+  SELECT DISTINCT * EXCLUDE (nth_response) FROM hours
+  WHERE nth_response = 1 AND CAST(timezone('UTC', date) AS DATE) NOT IN
+        (SELECT CAST(timezone('UTC', date) AS DATE) FROM weather_hourly))"""
 
 WEATHER_HOURLY_ROWS_SQL = """
 WITH steps AS (
@@ -186,20 +188,17 @@ SELECT latitude, longitude, to_timestamp(time + i * interval) AS date,
        rain[i + 1] AS rain, snowfall[i + 1] AS snowfall, fetched_at
 FROM steps"""
 
-APPEND_MISSING_DAYS_SQL = "WITH " + _INCOMING_CTE + """
-SELECT * FROM incoming
-WHERE CAST(timezone('UTC', date) AS DATE) NOT IN
-      (SELECT CAST(timezone('UTC', date) AS DATE) FROM weather_hourly)"""
+APPEND_MISSING_DAYS_SQL = "WITH " + _INCOMING_CTE + "\nSELECT * FROM new_days"
 
 APPEND_MISSING_HOURS_SQL = "WITH " + _INCOMING_CTE + """
-SELECT * FROM incoming WHERE date NOT IN (SELECT date FROM weather_hourly)"""
+SELECT DISTINCT ON (date) * EXCLUDE (nth_response) FROM hours
+WHERE date NOT IN (SELECT date FROM weather_hourly)
+ORDER BY date, nth_response"""
 
 WEATHER_DAILY_LOAD_SQL = "WITH " + _INCOMING_CTE + """
 SELECT * FROM weather_hourly
 UNION ALL
-SELECT * FROM incoming
-WHERE CAST(timezone('UTC', date) AS DATE) NOT IN
-      (SELECT CAST(timezone('UTC', date) AS DATE) FROM weather_hourly)"""
+SELECT * FROM new_days"""
 
 # One SELECT per declared column of the four raw till tables.
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(

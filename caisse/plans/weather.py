@@ -12,32 +12,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.schemas import WEATHER_MEASURES
-from caisse.sources.weather import HOURLY_COLUMNS, hourly_rows, one_per_hour
-
-
-def incoming_hours(responses: DataFrame) -> DataFrame:
-    """Landed responses as one row per distinct hour."""
-    return one_per_hour(hourly_rows(responses))
-
-
-def missing_days(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Incoming hours of UTC days for which the stored table has no row."""
-    stored_days = stored.select(F.to_date("date").alias("_day")).distinct()
-    return (incoming.withColumn("_day", F.to_date("date"))
-            .join(stored_days, "_day", "left_anti").select(*HOURLY_COLUMNS))
-
-
-def missing_hours(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Incoming hours whose exact instant the stored table lacks."""
-    return incoming.join(stored.select("date"), "date", "left_anti").select(*HOURLY_COLUMNS)
+from caisse.session import materialized
+from caisse.sources.sinks import append_table
+from caisse.sources.weather import (HOURLY_COLUMNS, fetch_responses, first_of_each_day,
+                                    first_of_each_hour, hourly_rows)
 
 
 def append_missing_days(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return missing_days(incoming_hours(responses), stored)
+    """Incoming hours of UTC days for which the stored table has no row."""
+    return first_of_each_day(responses, stored)
 
 
 def append_missing_hours(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return missing_hours(incoming_hours(responses), stored)
+    """Incoming hours whose exact instant the stored table lacks."""
+    return (first_of_each_hour(hourly_rows(responses))
+            .join(stored.select("date"), "date", "left_anti").select(*HOURLY_COLUMNS))
+
+
+def backfill_trading_days(orders: DataFrame, path: str, latitude: float, longitude: float,
+                          fetch, **retrying) -> DataFrame:
+    """Fetch the weather of each closing date of a bill that the hourly table
+    at ``path`` lacks, and append the answers.
+
+    ``fetch`` and ``retrying`` are those of ``fetch_responses``.  Returns one row
+    per wanted day: whether it was answered, the hours appended and their mean
+    temperature.  A day that fails stays missing, so the next run requests it again.
+    """
+    stored = orders.sparkSession.read.parquet(path)
+    wanted = materialized(
+        orders.select(F.to_date("date_closed").alias("day")).filter(F.col("day").isNotNull())
+        .distinct().join(stored.select(F.to_date("date").alias("day")), "day", "left_anti"))
+    requests = wanted.select(F.lit(latitude).alias("latitude"), F.lit(longitude).alias("longitude"),
+                             "day").repartition("day")
+    # Stored before use, so that each day is requested once.
+    answers = materialized(fetch_responses(requests, fetch, **retrying))
+    hours = materialized(first_of_each_day(answers, stored))
+    append_table(hours, path)
+    loaded = answers.select(F.to_date(F.timestamp_seconds("time")).alias("day"),
+                            F.lit(True).alias("loaded")).distinct()
+    per_day = hours.groupBy(F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("temperature_2m").alias("mean_temperature"))
+    return (wanted.join(loaded, "day", "left").join(per_day, "day", "left")
+            .select("day", F.coalesce("loaded", F.lit(False)).alias("loaded"),
+                    F.coalesce("hours", F.lit(0)).cast("long").alias("hours"), "mean_temperature"))
 
 
 def weather_gaps(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame:

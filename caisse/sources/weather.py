@@ -5,6 +5,10 @@ seconds, and one array per measure with element ``i`` for the instant
 ``start + i * step``.  ``hourly_rows`` turns each response into one row per
 step with ``posexplode`` over a generated index, in the JVM.
 
+Repeated fetches of a day can differ in missing elements.  They are never
+mixed: ``first_of_each_day`` and ``first_of_each_hour`` take a day or an hour
+whole from the response fetched first.
+
 ``fetch_responses`` calls a weather service for a table of requests inside
 ``mapInPandas`` on the executors: the caller supplies the function that
 performs one request, so the job itself holds no client or credentials.
@@ -12,6 +16,7 @@ performs one request, so the job itself holds no client or credentials.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -31,10 +36,10 @@ RESPONSE_SCHEMA = T.StructType(
 HOURLY_COLUMNS = ["date", *WEATHER_MEASURES]
 
 
-def hourly_rows(responses: DataFrame) -> DataFrame:
+def hourly_rows(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per step of each response: latitude, longitude, the UTC
-    instant ``date``, element ``i`` of each measure array (NULL when absent)
-    and ``fetched_at``.  Repeated fetches give repeated rows."""
+    instant ``date``, element ``i`` of each measure array (NULL when absent),
+    ``fetched_at`` and the ``keep`` columns.  Repeated fetches give repeated rows."""
     steps = F.when(F.col("time_end") > F.col("time"), F.sequence(
         F.lit(0).cast("long"),
         F.ceil((F.col("time_end") - F.col("time")) / F.col("interval")).cast("long") - 1))
@@ -45,30 +50,58 @@ def hourly_rows(responses: DataFrame) -> DataFrame:
         F.timestamp_seconds(F.col("time") + F.col("_i") * F.col("interval")).alias("date"),
         *[F.try_element_at(F.col(m), (F.col("_i") + 1).cast("int")).alias(m)
           for m in WEATHER_MEASURES],
-        "fetched_at")
-
-
-def one_per_hour(rows: DataFrame) -> DataFrame:
-    """One row per hour.  Repeated fetches of an hour carry equal values
-    except for occasional missing (NULL) elements, so each measure takes the
-    latest non-NULL value among the fetches (NULL only if every fetch lacks it)."""
-    def latest(m):
-        return F.max_by(F.col(m), F.when(F.col(m).isNotNull(), F.col("fetched_at"))).alias(m)
-    return rows.groupBy("date").agg(*[latest(m) for m in WEATHER_MEASURES])
-
-
-def fetch_responses(requests: DataFrame, fetch: Callable[[float, float, str], dict]) -> DataFrame:
+        "fetched_at", *keep)
+
+
+def first_of_each_day(responses: DataFrame, stored: DataFrame,
+                      arrival: str = "fetched_at") -> DataFrame:
+    """Hours of the UTC days without a ``stored`` row, each day whole from the
+    response with the least ``arrival`` (ties: the least other columns, in table
+    order, NULLs first).  The choice is made per response, before hours are
+    expanded, so only one response a day is exploded."""
+    last_second = F.greatest(F.col("time"), F.col("time_end") - 1)
+    spanned = F.sequence(*[F.to_date(F.timestamp_seconds(t)) for t in (F.col("time"), last_second)])
+    others = [c for c in RESPONSE_SCHEMA.fieldNames() if c != arrival]
+    stored_days = stored.select(F.to_date("date").alias("_day")).distinct()
+    chosen = (responses.select(F.explode(spanned).alias("_day"),
+                               F.struct(arrival, *others).alias("_response"))
+              .join(stored_days, "_day", "left_anti")
+              .groupBy("_day").agg(F.min("_response").alias("_response")))
+    return (hourly_rows(chosen.select("_day", "_response.*"), "_day")
+            .filter(F.to_date("date") == F.col("_day")).select(*HOURLY_COLUMNS))
+
+
+def first_of_each_hour(rows: DataFrame) -> DataFrame:
+    """One row per hour, whole from the response fetched first."""
+    first = rows.groupBy("date").agg(
+        F.min(F.struct("fetched_at", *WEATHER_MEASURES)).alias("_first"))
+    return first.select("date", *[F.col(f"_first.{m}").alias(m) for m in WEATHER_MEASURES])
+
+
+def fetch_responses(requests: DataFrame, fetch: Callable[[float, float, str], dict],
+                    retries: int = 5, backoff_seconds: float = 0.2) -> DataFrame:
     """Responses for ``(latitude, longitude, day)`` requests.
 
     ``fetch(lat, lon, 'yyyy-MM-dd')`` returns one response as a dict with the
-    keys of ``RESPONSE_SCHEMA``; it runs on the executors, one partition of
-    requests per task.
+    keys of ``RESPONSE_SCHEMA``; it runs on the executors.  A call that raises
+    ``OSError`` (which connection and time-out errors are) is repeated up to
+    ``retries`` times, after a pause that doubles each time; a request that
+    still fails gives no row and holds up no other.
     """
+    def answer(request):
+        for attempt in range(retries + 1):
+            try:
+                return fetch(float(request.latitude), float(request.longitude), str(request.day))
+            except OSError:
+                if attempt < retries:
+                    time.sleep(backoff_seconds * 2 ** attempt)
+        return None
+
     def run(batches):
         for pdf in batches:
-            out = [fetch(float(r.latitude), float(r.longitude), str(r.day))
-                   for r in pdf.itertuples(index=False)]
-            yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
+            answers = [answer(r) for r in pdf.itertuples(index=False)]
+            yield pd.DataFrame([a for a in answers if a is not None],
+                               columns=RESPONSE_SCHEMA.fieldNames())
 
     return requests.select("latitude", "longitude",
                            F.date_format("day", "yyyy-MM-dd").alias("day")) \
@@ -93,19 +126,12 @@ def archived_responses(requests: DataFrame, archive: DataFrame) -> DataFrame:
     return answered.withColumn("answered", F.col("time").isNotNull())
 
 
-def gap_requests(hourly: DataFrame, locations: list[tuple[float, float]],
-                 hours_per_day: int = 24) -> DataFrame:
-    """Requests, for each ``(latitude, longitude)`` location, of every day
-    between the first and last stored day whose hourly weather is missing or
-    incomplete (fewer than ``hours_per_day`` stored hours)."""
-    per_day = hourly.groupBy(F.to_date("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"))
-    span = hourly.agg(F.to_date(F.min("date")).alias("lo"), F.to_date(F.max("date")).alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    short = (days.join(per_day, "day", "left")
-             .filter(F.coalesce(F.col("n"), F.lit(0)) < hours_per_day).select("day"))
-    located = F.explode(F.array(*[F.struct(F.lit(float(lat)).alias("latitude"),
-                                           F.lit(float(lon)).alias("longitude"))
-                                  for lat, lon in locations]))
-    return short.select(located.alias("loc"), "day").select("loc.latitude", "loc.longitude",
-                                                            "day")
+def gap_requests(gaps: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests for each ``day`` of ``gaps``, at every location whose landed
+    responses span it."""
+    day = F.to_date(F.timestamp_seconds("time"))
+    spans = responses.groupBy("latitude", "longitude").agg(F.min(day).alias("_first"),
+                                                           F.max(day).alias("_last"))
+    days = spans.select("latitude", "longitude",
+                        F.explode(F.sequence("_first", "_last")).alias("day"))
+    return days.join(gaps.select("day"), "day", "left_semi").select("latitude", "longitude", "day")

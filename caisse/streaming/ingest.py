@@ -14,8 +14,9 @@ batch finds its days present and adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caisse.plans.weather import append_missing_days
+from caisse.sources.weather import first_of_each_day
 from caisse.streaming.keyed import stream_state_settings
 
 
@@ -33,9 +34,11 @@ def lines_stream_dedup(stream: DataFrame, path: str, checkpoint: str):
 
 
 def append_new_weather_days(spark: SparkSession, responses: DataFrame, path: str) -> None:
-    """Append the hours of days the weather table at ``path`` lacks."""
-    stored = spark.read.parquet(path)
-    append_missing_days(responses, stored).write.mode("append").parquet(path)
+    """Append the hours of days the weather table at ``path`` lacks, each day
+    whole from its first response in order of arrival."""
+    arrived = responses.withColumn("_arrival", F.monotonically_increasing_id())
+    new_hours = first_of_each_day(arrived, spark.read.parquet(path), arrival="_arrival")
+    new_hours.write.mode("append").parquet(path)
 
 
 def weather_stream_ingest(stream: DataFrame, path: str, checkpoint: str):

@@ -1,5 +1,7 @@
 """Boundary cases of the column rules and the weather loads."""
 
+import os
+import tempfile
 from datetime import datetime as dt
 
 import pytest
@@ -141,8 +143,46 @@ def test_archived_responses_latest_fetch_and_misses(spark):
     out = {r.day.day: r for r in archived_responses(requests, archive).collect()}
     assert out[5].answered and out[5].rain[0] == 2.0
     assert not out[6].answered and out[6].rain is None
-    hourly = spark.createDataFrame([(dt(2024, 1, 1, h), 1.0) for h in range(24)] +
-                                   [(dt(2024, 1, 3, 0), 1.0)], "date timestamp, t double")
-    req = gap_requests(hourly, [(48.86, 2.35), (45.0, 5.0)]).collect()
-    assert sorted((r.latitude, r.day.day) for r in req) == [(45.0, 2), (45.0, 3), (48.86, 2),
-                                                           (48.86, 3)]
+    gaps = requests.select("day")
+    assert [(r.latitude, r.day.day) for r in gap_requests(gaps, archive).collect()] == [(48.86, 5)]
+
+
+def test_a_missing_day_comes_whole_from_its_first_response(spark):
+    stored = hourly_rows(spark.createDataFrame([], RESPONSE_SCHEMA)).drop(
+        "latitude", "longitude", "fetched_at")
+    responses = spark.createDataFrame(
+        [_response(6, [9.0] * 24, dt(2024, 1, 9)), _response(6, [None, 3.0] * 12, dt(2024, 1, 7)),
+         _response(6, [None, 3.0] * 12, dt(2024, 1, 7))], RESPONSE_SCHEMA)
+    for load in (W.append_missing_days, W.append_missing_hours):
+        assert [r.rain for r in load(responses, stored).orderBy("date").collect()] == [None, 3.0] * 12
+
+
+def test_backfill_retries_and_leaves_failed_days_for_the_next_run(spark):
+    # Made-up service: each request fails twice, and the 7th of the month always.
+    answers = {f"2024-01-{d:02d}": dict(zip(RESPONSE_SCHEMA.fieldNames(), _response(
+        d, [1.0, None] + [3.0] * 22, dt(2024, 2, 1)))) for d in (6, 7)}
+
+    def service(up_on_the_7th):
+        calls = {}
+
+        def fetch(latitude, longitude, day):
+            calls[day] = calls.get(day, 0) + 1
+            if calls[day] < 3 or (day.endswith("07") and not up_on_the_7th):
+                raise ConnectionError("service unavailable")
+            return answers[day]
+        return fetch
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "hourly")
+    hourly_rows(spark.createDataFrame([_response(5, [0.0] * 24, dt(2024, 1, 6))], RESPONSE_SCHEMA)) \
+        .drop("latitude", "longitude", "fetched_at").write.parquet(path)
+    orders = spark.createDataFrame([(dt(2024, 1, d, 20),) for d in (5, 6, 6, 7)] + [(None,)],
+                                   "date_closed timestamp")
+
+    def run(up):
+        done = W.backfill_trading_days(orders, path, 48.86, 2.35, service(up), backoff_seconds=0)
+        return sorted((r.day.day, r.loaded, r.hours) for r in done.collect())
+
+    assert run(False) == [(6, True, 24), (7, False, 0)]
+    assert run(True) == [(7, True, 24)]
+    assert run(True) == []
+    assert spark.read.parquet(path).count() == 72
