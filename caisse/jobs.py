@@ -17,7 +17,7 @@ from caisse import session as S
 from caisse.functions.categories import rules_from_table
 from caisse.operators import baskets, quality, sketches
 from caisse.operators.moving import range_moving_average
-from caisse.plans import audits, models, operations, reports
+from caisse.plans import audits, dashboard, items, models, operations, reports
 from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
@@ -492,26 +492,15 @@ def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.item_demand_forecast(Inputs(spark, root).fact_rows)
 
 
-MAX_WEATHER_LOCATIONS = 10_000
-
-
 def weather_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Responses for re-fetch requests: every day the hourly weather table is
-    missing or incomplete, at every location seen in the landed responses,
+    missing or incomplete, at every location whose landed responses span it,
     answered from the archive of landed responses.  Requests the archive
     cannot answer come back with ``answered = false``; a deployment with
     network access passes them to ``sources.weather.fetch_responses``."""
     i = Inputs(spark, root)
     archive = i.read("weather_responses")
-    locations = [(r.latitude, r.longitude) for r in archive.select("latitude", "longitude")
-                 .distinct().limit(MAX_WEATHER_LOCATIONS + 1).collect()]
-    if len(locations) > MAX_WEATHER_LOCATIONS:
-        raise ValueError("too many weather locations for one request table")
-    if not locations:
-        return archived_responses(archive.select("latitude", "longitude",
-                                                 F.to_date(F.timestamp_seconds("time"))
-                                                 .alias("day")).limit(0), archive)
-    return archived_responses(gap_requests(i.hourly, locations), archive)
+    return archived_responses(gap_requests(weather_plans.weather_gaps(i.hourly), archive), archive)
 
 
 def store_weather_days(spark: SparkSession, root: str) -> DataFrame:
@@ -538,3 +527,49 @@ def refund_lines(spark: SparkSession, root: str) -> DataFrame:
     """Refund and correction lines per store and month, with their value."""
     i = Inputs(spark, root)
     return audits.refund_lines(i.orders, i.lines)
+
+
+def waiter_shift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts, hours and takings per shift hour per waiter and month."""
+    return operations.waiter_shift_summary(waiter_shifts(spark, root))
+
+
+# -- dashboard ---------------------------------------------------------------------
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals for every combination of store, month, category and weather filter."""
+    return dashboard.dashboard_totals(Inputs(spark, root).fact_rows)
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year change of monthly store revenue by price, volume and range."""
+    return dashboard.revenue_change_drivers(Inputs(spark, root).fact_rows)
+
+
+def waiter_expected_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Waiters' sales against the store's mean for that hour and party size."""
+    i = Inputs(spark, root)
+    return dashboard.waiter_expected_sales(i.fact_rows, i.waiter_names)
+
+
+def item_master(spark: SparkSession, root: str) -> DataFrame:
+    """One row per menu item across stores; the silver table
+    ``tb_item_spellings`` maps every raw name to its item."""
+    i = Inputs(spark, root)
+    spellings = warehouse(spark).replace(items.item_spellings(i.lines, i.rules),
+                                         "silver", "tb_item_spellings")
+    return items.item_master(spellings)
+
+
+def gold_reports_publish(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the sales fact in the warehouse at ``path`` (by default a fresh
+    one) and publish the dashboard's reports from it."""
+    wh = Warehouse(spark, path) if path else warehouse(spark)
+    refresh_plans.store_fact(wh, Inputs(spark, root).fact)
+    return dashboard.publish_reports(wh)
+
+
+def republish_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Publish again from the fact stored in the warehouse at ``path``."""
+    S.use_utc(spark)
+    return dashboard.publish_reports(Warehouse(spark, path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caisse.functions.columns import month_start
 from caisse.operators.intervals import open_per_hour, peak_open
 from caisse.operators.sessions import sessionize
 from caisse.operators.versions import latest_versions
@@ -68,3 +69,14 @@ def store_hourly_staffing(orders: DataFrame) -> DataFrame:
         F.count_distinct("waiter").cast("long").alias("waiters"))
     return g.withColumn("bills_per_waiter",
                         F.try_divide(F.col("open_bills").cast("double"), F.col("waiters")))
+
+
+def waiter_shift_summary(shifts: DataFrame) -> DataFrame:
+    """Shifts, hours on shift and takings per shift hour, per waiter and the
+    month in which the shift starts."""
+    seconds = (F.unix_micros("shift_end") - F.unix_micros("shift_start")) / 1e6
+    sums = shifts.groupBy("id_waiter", month_start("shift_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("shifts"),
+        (F.coalesce(F.sum(seconds), F.lit(0.0)) / 3600).alias("hours"),
+        F.coalesce(F.sum("takings"), F.lit(0.0)).alias("takings"))
+    return sums.withColumn("takings_per_hour", F.try_divide("takings", "hours"))
