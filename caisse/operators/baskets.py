@@ -57,8 +57,8 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.005,
                       key=("id_order", "id_store")) -> DataFrame:
     """All item sets contained in at least ``min_support`` of the baskets."""
     key = list(key)
-    baskets = (basket_items(fact, key).groupBy(*key)
-               .agg(F.collect_list("item").alias("items")))
+    baskets = materialized(basket_items(fact, key).groupBy(*key)
+                           .agg(F.collect_list("item").alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets.withColumn("N", F.lit(baskets.count()))
     return sets.select(F.array_sort("items").alias("items"),

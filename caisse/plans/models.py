@@ -10,7 +10,8 @@
   the next days from the same weekday's mean over recent weeks.
 
 Training tables are aggregates (one row per day, bill or store), built by
-Spark from the fact; the estimators fit on the cluster.
+Spark from the fact and stored before fitting, so that no fitting step reads
+the fact again; the estimators fit on the cluster.
 """
 
 from __future__ import annotations
@@ -62,9 +63,9 @@ def weather_demand_model(fact: DataFrame, holdout_start: str = HOLDOUT_START) ->
     the right target for mean absolute error) over weekday, month, weather
     label, temperature, rain and a linear time index.
     """
-    days = daily_revenue_features(fact).withColumns({
+    days = materialized(daily_revenue_features(fact).withColumns({
         "dow": F.dayofweek("order_date").cast("double"),
-        "mon": F.month("order_date").cast("double")})
+        "mon": F.month("order_date").cast("double")}))
     cut = F.lit(holdout_start).cast("date")
     train, test = days.filter(F.col("order_date") < cut), days.filter(F.col("order_date") >= cut)
     weather = StringIndexer(inputCol="weather", outputCol="weather_ix", handleInvalid="keep")
@@ -107,7 +108,7 @@ def tip_features(fact: DataFrame) -> DataFrame:
 
 def tip_propensity_model(fact: DataFrame, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Held-out bills with their tipped flag and predicted tip probability."""
-    data = tip_features(fact)
+    data = materialized(tip_features(fact))
     cut = F.lit(holdout_start).cast("date")
     train = data.filter(F.col("order_date") < cut)
     test = data.filter(F.col("order_date").isNull() | (F.col("order_date") >= cut))
@@ -124,6 +125,9 @@ def tip_propensity_model(fact: DataFrame, holdout_start: str = HOLDOUT_START) ->
 
 def store_profiles(fact: DataFrame) -> DataFrame:
     """Per store: share of revenue by closing hour (24) and by category."""
+    # One pass over the fact; the totals below read this small table.
+    fact = materialized(fact.groupBy("id_store", "store_name", "hour_of_day", "consolidated_category")
+                        .agg(F.sum("item_price").alias("item_price")))
     total = fact.groupBy("id_store").agg(F.sum("item_price").alias("_total"),
                                          F.first("store_name", ignorenulls=True)
                                          .alias("store_name"))
@@ -142,7 +146,7 @@ def store_profiles(fact: DataFrame) -> DataFrame:
 
 def store_clustering(fact: DataFrame, k: int = 4) -> DataFrame:
     """Stores grouped by hourly and category revenue profiles."""
-    prof = store_profiles(fact)
+    prof = materialized(store_profiles(fact))
     inputs = [c for c in prof.columns if c.startswith(("h", "c")) and c[1:].isdigit()]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
