@@ -38,6 +38,8 @@ FIELD_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Parsing one line at a time allocates this buffer (2 MB by default) for each line.
+LINE_OPTIONS = FIELD_OPTIONS | {"inputBufferSize": "4096"}
 CSV_OPTIONS = FIELD_OPTIONS | {"header": "true", "mode": "PERMISSIVE"}
 _CORRUPT = "_corrupt_record"
 
@@ -123,7 +125,7 @@ def check_lines(lines: DataFrame, fields, header_lines: int = 1) -> DataFrame:
     ddl = ", ".join(f"`{f.name}` STRING" for f in st.fields)
     data = lines.filter(F.col("line_no") > header_lines)
     parsed = data.select("file", "line_no", "text",
-                         F.from_csv(F.col("text"), ddl, FIELD_OPTIONS).alias("_p"))
+                         F.from_csv(F.col("text"), ddl, LINE_OPTIONS).alias("_p"))
     flat = parsed.select("file", "line_no", "text",
                          *[_text(f"_p.{f.name}", f.name) for f in st.fields])
     wrong_width = _field_count(F.col("text")) != F.lit(len(st.fields))
