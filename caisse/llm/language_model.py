@@ -1,22 +1,26 @@
 """Perplexity under a hierarchical Pitman-Yor language model of the whole corpus.
 
-Words follow a context, the ending of the word before.  Every context is a
-Chinese restaurant: a word either joins a table that serves it or opens a new
-one, whose dish comes from the parent restaurant that all contexts share.
-The parent's new dishes are spread evenly over the known words and one slot
-for all unknown ones.  The seating is sampled by Gibbs sweeps that empty all
-tables of a word and seat its customers again, and predictive probabilities
-are averaged over the last sweeps.
+Words follow a context, the two words before.  Every context is a Chinese
+restaurant: a word either joins a table that serves it or opens a new one,
+whose dish comes from the parent restaurant, that of the one word before.  New
+tables there take their dishes from the root, which all contexts share, and
+the root's from the known words and one slot for all unknown ones, evenly.
+The seating is sampled by Gibbs sweeps that empty all tables of a dish and seat
+its customers again, and predictive probabilities are averaged over the last
+sweeps.
 
 No task and no broadcast ever holds the vocabulary:
 
 * texts are read once, in blocks; a block keeps its tokens as numbers into its
-  own list of distinct (word, context) pairs;
-* the pairs are dealt by word hash into buckets, with one count per block, so
-  the most frequent word weighs no more than one row per block and context;
-* a bucket merges counts, samples the seating of its words, and answers each
-  block with the probabilities it asked for;
-* blocks meet their answers and add up the scores of their texts.
+  own list of distinct triples (a word and the two before it);
+* the triples are dealt into buckets by the hash of their last two words, with
+  one count per block, so that a dish of a one-word context has all its
+  customers in one bucket, and a frequent word is spread over many;
+* a restaurant's dishes lie in many buckets.  After each sweep, its customers
+  and tables are added up by the hash of its context, and every bucket gets the
+  sums that it needs for the next sweep;
+* buckets answer each block with the probabilities it asked for, and blocks add
+  up the scores of their texts.
 """
 
 from __future__ import annotations
@@ -33,45 +37,76 @@ from pyspark.sql import functions as F
 from caisse.llm.stored import stored
 from caisse.llm.words import Texts, mix, sliced, sums_by_text, words_of
 
-CONTEXTS = 128
-#: Text in a block.  The larger a block, the fewer pairs it shares with others.
+#: Text in a block.  The larger a block, the fewer triples it shares with others.
 BLOCK_BYTES = 12 << 20
 SWEEPS, SETTLING = 5, 2
 STRENGTH = 1.0
 SMOOTHING = 0.1
 
 _U = np.uint64
-_END = mix(np.array([0xE0D], _U))[0]
-_PAIR_BITS = 7  # the low bits of a pair's key hold its context
+_END = mix(np.array([0xE0D], _U))[0] >> _U(16)
+_LOW = _U(0xFFFFFFFF)
 
 
-class Totals(NamedTuple):
-    """What all restaurants have: customers and distinct words by context, and overall."""
+class Model(NamedTuple):
+    """What holds for all restaurants: known words, tokens, and the discounts of the root, of
+    one-word and of two-word contexts."""
 
-    customers: np.ndarray
-    dishes: np.ndarray
     words: int
     tokens: int
-    discount: float
-    parent_discount: float
+    discounts: tuple[float, float, float]
+
+
+class Root(NamedTuple):
+    """Customers and tables of the root restaurant."""
+
+    customers: int
+    tables: int
+
+
+class Bucket(NamedTuple):
+    """Triples with their customers, the ``pair`` of last words that each belongs to, and where
+    the sums of its context, of its pairs' contexts and of their dishes at the root lie."""
+
+    customers: np.ndarray
+    pair: np.ndarray
+    context: np.ndarray
+    shorter: np.ndarray
+    dish: np.ndarray
+
+
+class Seating(NamedTuple):
+    """Tables of each triple and of each pair."""
+
+    triples: np.ndarray
+    pairs: np.ndarray
+
+
+def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(mix(a + _U(0x9E3779B97F4A7C15)) + b)
+
 
+def _triple_keys(earlier: np.ndarray, before: np.ndarray,
+                 word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of triples, which sort by their last two words, and keys of the latter."""
+    pair = _join(before, word)
+    return pair & ~_LOW | _join(pair, earlier) & _LOW, pair
 
-def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the (word, context) pairs of all texts, each text closed by an end, and starts."""
+
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The second word before, the word before, and the word at each place, as 48-bit hashes; and
+    where texts begin.  Each text is closed by an end; before its first word are zeros."""
     words = words_of(texts, lower=True)
     count = np.diff(words.first)
     first = words.first + np.arange(len(words.first))
-    tokens = np.full(first[-1], _END, _U)
-    ending = np.zeros(first[-1], _U)
-    at = np.arange(len(words.hashes)) + np.repeat(np.arange(len(count)), count)
-    tokens[at] = words.hashes
-    if len(at):
-        low = texts.data | ((texts.data >= 0x41) & (texts.data <= 0x5A)) * np.uint8(0x20)
-        final = low[words.ends - 1].astype(_U)
-        before = low[np.maximum(words.ends - 2, words.starts)].astype(_U)
-        ending[at] = 1 + mix(final << _U(8) | before) % _U(CONTEXTS - 1)
-    context = np.concatenate([np.zeros(1, _U), ending[:-1]])
-    return tokens >> _U(_PAIR_BITS) << _U(_PAIR_BITS) | context, first
+    word = np.full(first[-1], _END, _U)
+    word[np.arange(len(words.hashes)) + np.repeat(np.arange(len(count)), count)] = (
+        words.hashes >> _U(16))
+    before = np.concatenate([np.zeros(1, _U), word[:-1]])
+    before[first[:-1]] = 0
+    earlier = np.concatenate([np.zeros(1, _U), before[:-1]])
+    earlier[first[:-1]] = 0
+    return earlier, before, word, first
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -84,28 +119,55 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
+def _short(hashes: np.ndarray) -> bytes:
+    """Six bytes for each 48-bit hash."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_short(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(_U).ravel()
+
+
+def _edges(keys: np.ndarray, bits: int) -> list[int]:
+    """Where each part of sorted keys begins that shares its first bits, and the end."""
+    return np.searchsorted(keys, np.arange(1 << bits, dtype=_U) << _U(64 - bits)).tolist() + [
+        len(keys)]
+
+
 def read_blocks(rows: DataFrame, bucket_bits: int) -> DataFrame:
     """Blocks of ``rows (id, text, learn)``.
 
     A row with ``bucket`` -1 holds a block's texts: ``ids``, ``starts`` and
-    ``tokens``, numbers of pairs.  The others hold its pairs by bucket:
-    ``keys`` and ``seen``, their occurrences in texts to learn from.
+    ``tokens``, numbers of triples.  The others hold its triples by bucket:
+    ``earlier``, the first words; ``new``, bits that tell where the last two
+    words change; ``last``, these two words; and ``seen``, the triples'
+    occurrences in texts to learn from.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch, texts in sliced(batches, "text", BLOCK_BYTES):
-            keys, first = _pairs(texts)
-            pairs, back = np.unique(keys, return_inverse=True)
+            earlier, before, word, first = _tokens(texts)
+            keys, at, back = np.unique(_triple_keys(earlier, before, word)[0], return_index=True,
+                                       return_inverse=True)
+            earlier, before, word = earlier[at], before[at], word[at]
             learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(first))
-            seen = np.bincount(back[learn], minlength=len(pairs))
-            edges = np.searchsorted(pairs, np.arange(1 << bucket_bits, dtype=_U)
-                                    << _U(64 - bucket_bits)).tolist() + [len(pairs)]
+            seen = np.bincount(back[learn], minlength=len(keys))
+            edges = _edges(keys, bucket_bits)
             held = [b for b in range(1 << bucket_bits) if edges[b + 1] > edges[b]]
+            new = np.ones(len(keys), bool)
+            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
+            new[[edges[b] for b in held]] = True
+            parts = [slice(edges[b], edges[b + 1]) for b in held]
             none = [None] * len(held)
             yield pa.RecordBatch.from_pydict({
                 "block": [number] * (len(held) + 1), "bucket": [-1, *held],
-                "keys": [None, *(pairs[edges[b]:edges[b + 1]].tobytes() for b in held)],
-                "seen": [None, *(_planes(seen[edges[b]:edges[b + 1]]) for b in held)],
+                "earlier": [None, *(_short(earlier[p]) for p in parts)],
+                "new": [None, *(np.packbits(new[p]).tobytes() for p in parts)],
+                "last": [None, *(_short(np.concatenate([before[p][new[p]], word[p][new[p]]]))
+                                 for p in parts)],
+                "seen": [None, *(_planes(seen[p]) for p in parts)],
                 "ids": [batch.column("id").fill_null(0).to_numpy().tobytes(), *none],
                 "known_ids": [np.packbits(batch.column("id").is_valid().to_numpy(
                     zero_copy_only=False)).tobytes(), *none],
@@ -113,71 +175,77 @@ def read_blocks(rows: DataFrame, bucket_bits: int) -> DataFrame:
             }, schema)
             number += 1
 
+    names = ("earlier", "new", "last", "seen", "ids", "known_ids", "starts", "tokens")
     schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()),
-                        *((c, pa.binary()) for c in ("keys", "seen", "ids", "known_ids", "starts",
-                                                     "tokens"))])
-    return rows.mapInArrow(run, "block long, bucket int, keys binary, seen binary, ids binary, "
-                                "known_ids binary, starts binary, tokens binary")
+                        *((c, pa.binary()) for c in names)])
+    return rows.mapInArrow(run, "block long, bucket int, " + ", ".join(f"{c} binary" for c in names))
 
 
-def merge_buckets(blocks: DataFrame) -> DataFrame:
-    """One row for each bucket: its distinct ``pairs``, their ``customers``, and what each of the
-    ``blocks`` ``asked`` for, as numbers of pairs."""
+def merge_buckets(blocks: DataFrame, sum_bits: int) -> DataFrame:
+    """One row for each bucket: its ``Bucket``, the ``keys`` of the sums it needs, split by their
+    first bits, and what each of the ``blocks`` ``asked`` for, as numbers of triples."""
     def merge(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_buffer(), _U) for k in group["keys"]]
-        pairs, back = np.unique(np.concatenate(keys), return_inverse=True)
+        parts = []
+        for row in group.select(["earlier", "new", "last"]).to_pylist():
+            earlier, last = _from_short(row["earlier"]), _from_short(row["last"])
+            new = np.unpackbits(np.frombuffer(row["new"], np.uint8), count=len(earlier))
+            pair = np.cumsum(new, dtype=np.int64) - 1
+            parts.append((earlier, last[pair], last[len(last) // 2 + pair]))
+        ends = np.cumsum([len(p[0]) for p in parts])
+        earlier, before, word = (np.concatenate(x) for x in zip(*parts, strict=True))
+        keys, both = _triple_keys(earlier, before, word)
+        keys, at, back = np.unique(keys, return_index=True, return_inverse=True)
         seen = np.concatenate([_from_planes(s.as_py()) for s in group["seen"]])
-        customers = np.bincount(back, seen, len(pairs)).astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
+        customers = np.bincount(back, seen, len(keys)).astype(np.int64)
+        _, some, pair = np.unique(both[at], return_index=True, return_inverse=True)
+        some = at[some]
+        # Dishes of the root have odd keys, restaurants even ones.
+        even = ~_U(1)
+        wanted, places = np.unique(np.concatenate([
+            _join(earlier[at], before[at]) & even, mix(before[some]) & even,
+            mix(word[some]) | _U(1)]), return_inverse=True)
+        edges = _edges(wanted, sum_bits)
         return pa.table({
-            "bucket": group["bucket"][:1], "pairs": [pairs.tobytes()],
-            "customers": [customers.tobytes()], "blocks": [group["block"].to_pylist()],
+            "bucket": group["bucket"][:1], "customers": [customers.tobytes()],
+            "pair": [_planes(pair)], "places": [_planes(places)],
+            "keys": [[wanted[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]],
+            "blocks": [group["block"].to_pylist()],
             "asked": [[_planes(part) for part in np.split(back, ends[:-1])]]}, schema)
 
-    schema = pa.schema([("bucket", pa.int32()), ("pairs", pa.binary()), ("customers", pa.binary()),
+    schema = pa.schema([("bucket", pa.int32()), ("customers", pa.binary()), ("pair", pa.binary()),
+                        ("places", pa.binary()), ("keys", pa.list_(pa.binary())),
                         ("blocks", pa.list_(pa.int64())), ("asked", pa.list_(pa.binary()))])
-    return (blocks.where("bucket >= 0").select("bucket", "block", "keys", "seen").groupBy("bucket")
-            .applyInArrow(merge, "bucket int, pairs binary, customers binary, "
-                                 "blocks array<long>, asked array<binary>"))
-
+    return (blocks.where("bucket >= 0")
+            .select("bucket", "block", "earlier", "new", "last", "seen").groupBy("bucket")
+            .applyInArrow(merge, "bucket int, customers binary, pair binary, places binary, "
+                                 "keys array<binary>, blocks array<long>, asked array<binary>"))
+
+
+def _bucket(row: dict) -> Bucket:
+    customers = np.frombuffer(row["customers"], np.int64)
+    pair = _from_planes(row["pair"]).astype(np.int64)
+    places = _from_planes(row["places"]).astype(np.int64)
+    shorter, dish = np.split(places[len(pair):], 2)
+    return Bucket(customers, pair, places[:len(pair)], shorter, dish)
+
+
+def sum_places(buckets: DataFrame) -> DataFrame:
+    """One row for each ``part`` of the keys of sums: which are ``dishes``, and the numbers of the
+    keys that each of the ``buckets`` ``asked`` for."""
+    def run(group: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_buffer(), _U) for k in group["key"]]
+        every, back = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])
+        return pa.table({
+            "part": group["part"][:1], "dishes": [(every & _U(1)).astype(bool).tobytes()],
+            "buckets": [group["bucket"].to_pylist()],
+            "asked": [[_planes(x) for x in np.split(back, ends[:-1])]]}, schema)
 
-def _words_of_pairs(pairs: np.ndarray) -> tuple[np.ndarray, int]:
-    new = np.ones(len(pairs), bool)
-    new[1:] = pairs[1:] >> _U(_PAIR_BITS) != pairs[:-1] >> _U(_PAIR_BITS)
-    return np.cumsum(new) - 1, int(new.sum())
-
-
-def count_all(buckets: DataFrame) -> Totals:
-    """Sums over all buckets; a few hundred numbers from each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pairs, customers in zip(batch.column("pairs"), batch.column("customers"),
-                                        strict=True):
-                keys = np.frombuffer(pairs.as_buffer(), _U)
-                seen = np.frombuffer(customers.as_buffer(), np.int64)
-                context = (keys & _U(CONTEXTS - 1)).astype(np.int64)
-                word, words = _words_of_pairs(keys)
-                total = np.bincount(word, seen, words)
-                contexts = np.bincount(word, seen > 0, words)
-                yield pa.RecordBatch.from_pydict({
-                    "customers": [np.bincount(context, seen, CONTEXTS).astype(np.int64)],
-                    "dishes": [np.bincount(context, seen > 0, CONTEXTS).astype(np.int64)],
-                    "others": [[int((total > 0).sum()), int((seen == 1).sum()),
-                                int((seen == 2).sum()), int((contexts == 1).sum()),
-                                int((contexts == 2).sum())]]})
-
-    sums = (buckets.select("pairs", "customers").mapInArrow(
-        run, "customers array<long>, dishes array<long>, others array<long>")
-        .agg(*[F.array(*[F.sum(F.get(c, F.lit(i))) for i in range(n)]).alias(c)
-               for c, n in (("customers", CONTEXTS), ("dishes", CONTEXTS), ("others", 5))]).first())
-    words, once, twice, lone, double = (x or 0 for x in sums["others"])
-    customers = np.array([x or 0 for x in sums["customers"]], np.int64)
-
-    def discount(ones: int, twos: int) -> float:
-        return min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
-
-    return Totals(customers, np.array([x or 0 for x in sums["dishes"]], np.int64), words,
-                  int(customers.sum()), discount(once, twice), discount(lone, double))
+    schema = pa.schema([("part", pa.int32()), ("dishes", pa.binary()),
+                        ("buckets", pa.list_(pa.int32())), ("asked", pa.list_(pa.binary()))])
+    return (buckets.select("bucket", F.posexplode("keys").alias("part", "key"))
+            .where(F.length("key") > 0).groupBy("part")
+            .applyInArrow(run, "part int, dishes binary, buckets array<int>, asked array<binary>"))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float,
@@ -199,61 +267,213 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float,
     return tables
 
 
-def probabilities(pairs: np.ndarray, customers: np.ndarray, totals: Totals,
-                  seed: int) -> np.ndarray:
-    """Average predictive probability of each pair's word in its context."""
-    random = np.random.default_rng(seed)
-    context = (pairs & _U(CONTEXTS - 1)).astype(np.int64)
-    word, words = _words_of_pairs(pairs)
-    base = 1 / (totals.words + 1)
-    dishes = np.bincount(context, customers > 0, CONTEXTS)
-    tables_all = totals.dishes.astype(np.float64)
-    parent_all, parent_tables_all = tables_all.sum(), float(totals.words)
-    known = max(int((np.bincount(word, customers, words) > 0).sum()), 1)
-    parent = np.bincount(word, customers > 0, words).astype(np.int64)
-    parent_tables = np.minimum(parent, 1)
-    out = np.zeros(len(pairs))
-    for sweep in range(SWEEPS):
-        fresh = (STRENGTH + totals.parent_discount * parent_tables_all) * base
-        dish = (np.maximum(parent - totals.parent_discount * parent_tables, 0) + fresh) / (
-            STRENGTH + parent_all)
-        opening = (STRENGTH + totals.discount * tables_all)[context] * dish[word]
-        tables = seat(customers, opening, totals.discount, random)
-        parent = np.bincount(word, tables, words).astype(np.int64)
-        parent_tables = seat(parent, np.full(words, fresh), totals.parent_discount, random)
-        # Words are dealt by hash, so tables per dish here stand for those everywhere.
-        here = np.bincount(context, tables, CONTEXTS)
-        tables_all = totals.dishes * np.where(dishes > 0, here / np.maximum(dishes, 1), 1.0)
-        parent_all = tables_all.sum()
-        parent_tables_all = totals.words * parent_tables.sum() / known
-        if sweep >= SETTLING:
-            fresh = (STRENGTH + totals.parent_discount * parent_tables_all) * base
-            dish = (np.maximum(parent - totals.parent_discount * parent_tables, 0) + fresh) / (
-                STRENGTH + parent_all)
-            out += (np.maximum(customers - totals.discount * tables, 0)
-                    + (STRENGTH + totals.discount * tables_all[context]) * dish[word]) / (
-                STRENGTH + totals.customers[context])
-    return out / (SWEEPS - SETTLING)
-
-
-def answer_blocks(buckets: DataFrame, totals: Totals) -> DataFrame:
-    """``block``, ``bucket``, ``scores`` (log10) and ``counts`` of the words it asked for."""
+def first_seating(bucket: Bucket) -> Seating:
+    """One table for each dish that has customers."""
+    triples = np.minimum(bucket.customers, 1)
+    return Seating(triples, np.minimum(_by_pair(bucket, triples), 1))
+
+
+def _by_pair(bucket: Bucket, values: np.ndarray) -> np.ndarray:
+    return np.bincount(bucket.pair, values, len(bucket.dish)).astype(np.int64)
+
+
+def own_sums(bucket: Bucket, seating: Seating, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a bucket adds to the customers and to the tables of each of its keys.
+
+    The root's customers are the tables of pairs; its tables are set where
+    the sums are made.
+    """
+    at = np.concatenate([bucket.context, bucket.shorter, bucket.dish])
+    customers = np.concatenate([bucket.customers, _by_pair(bucket, seating.triples), seating.pairs])
+    tables = np.concatenate([seating.triples, seating.pairs, np.zeros(len(bucket.dish), np.int64)])
+    return (np.bincount(at, customers, size).astype(np.int64),
+            np.bincount(at, tables, size).astype(np.int64))
+
+
+def predict(bucket: Bucket, seating: Seating, customers: np.ndarray, tables: np.ndarray,
+            model: Model, root: Root) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of each triple's last word in its context, and the weights of opening a table
+    for each triple and for each pair.
+
+    ``customers`` and ``tables`` are the sums over all buckets, by place.
+    """
+    top, middle, low = model.discounts
+    fresh = (STRENGTH + top * root.tables) / (model.words + 1)
+    alone = (np.maximum(customers[bucket.dish] - top * tables[bucket.dish], 0) + fresh) / (
+        STRENGTH + root.customers)
+    open_pair = (STRENGTH + middle * tables[bucket.shorter]) * alone
+    after_one = (np.maximum(_by_pair(bucket, seating.triples) - middle * seating.pairs, 0)
+                 + open_pair) / (STRENGTH + customers[bucket.shorter])
+    open_triple = (STRENGTH + low * tables[bucket.context]) * after_one[bucket.pair]
+    chance = (np.maximum(bucket.customers - low * seating.triples, 0) + open_triple) / (
+        STRENGTH + customers[bucket.context])
+    return chance, open_triple, open_pair
+
+
+_STATE = ("bucket int, part int, triples binary, pairs binary, chance binary, customers binary, "
+          "tables binary, counts binary")
+_STATE_SCHEMA = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *(
+    (c, pa.binary()) for c in ("triples", "pairs", "chance", "customers", "tables", "counts"))])
+
+
+def _state(number: int, keys: list[int], bucket: Bucket, seating: Seating,
+           chance: np.ndarray | None, counts: bool = False) -> pa.Table:
+    """A row with ``part`` -1 for a bucket's seating, and what it adds to each part's sums."""
+    ends = np.cumsum(keys)
+    sums = list(own_sums(bucket, seating, int(ends[-1])))
+    if counts:
+        sums.append(np.bincount(bucket.dish, _by_pair(bucket, bucket.customers), int(ends[-1])))
+    held = [p for p, size in enumerate(keys) if size]
+    split = [[_planes(x[ends[p] - keys[p]:ends[p]]) for p in held] for x in sums]
+    none = [None] * len(held)
+    return pa.table({
+        "bucket": [number] * (len(held) + 1), "part": [-1, *held],
+        "triples": [_planes(seating.triples), *none], "pairs": [_planes(seating.pairs), *none],
+        "chance": [None if chance is None else chance.astype(np.float32).tobytes(), *none],
+        "customers": [None, *split[0]], "tables": [None, *split[1]],
+        "counts": [None, *(split[2] if counts else none)]}, _STATE_SCHEMA)
+
+
+def start(buckets: DataFrame) -> DataFrame:
+    """The first seating of each bucket, and its words' counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = np.frombuffer(row["pairs"], _U)
-                customers = np.frombuffer(row["customers"], np.int64)
-                scores = np.log10(probabilities(pairs, customers, totals, row["bucket"]))
-                word, words = _words_of_pairs(pairs)
-                counts = np.bincount(word, customers, words)[word]
-                for block, asked in zip(row["blocks"], row["asked"], strict=True):
-                    at = _from_planes(asked)
-                    yield pa.RecordBatch.from_pydict({
-                        "block": [block], "bucket": pa.array([row["bucket"]], pa.int32()),
-                        "scores": [scores[at].astype(np.float32).tobytes()],
-                        "counts": [_planes(counts[at])]})
+                bucket = _bucket(row)
+                yield from _state(row["bucket"], row["sizes"], bucket, first_seating(bucket), None,
+                                  counts=True).to_batches()
+
+    return _static(buckets).mapInArrow(run, _STATE)
+
+
+def _static(buckets: DataFrame) -> DataFrame:
+    return buckets.select("bucket", "customers", "pair", "places", F.transform(
+        "keys", lambda k: (F.length(k) / 8).cast("int")).alias("sizes"))
+
+
+def add_sums(places: DataFrame, state: DataFrame, discount: float, fresh: float | None,
+             sweep: int) -> DataFrame:
+    """The sums over all buckets, for each bucket and part, and a row with ``part`` -1 that holds
+    the ``root``: customers, tables, and dishes with any, one and two customers."""
+    def run(_key, places: pa.Table, sums: pa.Table) -> pa.Table:
+        row = places.to_pylist()[0]
+        dishes = np.frombuffer(row["dishes"], bool)
+        asked = {b: _from_planes(x) for b, x in zip(row["buckets"], row["asked"], strict=True)}
+        total = {}
+        for name in ("customers", "tables", "counts"):
+            total[name] = np.zeros(len(dishes), np.int64)
+            for bucket, values in zip(sums["bucket"].to_pylist(), sums[name], strict=True):
+                if values.is_valid:
+                    # A bucket asks for a key once.
+                    total[name][asked[bucket]] += _from_planes(values.as_py())
+        own = total["customers"][dishes]
+        random = np.random.default_rng([sweep, row["part"], 1])
+        tables = np.minimum(own, 1) if fresh is None else seat(
+            own, np.full(len(own), fresh), discount, random)
+        total["tables"][dishes] = tables
+        size = len(asked)
+        return pa.table({
+            "bucket": [-1, *asked], "part": [row["part"]] * (size + 1),
+            **{name: [None, *(_planes(x[at]) for at in asked.values())]
+               if name != "counts" or fresh is None else [None] * (size + 1)
+               for name, x in total.items()},
+            "root": [[int(own.sum()), int(tables.sum()), int((own > 0).sum()),
+                      int((own == 1).sum()), int((own == 2).sum())], *[None] * size]}, schema)
+
+    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("customers", pa.binary()),
+                        ("tables", pa.binary()), ("counts", pa.binary()),
+                        ("root", pa.list_(pa.int64()))])
+    return (places.groupBy("part").cogroup(
+        state.where("part >= 0").select("part", "bucket", "customers", "tables", "counts")
+        .groupBy("part"))
+        .applyInArrow(run, "bucket int, part int, customers binary, tables binary, "
+                           "counts binary, root array<long>"))
+
+
+def _root(sums: DataFrame) -> list[int]:
+    found = sums.where("bucket < 0").agg(*[F.sum(F.get("root", F.lit(i))) for i in range(5)]).first()
+    return [x or 0 for x in found]
+
+
+def _discount(ones: int, twos: int) -> float:
+    return min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
+
+
+def count_all(buckets: DataFrame, root: list[int]) -> Model:
+    """Sums over all buckets; five numbers from each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                bucket = _bucket(row)
+                seen, contexts = bucket.customers, _by_pair(bucket, bucket.customers > 0)
+                yield pa.RecordBatch.from_pydict({"n": [[int(x) for x in (
+                    seen.sum(), (seen == 1).sum(), (seen == 2).sum(), (contexts == 1).sum(),
+                    (contexts == 2).sum())]]})
+
+    tokens, once, twice, lone, double = (x or 0 for x in _static(buckets).mapInArrow(
+        run, "n array<long>").agg(*[F.sum(F.get("n", F.lit(i))) for i in range(5)]).first())
+    return Model(root[2], tokens, (_discount(root[3], root[4]), _discount(lone, double),
+                                   _discount(once, twice)))
+
+
+def _read_state(rows: pa.Table) -> tuple[Seating, np.ndarray | None, dict[str, np.ndarray]]:
+    """A bucket's seating, the chances added up so far, and all sums it needs, by place."""
+    rows = rows.sort_by("part")
+    own = {c: rows[c][0].as_py() for c in ("triples", "pairs", "chance")}
+    sums = {c: np.concatenate([_from_planes(x.as_py()) for x in rows[c] if x.is_valid]
+                              or [np.zeros(0, np.uint32)]).astype(np.int64)
+            for c in ("customers", "tables", "counts")}
+    seating = Seating(*(_from_planes(own[c]).astype(np.int64) for c in ("triples", "pairs")))
+    return seating, None if own["chance"] is None else np.frombuffer(own["chance"], np.float32), sums
+
+
+def _with_sums(state: DataFrame, *sums: DataFrame) -> DataFrame:
+    own = state.where("part < 0").select("bucket", "part", "triples", "pairs", "chance")
+    for rows in sums:
+        own = own.unionByName(rows.where("bucket >= 0").drop("root"), allowMissingColumns=True)
+    return own
+
+
+def sweep_once(buckets: DataFrame, state: DataFrame, sums: DataFrame, model: Model, root: Root,
+               sweep: int) -> DataFrame:
+    """Seat all customers again; from the end of settling on, add up the chances before."""
+    def run(_key, static: pa.Table, rows: pa.Table) -> pa.Table:
+        row = static.to_pylist()[0]
+        bucket = _bucket(row)
+        seating, chance, total = _read_state(rows)
+        now, open_triple, open_pair = predict(bucket, seating, total["customers"], total["tables"],
+                                              model, root)
+        if sweep > SETTLING:
+            chance = now if chance is None else chance + now
+        random = np.random.default_rng([sweep, row["bucket"]])
+        triples = seat(bucket.customers, open_triple, model.discounts[2], random)
+        pairs = seat(_by_pair(bucket, triples), open_pair, model.discounts[1], random)
+        return _state(row["bucket"], row["sizes"], bucket, Seating(triples, pairs), chance)
+
+    return (_static(buckets).groupBy("bucket").cogroup(_with_sums(state, sums).groupBy("bucket"))
+            .applyInArrow(run, _STATE))
+
+
+def answer_blocks(buckets: DataFrame, state: DataFrame, sums: DataFrame, counts: DataFrame,
+                  model: Model, root: Root) -> DataFrame:
+    """``block``, ``bucket``, ``scores`` (log10) and ``counts`` of the words it asked for."""
+    def run(_key, static: pa.Table, rows: pa.Table) -> pa.Table:
+        row = static.to_pylist()[0]
+        bucket = _bucket(row)
+        seating, chance, total = _read_state(rows)
+        now = predict(bucket, seating, total["customers"], total["tables"], model, root)[0]
+        scores = np.log10((now if chance is None else chance + now) / (SWEEPS - SETTLING))
+        counts = total["counts"][bucket.dish][bucket.pair]
+        asked = [_from_planes(x) for x in row["asked"]]
+        return pa.table({
+            "block": row["blocks"], "bucket": pa.array([row["bucket"]] * len(asked), pa.int32()),
+            "scores": [scores[at].astype(np.float32).tobytes() for at in asked],
+            "counts": [_planes(counts[at]) for at in asked]})
 
-    return buckets.mapInArrow(run, "block long, bucket int, scores binary, counts binary")
+    static = buckets.select("bucket", "customers", "pair", "places", "blocks", "asked")
+    rows = _with_sums(state, sums.drop("counts"), counts.select("bucket", "part", "counts"))
+    return (static.groupBy("bucket").cogroup(rows.groupBy("bucket"))
+            .applyInArrow(run, "block long, bucket int, scores binary, counts binary"))
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
@@ -273,8 +493,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = stored(read_blocks(rows, bits))
-    buckets = stored(merge_buckets(blocks))
-    totals = count_all(buckets)
+    # Sums take far less room than triples, so fewer parts will do.
+    buckets = stored(merge_buckets(blocks, bits - 3))
+    places = stored(sum_places(buckets))
+    state = stored(start(buckets))
+    counts = sums = stored(add_sums(places, state, 0.0, None, 0))
+    found = _root(sums)
+    model = count_all(buckets, found)
+    for sweep in range(1, SWEEPS + 1):
+        root = Root(*found[:2])
+        state = stored(sweep_once(buckets, state, sums, model, root, sweep - 1))
+        fresh = (STRENGTH + model.discounts[0] * root.tables) / (model.words + 1)
+        sums = stored(add_sums(places, state, model.discounts[0], fresh, sweep))
+        found = _root(sums)
+    answers = answer_blocks(buckets, state, sums, counts, model, Root(*found[:2]))
 
     def add_up(_key, texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
@@ -284,18 +516,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
         first = np.frombuffer(texts["starts"][0].as_py(), np.int64)
         tokens = _from_planes(texts["tokens"][0].as_py())
         base = np.log10((counts + SMOOTHING)
-                        / (totals.tokens + SMOOTHING * (totals.words + 1)))
+                        / (model.tokens + SMOOTHING * (model.words + 1)))
         size = len(first) - 1
         known = np.unpackbits(np.frombuffer(texts["known_ids"][0].as_py(), np.uint8), count=size)
         return pa.table({
             "id": pa.array(np.frombuffer(texts["ids"][0].as_py(), np.int64), mask=known == 0),
             "n_tokens": np.diff(first), "n_known": sums_by_text(counts[tokens] > 0, first),
-            "train_tokens": np.full(size, totals.tokens),
+            "train_tokens": np.full(size, model.tokens),
             "base_score": sums_by_text(base[tokens], first),
             "score": sums_by_text(scores[tokens], first)})
 
     scored = (blocks.where("bucket < 0").select("block", "ids", "known_ids", "starts", "tokens")
-              .groupBy("block").cogroup(answer_blocks(buckets, totals).groupBy("block"))
+              .groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(add_up, "id long, n_tokens long, n_known long, train_tokens long, "
                                     "base_score double, score double"))
     return scored.withColumnRenamed("id", id_col).withColumn(

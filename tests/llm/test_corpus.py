@@ -305,20 +305,53 @@ def test_language_model_counts_and_beats_single_tokens(spark):
 def test_word_probabilities_of_a_context_add_up_to_one():
     import numpy as np
     rnd = np.random.default_rng(5)
-    words, contexts = 50, 4
-    pairs = (np.repeat(np.arange(1, words + 1), contexts).astype(np.uint64) << np.uint64(7)) + np.tile(
-        np.arange(contexts), words).astype(np.uint64)
-    seen = rnd.poisson(3, len(pairs)) + (np.arange(len(pairs)) % contexts == 0)
-    by_context = seen.reshape(words, contexts)
-    pad = np.zeros(language_model.CONTEXTS - contexts, np.int64)
-    totals = language_model.Totals(
-        np.concatenate([by_context.sum(0), pad]), np.concatenate([(by_context > 0).sum(0), pad]),
-        words, int(seen.sum()), 0.5, 0.5)
-    chance = language_model.probabilities(pairs, seen, totals, 1).reshape(words, contexts).sum(0)
-    # The slot of unknown words has what is missing.
+    words, befores, earliers = 50, 2, 2
+    # Every word after every pair of words; the words are split over two buckets.
+    seen = rnd.poisson(3, (words, befores, earliers))
+    seen[:, 0, 0] += 1
+    size = befores * earliers + befores + words
+
+    def bucket(some):
+        word, before, earlier = (x.ravel() for x in np.meshgrid(
+            some, np.arange(befores), np.arange(earliers), indexing="ij"))
+        pair = np.arange(len(some) * befores)
+        return language_model.Bucket(
+            seen[some].ravel(), np.repeat(pair, earliers), before * earliers + earlier,
+            befores * earliers + pair % befores, size - words + np.repeat(some, befores))
+
+    parts = [bucket(np.arange(10)), bucket(np.arange(10, words))]
+    seatings = [language_model.first_seating(b) for b in parts]
+    customers, tables = (sum(x) for x in zip(*(
+        language_model.own_sums(b, s, size) for b, s in zip(parts, seatings, strict=True)),
+        strict=True))
+    tables[-words:] = np.minimum(customers[-words:], 1)
+    model = language_model.Model(words, int(seen.sum()), (0.5, 0.5, 0.5))
+    root = language_model.Root(int(customers[-words:].sum()), int(tables[-words:].sum()))
+    chance = sum(language_model.predict(b, s, customers, tables, model, root)[0]
+                 .reshape(-1, befores * earliers).sum(0)
+                 for b, s in zip(parts, seatings, strict=True))
+    # The slot of unknown words has what is missing, the same in every context but for its share.
     assert ((chance > 0.9) & (chance < 1)).all()
 
 
+def test_whole_words_before_decide_the_next(spark):
+    # Made-up words with the same ending; the two before a word tell which it is.
+    rnd = random.Random(3)
+    names = [f"w{i}ing" for i in range(12)]
+    after = {pair: rnd.choice(names) for pair in itertools.product(names, names)}
+
+    def text():
+        words = rnd.choices(names, k=2)
+        for at in range(60):
+            words.append(rnd.choice(names) if at % 6 == 0 else after[words[-2], words[-1]])
+        return " ".join(words)
+
+    docs = table(spark, [text() for _ in range(200)])
+    got = by_id(language_model.score_texts(docs, F.col("doc_id") % 4 != 0), "perplexity")
+    held = [got[i][0] for i in range(0, 200, 4)]
+    assert sum(held) / len(held) < 3
+
+
 # -- lines -------------------------------------------------------------------
 
 def test_repeated_lines_stay_in_the_last_document(spark):
