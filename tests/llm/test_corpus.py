@@ -352,6 +352,22 @@ def test_whole_words_before_decide_the_next(spark):
     assert sum(held) / len(held) < 3
 
 
+def test_text_scores_hardly_depend_on_the_number_of_buckets(spark):
+    texts = [" ".join(["the"] * 3 + [w] * 2)[:400] if s % 9 == 0 else "the " + prose(s, 80, 200)
+             .replace(" ", " the ") for s, w in enumerate(["a", "b"] * 40)]
+    docs = table(spark, texts)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        runs = []
+        for partitions in ("4", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            runs.append(by_id(language_model.score_texts(docs, F.lit(True)), "score", "n_tokens"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    apart = [(runs[0][i][0] - runs[1][i][0]) / runs[0][i][1] for i in runs[0]]
+    assert abs(sum(apart) / len(apart)) < 0.005
+
+
 # -- lines -------------------------------------------------------------------
 
 def test_repeated_lines_stay_in_the_last_document(spark):
