@@ -5,8 +5,13 @@ their ends, where words with digits, units behind them, and names (capitals
 within a sentence) become typed placeholders.  Windows of five template words
 are hash-joined with those of the benchmark.  A question reused with new
 values keeps its template, and its slots change together: along one alignment
-every value of the question stands for one value of the document.  Windows of
-alignments that break this rule don't count.
+every value of the question stands for one value of the document, the one it
+meets in most places.  Windows with other values don't count, unless their
+words are those of the question.
+
+Capitals tell names only in texts that use them as usual.  A second template
+takes names for words like any other and so also finds copies in lower case or
+in capitals.
 
 The tasks know a fixed-size filter of the benchmark's windows, so only windows
 that may match leave them.
@@ -14,6 +19,7 @@ that may match leave them.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +41,7 @@ UNITS = ("%", "cm", "days", "dollars", "euros", "feet", "g", "hours", "inches",
          "weeks", "years")
 
 _U = np.uint64
-NUMBER, UNIT, NAME = (mix(np.array([seed], _U))[0] for seed in (11, 12, 13))
+NUMBER, UNIT, NAME, PLAIN = (mix(np.array([seed], _U))[0] for seed in (11, 12, 13, 14))
 _UNIT_HASHES = np.sort(np.array(
     [span_hashes(np.frombuffer(u.encode(), np.uint8), np.zeros(1, np.int64),
                  np.full(1, len(u.encode())))[0] for u in UNITS], _U))
@@ -45,10 +51,13 @@ _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?:"])
 
 
 class Template(NamedTuple):
-    """Template words of a batch: hashes, slot flags, byte ranges, and where texts begin."""
+    """Template words of a batch: hashes and slot flags, both also with names as plain words,
+    byte ranges, and where texts begin."""
 
     hashes: np.ndarray
     slots: np.ndarray
+    plain_hashes: np.ndarray
+    plain_slots: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -76,36 +85,77 @@ def templates(texts: Texts) -> Template:
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & np.isin(hashes[1:], _UNIT_HASHES)
     name = capital & ~initial & ~number & ~unit
-    out = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, hashes)))
-    return Template(out, number | unit | name, starts, ends, first)
+    plain = np.where(number, NUMBER, np.where(unit, UNIT, hashes))
+    return Template(np.where(name, NAME, plain), number | unit | name, plain, number | unit,
+                    starts, ends, first)
 
 
 def _windows(rows: DataFrame, filter_words: np.ndarray | None, size: int) -> DataFrame:
-    """``id``, ``at``, ``hash`` and ``slots`` (values in order) of the windows of each text."""
+    """``id``, ``plain`` (names are words), ``at``, ``hash``, ``slots`` (values in order) and their
+    ``places`` in the text, of the windows of each text."""
     shared = (None if filter_words is None
               else rows.sparkSession.sparkContext.broadcast(filter_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in sliced(batches, "text"):
             words = templates(texts)
-            hashes, first = shingles(words.hashes, words.first, size)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            begin = words.first[text] + np.arange(len(text)) - first[text]
-            end = np.minimum(begin + size, words.first[text + 1])
-            slots = np.concatenate([[0], np.cumsum(words.slots)])
-            use = (end - begin) - (slots[end] - slots[begin]) >= np.minimum(MIN_LITERALS, end - begin)
-            if shared is not None:
-                use &= holds(shared.value, hashes, FILTER_BITS)
-            use = np.flatnonzero(use)
             raw = texts.data.tobytes()
-            values = [[raw[words.starts[w]:words.ends[w]].decode("utf-8", "replace").lower()
-                       for w in range(begin[i], end[i]) if words.slots[w]] for i in use]
+            for plain, template, is_slot in ((False, words.hashes, words.slots),
+                                             (True, words.plain_hashes, words.plain_slots)):
+                hashes, first = shingles(template, words.first, size)
+                if plain:
+                    hashes = hashes ^ PLAIN
+                text = np.repeat(np.arange(batch.num_rows), np.diff(first))
+                begin = words.first[text] + np.arange(len(text)) - first[text]
+                end = np.minimum(begin + size, words.first[text + 1])
+                slots = np.concatenate([[0], np.cumsum(is_slot)])
+                use = (end - begin) - (slots[end] - slots[begin]) >= np.minimum(
+                    MIN_LITERALS, end - begin)
+                if shared is not None:
+                    use &= holds(shared.value, hashes, FILTER_BITS)
+                use = np.flatnonzero(use)
+                held = [[w for w in range(begin[i], end[i]) if is_slot[w]] for i in use]
+                values = [[raw[words.starts[w]:words.ends[w]].decode("utf-8", "replace").lower()
+                           for w in at] for at in held]
+                places = [[w - words.first[t] for w in at]
+                          for at, t in zip(held, text[use], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(text[use])), pa.array(np.full(len(use), plain)),
+                     pa.array((begin - words.first[text])[use]),
+                     pa.array(hashes[use].view(np.int64)), pa.array(values, pa.list_(pa.string())),
+                     pa.array(places, pa.list_(pa.int64()))],
+                    ["id", "plain", "at", "hash", "slots", "places"])
+
+    return rows.mapInArrow(run, "id long, plain boolean, at long, hash long, slots array<string>, "
+                                "places array<long>")
+
+
+def agreeing(windows: list[dict]) -> tuple[list[int], bool]:
+    """Hashes of an alignment's windows that agree with its main mapping of values or have equal
+    words, and whether any of them has a new value."""
+    met = {(place, was, now) for w in windows
+           for place, was, now in zip(w["places"], w["item_slots"], w["slots"], strict=True)}
+    votes: dict[str, Counter] = defaultdict(Counter)
+    for _, was, now in sorted(met):  # of values met equally often, the first counts
+        votes[was][now] += 1
+    main = {was: now.most_common(1)[0][0] for was, now in votes.items()}
+    kept = [w for w in windows if w["slots"] == w["item_slots"]
+            or w["slots"] == [main[was] for was in w["item_slots"]]]
+    return (list({w["hash"] for w in kept}), any(w["slots"] != w["item_slots"] for w in kept))
+
+
+def _agreeing_windows(aligned: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [agreeing(w) for w in batch.column("met").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text[use])),
-                 pa.array((begin - words.first[text])[use]), pa.array(hashes[use].view(np.int64)),
-                 pa.array(values, pa.list_(pa.string()))], ["id", "at", "hash", "slots"])
+                [*(batch.column(c) for c in ("id", "item", "plain")),
+                 pa.array([f[0] for f in found], pa.list_(pa.int64())),
+                 pa.array([f[1] for f in found], pa.bool_())],
+                ["id", "item", "plain", "hashes", "new"])
 
-    return rows.mapInArrow(run, "id long, at long, hash long, slots array<string>")
+    return aligned.select("id", "item", "plain", "met").mapInArrow(
+        run, "id long, item long, plain boolean, hashes array<long>, new boolean")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -123,7 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Documents that hold a benchmark item: ``id_col``, ``item_col``, ``share``, ``new_values``.
 
     ``share`` is the part of the item's distinct windows that the document
-    holds, at least ``min_share``; ``new_values`` tells if any number, name or
+    holds, by the template that finds more, at least ``min_share``; ``new_values`` tells if any number, name or
     unit differs.  Items with equal texts count as the one with the smallest
     id.  NULL and empty texts on either side, and rows with NULL ids, match
     nothing; rows that repeat an id count as one document.
@@ -132,24 +182,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
              .groupBy(F.col(item_text_col).alias("text"))
              .agg(F.min(item_col).cast("long").alias("id")).select("id", "text"))
     asked = _windows(items, None, window_words)
-    sizes = asked.groupBy("id").agg(F.countDistinct("hash").alias("windows"))
+    sizes = asked.groupBy(F.col("id").alias("item"), "plain").agg(
+        F.countDistinct("hash").alias("windows"))
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    met = (_windows(texts, _filter(asked), window_words)
+    met = (_windows(texts, _filter(asked), window_words).drop("plain", "places")
            .join(asked.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "hash",
-                              F.col("slots").alias("item_slots")), "hash")
+                              F.col("slots").alias("item_slots"), "plain", "places"), "hash")
            .withColumn("shift", F.col("at") - F.col("item_at")))
-    pairs = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-    aligned = (met.groupBy("id", "item", "shift")
-               .agg(F.collect_set("hash").alias("hashes"), F.array_distinct(pairs).alias("pairs"))
-               .where(F.size("pairs") == F.size(F.array_distinct(
-                   F.transform("pairs", lambda p: p["item_slots"])))))
-    new = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
-    return (aligned.withColumn("new", new).groupBy("id", "item")
+    aligned = met.groupBy("id", "item", "plain", "shift").agg(
+        F.collect_set(F.struct("hash", "places", "item_slots", "slots")).alias("met"))
+    return (_agreeing_windows(aligned).groupBy("id", "item", "plain")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("held"),
                  F.max("new").alias("new_values"))
-            .join(sizes.withColumnRenamed("id", "item"), "item")
-            .withColumn("share", F.col("held") / F.col("windows"))
+            .join(sizes, ["item", "plain"])
+            .groupBy("id", "item").agg(F.max(F.col("held") / F.col("windows")).alias("share"),
+                                       F.max("new_values").alias("new_values"))
             .where(F.col("share") >= min_share)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "new_values"))
 

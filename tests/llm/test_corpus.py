@@ -110,6 +110,19 @@ def test_leaks_with_new_values_need_consistent_slots(spark):
     assert decontamination.find_leaks(empty(spark), benchmark).count() == 0
 
 
+def test_leaks_with_one_changed_value_or_other_case(spark):
+    asked = ("On Monday the baker Maria sold 12 loaves to the school near the old town hall, then "
+             "she went home and slept well, and on the next day Peter came to her shop early in "
+             "the morning with his two small children and asked politely for another 12")
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    docs = table(spark, [asked.replace("another 12", "another 30"), asked.lower(), asked.upper(),
+                         asked.replace("12 loaves", "7 loaves").replace("another 12", "another 3"),
+                         prose(1, 50)])
+    got = by_id(decontamination.find_leaks(docs, benchmark), "item_id", "new_values")
+    assert {i: item for i, (item, _) in got.items()} == {0: 1, 1: 1, 2: 1, 3: 1}
+    assert not got[1][1] and not got[2][1] and got[3][1]
+
+
 # -- tokens ------------------------------------------------------------------
 
 def test_token_counts_equal_the_library(spark, small_dir):
