@@ -82,6 +82,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {k: v[0] for k, v in got.items()} == {i: root(i) for i in range(len(texts))}
 
 
+def test_near_duplicates_of_texts_that_repeat_themselves(spark):
+    once = [prose(seed, 200) for seed in range(12)]
+    docs = table(spark, once + [" ".join([text] * 4) for text in once])
+    got = by_id(near_duplicates.near_duplicate_classes(docs), "class_id")
+    assert got == {i: (i % 12,) for i in range(24)}
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words here", None],
                  [5, 5, None, None])
