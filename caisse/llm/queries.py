@@ -13,8 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caisse.llm import (chat_format, decontamination, importance_sampling, language_model,
-                        line_dedup, quality_rules, sentencepiece_codec, token_counts, toxicity)
+from caisse.llm import (chat_format, decontamination, filter_audit, importance_sampling,
+                        language_model, line_dedup, quality_rules, resampling,
+                        sentencepiece_codec, simhash, token_counts, toxicity)
 from caisse.llm import near_duplicates as copies
 
 
@@ -102,3 +103,20 @@ def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents drawn by how much they read like those labelled as good."""
     return importance_sampling.resample(table(spark, tables_dir, "documents"),
                                         table(spark, tables_dir, "labels"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id connected to it."""
+    return simhash.simhash_components(table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"),
+                                      table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw that leans towards the benchmark's words."""
+    return resampling.resample_by_words(table(spark, tables_dir, "documents"),
+                                        table(spark, tables_dir, "benchmark"))
