@@ -159,8 +159,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int =
     """
     spark = prints.sparkSession
     segments = max_bits // 2 + 1
-    left = prints.select("fingerprint", F.lit(0).cast("long").alias("fixed"),
-                         F.lit(-1).cast("long").alias("free"))
+    # Stored, as the planner would turn a join on a constant into a nested loop.
+    left = stored(prints.select("fingerprint", F.lit(0).cast("long").alias("fixed"),
+                                F.lit(-1).cast("long").alias("free")))
     masks = {(1 << 64) - 1}
     links = None
     while True:
@@ -182,7 +183,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int =
         found = _compared(small, max_bits)
         links = found if links is None else links.union(found)
         if done:
-            return links.distinct()
+            return stored(links.distinct())
         left = stored(members.join(crowded, "bucket", "left_semi")
                       .select("fingerprint", "fixed", "free"))
 
