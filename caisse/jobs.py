@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse import session as S
@@ -67,7 +67,7 @@ class Inputs:
         return self.read("waiter_names")
 
     @cached_property
-    def rules(self) -> list[tuple[str, str]]:
+    def rules(self) -> Column:
         return rules_from_table(self.read("category_rules"))
 
     @cached_property
@@ -195,9 +195,7 @@ def _layer_inputs(i: "Inputs") -> dict:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The ten declared tests run on freshly built silver and gold tables."""
-    wh = warehouse(spark)
-    built = refresh_plans.build_layers(wh, **_layer_inputs(Inputs(spark, root)))
-    return wh.replace(quality.quality_report(built), "gold", "quality_report")
+    return refresh_plans.built_quality(warehouse(spark), **_layer_inputs(Inputs(spark, root)))
 
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:

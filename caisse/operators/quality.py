@@ -2,14 +2,15 @@
 
 Each check is one aggregation over its table and returns the failing values
 (or a count of them); an empty result means the check passes.  Null profiles
-scan a table once for all its columns.
+scan a table once for all its columns, and NULLs of a table that is being
+written are counted on the way, without reading it again.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -75,16 +76,55 @@ DECLARED_TESTS = [
 ]
 
 
-def quality_report(tables: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
+class Written:
+    """Row and NULL counts of tables, taken while Spark writes them."""
+
+    def __init__(self, tests=DECLARED_TESTS):
+        self.tests = tests
+        self._seen: dict[str, Observation] = {}
+
+    def watch(self, df: DataFrame, table: str) -> DataFrame:
+        """``df``, counted when it is next computed as ``table``; write it as it is.
+
+        Counts are exact if nothing shuffles the rows between here and the
+        files, since Spark adds up each written task once.
+        """
+        self._seen[table] = seen = Observation()
+        columns = {cols[0] for name, check, cols in self.tests
+                   if (name, check) == (table, "not_null")}
+        return df.observe(seen, F.count(F.lit(1)).alias("rows"), *[
+            F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in sorted(columns)])
+
+    def rows(self, table: str) -> int | None:
+        """Rows written to ``table``; None if it wasn't watched."""
+        return self._seen[table].get["rows"] if table in self._seen else None
+
+    def nulls(self, table: str, column: str) -> int | None:
+        """NULLs written to ``column``; None if that wasn't watched."""
+        return self._seen[table].get.get(f"null_{column}") if table in self._seen else None
+
+
+def quality_report(tables: dict[str, DataFrame], tests=DECLARED_TESTS,
+                   written: Written | None = None) -> DataFrame:
     """One row per declared test: ``(table_name, check_name, column_names,
-    failures, passed)``.  Failing tests are reported, never raised."""
-    rows = []
+    failures, passed)``.  Failing tests are reported, never raised.
+
+    NULL checks that ``written`` has counted don't read their table.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    rows, known = [], []
     for table, check, cols in tests:
-        rows.append(count_failures(tables[table], check, cols).select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            F.lit(",".join(cols)).alias("column_names"), "failures",
-            (F.col("failures") == 0).alias("passed")))
-    return reduce(DataFrame.unionByName, rows)
+        nulls = written.nulls(table, cols[0]) if written and check == "not_null" else None
+        if nulls is not None:
+            known.append((table, check, ",".join(cols), nulls))
+        else:
+            rows.append(count_failures(tables[table], check, cols).select(
+                F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                F.lit(",".join(cols)).alias("column_names"), "failures"))
+    if known:
+        rows.append(spark.createDataFrame(
+            known, "table_name string, check_name string, column_names string, failures long"))
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)
 
 
 def duplicate_summary(df: DataFrame, table_name: str, deduplicated: DataFrame) -> DataFrame:

@@ -199,10 +199,11 @@ def item_price_history(sales_with_price: DataFrame) -> DataFrame:
         .alias("valid_from"),
         F.count(F.lit(1)).alias("lines"))
     following = versions.select(*key, (F.col("run_no") - 1).alias("run_no"),
-                                F.col("valid_from").alias("valid_to"))
+                                F.col("valid_from").alias("valid_to"),
+                                F.lit(True).alias("followed"))
     j = versions.join(following, [*key, "run_no"], "left")
     return j.select("id_store", "item_name", "unit_price", "valid_from", "valid_to",
-                    F.col("lines").cast("long"), F.col("valid_to").isNull().alias("is_current"))
+                    F.col("lines").cast("long"), F.col("followed").isNull().alias("is_current"))
 
 
 def refund_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

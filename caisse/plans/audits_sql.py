@@ -139,8 +139,7 @@ v AS (
 SELECT id_store, item_name, unit_price, valid_from,
        lead(valid_from) OVER (PARTITION BY id_store, item_name ORDER BY run_no) AS valid_to,
        lines,
-       lead(valid_from) OVER (PARTITION BY id_store, item_name ORDER BY run_no) IS NULL
-         AS is_current
+       run_no = max(run_no) OVER (PARTITION BY id_store, item_name) AS is_current
 FROM v"""
 
 WEATHER_GAPS_SQL = """

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from caisse.functions import columns as C
 from caisse.plans import reports
 from caisse.plans import sales as sales_plans
-from caisse.plans.incremental import read_fact
 from caisse.plans.reports import BILL_KEY, bills
 from caisse.sources.sinks import Warehouse
 
@@ -126,7 +125,7 @@ PUBLISHED = {
 def publish_reports(wh: Warehouse) -> DataFrame:
     """Write the dashboard's report tables from the warehouse's stored fact;
     row count and revenue of each.  Raw tables are not read."""
-    fact = read_fact(wh.spark, wh.path("gold", "tb_sales_final"))
+    fact = wh.read("gold", "tb_sales_final").select(*sales_plans.SALES_FACT_COLUMNS)
     totals = []
     for name, (report, revenue) in PUBLISHED.items():
         table = wh.replace(report(fact), "reports", name)

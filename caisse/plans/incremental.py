@@ -38,8 +38,12 @@ def by_month(df: DataFrame) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Store the whole fact partitioned by month and return it."""
-    (by_month(fact.withColumn(MONTH, month_key()))
+    """Store the whole fact partitioned by month and return it.
+
+    ``sales_fact`` hands its rows over by month already, so they are written
+    from the tasks that computed them.
+    """
+    (fact.withColumn(MONTH, month_key())
      .write.mode("overwrite").partitionBy(MONTH).parquet(path))
     return read_fact(fact.sparkSession, path)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caisse.functions.categories import classify_category
+from caisse.functions.categories import add_category
 
 _ENTITY = r"(?i)&(?:amp|lt|gt|quot|apos|#[0-9]{1,7});"
 _NAMED = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
@@ -36,7 +36,7 @@ def clean_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
-def item_spellings(lines: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+def item_spellings(lines: DataFrame, rules: Column | list[tuple[str, str]]) -> DataFrame:
     """Distinct lines per raw name and category, with the cleaned name and the
     item key (the cleaned name in lower case)."""
     counted = (lines.filter(F.col("dim_name_translated").isNotNull())
@@ -46,9 +46,9 @@ def item_spellings(lines: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
                         F.col("l.dim_category_translated").alias("label"))
                .agg(F.count(F.lit(1)).alias("lines")))
     cleaned = counted.withColumn("clean_name", clean_name(F.col("raw_name")))
-    return (cleaned.filter(F.col("clean_name") != "")
-            .select("raw_name", "clean_name", F.lower("clean_name").alias("item_key"), "lines",
-                    classify_category("label", rules).alias("category")))
+    named = add_category(cleaned.filter(F.col("clean_name") != ""), "label", "category", rules)
+    return named.select("raw_name", "clean_name", F.lower("clean_name").alias("item_key"), "lines",
+                        "category")
 
 
 def item_master(spellings: DataFrame) -> DataFrame:

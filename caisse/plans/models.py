@@ -59,9 +59,11 @@ def daily_revenue_features(fact: DataFrame) -> DataFrame:
 def weather_demand_model(fact: DataFrame, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Held-out days with actual and predicted daily revenue.
 
-    Gradient-boosted trees with absolute loss (they fit conditional medians,
-    the right target for mean absolute error) over weekday, month, weather
-    label, temperature, rain and a linear time index.
+    The plain average of three forecasts: the weekday's mean, the weekday's
+    median, and gradient-boosted trees with absolute loss over weekday, month,
+    weather label, temperature, rain and a linear time index.  Trees alone do
+    worse than the weekday's mean where there are only a few bills a day; the
+    average errs less than either.
     """
     days = materialized(daily_revenue_features(fact).withColumns({
         "dow": F.dayofweek("order_date").cast("double"),
@@ -74,9 +76,14 @@ def weather_demand_model(fact: DataFrame, holdout_start: str = HOLDOUT_START) ->
     gbt = GBTRegressor(featuresCol="features", labelCol="revenue", lossType="absolute",
                        maxIter=60, maxDepth=3, seed=1)
     model = Pipeline(stages=[weather, assemble, gbt]).fit(train)
-    return model.transform(test).select(
+    usual = train.groupBy("dow").agg(F.avg("revenue").alias("mean"),
+                                     F.median("revenue").alias("median"))
+    learned = F.col("prediction")
+    # A weekday without training days has only the trees' forecast.
+    mean = (learned + F.coalesce("mean", learned) + F.coalesce("median", learned)) / 3
+    return model.transform(test).join(usual, "dow", "left").select(
         "order_date", F.col("revenue").cast("double").alias("actual"),
-        F.col("prediction").cast("double").alias("predicted"))
+        mean.cast("double").alias("predicted"))
 
 
 def weekday_baseline(fact: DataFrame, holdout_start: str = HOLDOUT_START) -> DataFrame:

@@ -42,9 +42,11 @@ def waiter_shifts(orders: DataFrame, gap_seconds: int = SHIFT_GAP_SECONDS) -> Da
     kept = latest_versions(orders).filter(
         F.col("id_waiter").isNotNull() & (F.col("id_waiter") != 0)
         & F.col("date_closed").isNotNull())
-    bills = kept.select("id_waiter", "id_order", "date_opened", "m_cached_price",
+    # Two stores may use the same bill id.
+    bills = kept.select("id_waiter", F.struct("id_order", "id_store").alias("bill"),
+                        "date_opened", "m_cached_price",
                         F.greatest("date_opened", "date_closed").alias("bill_end"))
-    numbered = sessionize(bills, "id_waiter", "date_opened", "bill_end", "id_order", gap_seconds)
+    numbered = sessionize(bills, "id_waiter", "date_opened", "bill_end", "bill", gap_seconds)
     return numbered.groupBy("id_waiter", "session_no").agg(
         F.min("date_opened").alias("shift_start"),
         F.max("bill_end").alias("shift_end"),

@@ -174,9 +174,9 @@ FROM ahead"""
 
 MOVING_AVG_7_DAYS_SQL = _F + _BILLS + """
 SELECT id_order, id_store, order_date_closed, order_price,
-       avg(CAST(order_price AS DOUBLE)) OVER (
+       CASE WHEN order_date_closed IS NOT NULL THEN avg(CAST(order_price AS DOUBLE)) OVER (
          PARTITION BY id_store ORDER BY order_date_closed
-         RANGE BETWEEN INTERVAL 604799999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+         RANGE BETWEEN INTERVAL 604799999999 MICROSECONDS PRECEDING AND CURRENT ROW) END
          AS moving_avg_7d
 FROM bills"""
 

@@ -17,11 +17,11 @@ The moving average does not sort a whole store in one task (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
-from caisse.functions.categories import DEFAULT_LABEL, classify_category
+from caisse.functions.categories import add_category
 from caisse.operators.lookups import lookup_name
 from caisse.operators.moving import rows_moving_average
 from caisse.operators.payments import top_payments
@@ -87,14 +87,11 @@ def sales_lines(orders: DataFrame, lines: DataFrame, extra_line_columns: list[st
     return joined.select(*SALES_LINE_COLUMNS, *extra_line_columns)
 
 
-def item_categories(lines: DataFrame, rules: list[tuple[str, str]],
+def item_categories(lines: DataFrame, rules: Column | list[tuple[str, str]],
                     whole_words: bool = False) -> DataFrame:
     """Every distinct raw translated label (NULL included) with its category."""
     labels = lines.select(F.col("dim_category_translated").alias("original_category")).distinct()
-    return labels.select(
-        "original_category",
-        classify_category("original_category", rules, DEFAULT_LABEL, whole_words)
-        .alias("consolidated_category"))
+    return add_category(labels, "original_category", "consolidated_category", rules, whole_words)
 
 
 def daily_weather(hourly: DataFrame, tz: str | None = None) -> DataFrame:
@@ -127,7 +124,7 @@ def reportable(sales: DataFrame, excluded_stores=EXCLUDED_STORES,
 
 
 def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
-               rules: list[tuple[str, str]], store_names: DataFrame,
+               rules: Column | list[tuple[str, str]], store_names: DataFrame,
                moving_rows: int = 7, chunk_rows: int = 1 << 20,
                tz: str | None = None, moving_average: bool = True,
                excluded_stores=EXCLUDED_STORES, terms=NON_SALE_TERMS,
@@ -138,7 +135,8 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     payment counts toward tip and voucher, and bills without any payment
     row drop out.  ``tz`` shifts calendar fields and weather days to a local
     zone (UTC when None).  Reports that do not read the moving average pass
-    ``moving_average=False``: same rows, without that column and its shuffles.
+    ``moving_average=False``: same rows, without that column and its shuffle.
+    With it, rows arrive dealt to tasks by month of closing.
 
     ``categories`` is the ``item_categories`` table (raw label -> category):
     its few hundred labels are classified once and joined to the lines as a
@@ -149,12 +147,11 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     paid = base.join(top_payments(payments).select("id_order", "top_amount"),
                      on="id_order", how="inner")
     if categories is None:
-        category = classify_category("item_category", rules)
+        paid = add_category(paid, "item_category", "consolidated_category", rules)
     else:
         labels = categories.filter(F.col("original_category").isNotNull()).select(
             F.col("original_category").alias("item_category"), "consolidated_category")
         paid = paid.join(labels, "item_category", "inner")
-        category = F.col("consolidated_category")
 
     closed_local = F.col("order_date_closed") if tz is None else \
         F.from_utc_timestamp(F.col("order_date_closed"), tz)
@@ -162,7 +159,7 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     shaped = paid.select(
         "item_id",
         C.sentence_case("item_name").alias("order_item"),
-        category.alias("consolidated_category"),
+        "consolidated_category",
         "item_category", "item_price", "item_quantity", "id_order", "id_store", "id_table",
         C.default_waiter("id_waiter").alias("id_waiter"),
         F.to_date(closed_local).alias("order_date"),
@@ -190,7 +187,7 @@ def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
     averaged = rows_moving_average(
         named, "order_price", ["id_store"], ["order_date_closed", "id_order", "item_id"],
         "order_price_weekly_moving_avg", rows=moving_rows, chunk_rows=chunk_rows,
-        materialize=True)
+        materialize=True, layout=F.coalesce(F.date_format("order_date_closed", "yyyy-MM"), F.lit("")))
     return averaged.select(*SALES_FACT_COLUMNS)
 
 

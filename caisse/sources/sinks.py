@@ -13,28 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class Warehouse:
-    """Layered table storage: ``<root>/<layer>/<name>``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
-
-    def replace(self, df: DataFrame, layer: str, name: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table with ``df``'s full result and return the stored table."""
-        return materialize_table(df, self.path(layer, name), partition_by)
-
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        return append_table(df, self.path(layer, name))
-
-
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` and read it back."""
     writer = df.write.mode("overwrite")
@@ -94,8 +72,37 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(cur)
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new current version and return it."""
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new current version and return it.
+
+        Earlier versions stay for readers that still use them; clear them by age.
+        """
         version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{version}")
         return self.read()
+
+
+class Warehouse:
+    """Layered table storage: ``<root>/<layer>/<name>``, each table replaced atomically."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def table(self, layer: str, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{layer}/{name}")
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return self.table(layer, name).read()
+
+    def replace(self, df: DataFrame, layer: str, name: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+        """Replace a table with ``df``'s full result and return the stored table."""
+        return self.table(layer, name).replace(df, partition_by)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Append ``df`` to the current version of a table and return the whole table."""
+        return append_table(df, self.table(layer, name).current())

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
-from caisse.functions.categories import classify_category
+from caisse.functions.categories import (add_category, classify_category,
+                                         rules_from_table)
 from caisse.plans import sales as S
 from caisse.plans import weather as W
 from caisse.sources.weather import RESPONSE_SCHEMA, hourly_rows
@@ -186,3 +187,16 @@ def test_backfill_retries_and_leaves_failed_days_for_the_next_run(spark):
     assert run(True) == [(7, True, 24)]
     assert run(True) == []
     assert spark.read.parquet(path).count() == 72
+
+
+def test_many_rules_from_a_table_in_their_order(spark):
+    """More rules than a plan could hold as text; the last one that matches is number 10,000."""
+    rules = spark.range(10_001).selectExpr(
+        "10001 - id AS rule_order", "concat('label ', id) AS label",
+        "if(id <= 1, '^wine$|tea', concat('^', id, '$')) AS pattern")
+    labels = spark.createDataFrame([("Wine",), ("Steam",), ("777",), ("beer",), (None,)], "c string")
+    for whole, steam in ((False, "label 1"), (True, "Other")):
+        got = {r.c: r.label for r in add_category(
+            labels, "c", "label", rules_from_table(rules), whole).collect()}
+        assert got == {"Wine": "label 1", "Steam": steam, "777": "label 777", "beer": "Other",
+                       None: "Other"}

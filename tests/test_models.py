@@ -15,7 +15,9 @@ def root():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_demand_model_beats_weekday_means(spark, root):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_demand_model_beats_weekday_means(spark, size):
+    root = os.path.join(data_root(), size)
     pred = jobs.weather_demand_model(spark, root)
     base = M.weekday_baseline(jobs.Inputs(spark, root).fact_rows)
     assert pred.filter(F.col("predicted").isNull()).count() == 0

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from caisse.operators.baskets import basket_pairs, frequent_itemsets
 from caisse.operators.intervals import open_per_hour, peak_open
@@ -19,6 +20,7 @@ from caisse.operators.sessions import sessionize, value_runs
 from caisse.operators.sketches import approx_distinct, approx_quantiles
 from caisse.operators.versions import latest_versions
 from caisse import schemas
+from caisse.plans.audits import item_price_history
 
 T0 = datetime(2024, 3, 1)
 
@@ -33,14 +35,26 @@ def _rows(seed=7, n=300, stores=3):
     return out
 
 
-@pytest.mark.parametrize("chunk", [7, 8, 50, 1 << 20])
-def test_chunked_moving_average_equals_plain_window(spark, chunk):
-    df = spark.createDataFrame(_rows(), "store long, ts timestamp, bill long, item long, price double")
+def _busy_store(n=400):
+    """One very busy store: a third of its bills were never closed, some dates are far off."""
+    rows = [(1, None if i % 3 == 0 else T0 + timedelta(seconds=i % 97), i // 4, i, 0.0)
+            for i in range(n)]
+    return rows + [(1, datetime(1970, 1, 2), 1, n, 0.0), (1, datetime(2100, 1, 1), 2, n + 1, 0.0),
+                   (1, None, None, n + 2, 0.0), (None, None, 5, n + 3, 0.0), (2, T0, 6, n + 4, 0.0)]
+
+
+@pytest.mark.parametrize("layout", [None, "coalesce(date_format(ts, 'yyyy-MM-dd'), '')"])
+@pytest.mark.parametrize("chunk", [1, 8, 50, 1 << 20])
+def test_moving_average_in_blocks_equals_plain_window(spark, chunk, layout):
+    df = spark.createDataFrame(_rows() + [(r[0] and r[0] + 10, r[1], r[2], r[3] + 1000, r[4])
+                                          for r in _busy_store()],
+                               "store long, ts timestamp, bill long, item long, price double")
     # Rows tied on (ts, bill) share a price within a bill, as lines of one bill do.
     df = df.selectExpr("store", "ts", "bill", "item", "cast(bill as double) as price")
     order = ["ts", "bill", "item"]
     got = {r.item: r.avg for r in rows_moving_average(
-        df, "price", ["store"], order, "avg", rows=7, chunk_rows=chunk).collect()}
+        df, "price", ["store"], order, "avg", rows=7, chunk_rows=chunk,
+        layout=layout and F.expr(layout)).collect()}
     want = {r.item: r.avg for r in rows_moving_average_plain(
         df, "price", ["store"], order, "avg", rows=7).collect()}
     assert got.keys() == want.keys()
@@ -57,14 +71,18 @@ def test_eight_bills_priced_one_to_eight(spark):
 
 
 def test_range_moving_average_brute_force(spark):
-    rows = [r for r in _rows(seed=3) if r[1] is not None]
+    rows = _rows(seed=3) + [(r[0], r[1], r[2], r[3] + 1000, r[4] + r[3] % 7)
+                            for r in _busy_store(200)]
     df = spark.createDataFrame(rows, "store long, ts timestamp, bill long, item long, price double")
     got = {r.item: r.avg for r in range_moving_average(
-        df, "price", ["store"], "ts", "avg", span_seconds=2 * 86400,
-        block_seconds=3 * 86400).collect()}
+        df, "price", ["store"], "ts", "avg", span_seconds=2 * 86400).collect()}
+    assert got.keys() == {r[3] for r in rows}
     for store, ts, _, item, _ in rows:
+        if ts is None:
+            assert got[item] is None
+            continue
         window = [p for s, t, _, _, p in rows
-                  if s == store and ts - timedelta(days=2) < t <= ts]
+                  if s == store and t and ts - timedelta(days=2) < t <= ts]
         assert got[item] == pytest.approx(sum(window) / len(window))
 
 
@@ -238,3 +256,16 @@ def test_sketches_small_groups_exact(spark):
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             target = -(-p * len(xs) // 1)
             assert any(abs(k - target) <= 0.01 * len(xs) + 1 for k in ranks)
+
+
+def test_only_the_last_price_version_is_current(spark):
+    """Two versions without an opening time: the later one follows the earlier."""
+    sales = spark.createDataFrame(
+        [(1, "Tea", 1, None, 2.0), (1, "Tea", 2, None, 3.0), (1, "Cake", 3, None, 4.0),
+         (1, "Cake", 4, T0, 5.0)],
+        "id_store long, item_name string, item_id long, order_date_opened timestamp, "
+        "m_unit_price double")
+    got = {(r.item_name, r.unit_price): (r.valid_to, r.is_current)
+           for r in item_price_history(sales).collect()}
+    assert got == {("Tea", 2.0): (None, False), ("Tea", 3.0): (None, True),
+                   ("Cake", 4.0): (T0, False), ("Cake", 5.0): (None, True)}

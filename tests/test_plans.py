@@ -85,3 +85,10 @@ def test_join_keeps_planner_shuffles_and_map_side_limit(spark, inputs):
 def test_lookups_are_broadcast(inputs):
     text = plan(inputs.fact_rows)
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+
+
+def test_fact_rows_are_shuffled_once_and_arrive_by_month(inputs):
+    """The moving average and the write by month share one exchange."""
+    text = plan(inputs.fact)
+    assert text.count("rangepartitioning") == text.count(") Exchange\nInput") == 1
+    assert "hashpartitioning" not in text
