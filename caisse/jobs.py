@@ -22,6 +22,7 @@ from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
 from caisse.plans import weather as weather_plans
+from caisse.sources.bills import BillStore
 from caisse.sources.weather import archived_responses, gap_requests, hourly_rows
 from caisse.sources.sinks import Warehouse, materialize_view
 from caisse.sources.tables import read_table
@@ -109,6 +110,15 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark).replace(Inputs(spark, root).sales_lines, "silver", "tb_sales")
 
 
+def sales_lines_by_bill(spark: SparkSession, root: str) -> DataFrame:
+    """The same sales lines from tables stored by bill, which join without a shuffle."""
+    i = Inputs(spark, root)
+    path = S.run_dir(spark, "bills")
+    store = BillStore(spark, path, path.rsplit("/", 1)[1].replace("-", "_"))
+    store.save(i.orders, i.lines, i.payments)
+    return store.model(lambda orders, lines, _: sales_plans.sales_lines(orders, lines))
+
+
 def item_categories(spark: SparkSession, root: str) -> DataFrame:
     """Raw category label -> consolidated category, stored as silver."""
     return warehouse(spark).replace(Inputs(spark, root).item_categories,

@@ -8,7 +8,9 @@ Parquet file sink.
 ``weather_stream_ingest`` expands each micro-batch of responses to hours and
 appends the days the weather table does not hold yet; the check reads the
 table as it stands, so days written by earlier batches count, and a retried
-batch finds its days present and adds nothing.
+batch finds its days present and adds nothing.  Of several responses for a
+day the first to arrive wins, by the time its file landed and its row there,
+so the table doesn't depend on how many files a batch takes.
 """
 
 from __future__ import annotations
@@ -35,17 +37,22 @@ def lines_stream_dedup(stream: DataFrame, path: str, checkpoint: str):
 
 def append_new_weather_days(spark: SparkSession, responses: DataFrame, path: str) -> None:
     """Append the hours of days the weather table at ``path`` lacks, each day
-    whole from its first response in order of arrival."""
-    arrived = responses.withColumn("_arrival", F.monotonically_increasing_id())
-    new_hours = first_of_each_day(arrived, spark.read.parquet(path), arrival="_arrival")
+    whole from its first response by ``_arrival``."""
+    new_hours = first_of_each_day(responses, spark.read.parquet(path), arrival="_arrival")
     new_hours.write.mode("append").parquet(path)
 
 
 def weather_stream_ingest(stream: DataFrame, path: str, checkpoint: str):
     """Start a query that appends each landed response's missing days to the
-    weather table at ``path`` (which must exist); returns the query."""
+    weather table at ``path`` (which must exist); returns the query.
+
+    ``stream`` reads landed Parquet files.
+    """
     spark = stream.sparkSession
-    return (stream.writeStream
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_name",
+                       "_metadata.row_index")
+    return (stream.select("*", arrival.alias("_arrival"))
+            .writeStream
             .foreachBatch(lambda df, _batch_id: append_new_weather_days(spark, df, path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

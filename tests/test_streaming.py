@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caisse import schemas
 from caisse.operators.versions import latest_versions
 from caisse.plans.operations import waiter_shifts
+from caisse.sources.weather import HOURLY_COLUMNS, RESPONSE_SCHEMA, hourly_rows
 from caisse.streaming import ingest, live
 from caisse.streaming import orders as stream_orders
 from caisse.streaming.keyed import KeyedTable
@@ -122,3 +123,29 @@ def test_keyed_table_drops_emptied_buckets(spark, work):
     t.merge(df, lambda old, new: old.unionByName(new))
     t.merge(df.filter("k < 3"), lambda old, new: old.join(new, "k", "left_anti"))
     assert sorted(r.k for r in t.read().collect()) == [3, 4, 5, 6, 7, 8, 9]
+
+
+def test_first_weather_response_wins_however_files_are_batched(spark, tmp_path):
+    """Five responses for one day, landed in an order that neither names nor fetch times follow."""
+    schema = RESPONSE_SCHEMA
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k, temperature in enumerate([7.0, 3.0, 9.0, 1.0, 5.0]):
+        response = {f.name: [temperature] * 24 for f in schema if f.dataType.typeName() == "array"}
+        response |= {"latitude": 0.0, "longitude": 0.0, "time": 0, "time_end": 86400,
+                     "interval": 3600, "fetched_at": datetime(2024, 1, 9 - k)}
+        part = tmp_path / f"part-{k}"
+        spark.createDataFrame([response], schema).coalesce(1).write.parquet(str(part))
+        landed = landing / f"{9 - k}.parquet"
+        next(part.glob("*.parquet")).rename(landed)
+        os.utime(landed, (1e9 + k, 1e9 + k))
+    tables = []
+    for files in (1, 10):
+        table = str(tmp_path / f"hourly-{files}")
+        empty = spark.createDataFrame([], schema)
+        hourly_rows(empty).select(*HOURLY_COLUMNS).write.parquet(table)
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
+                  .parquet(str(landing)))
+        ingest.weather_stream_ingest(stream, table, str(tmp_path / f"check-{files}")).awaitTermination()
+        tables.append([r.temperature_2m for r in spark.read.parquet(table).collect()])
+    assert tables == [[7.0] * 24] * 2
