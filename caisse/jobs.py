@@ -17,7 +17,8 @@ from caisse import session as S
 from caisse.functions.categories import rules_from_table
 from caisse.operators import baskets, quality, sketches
 from caisse.operators.moving import range_moving_average
-from caisse.plans import audits, dashboard, items, models, operations, reports
+from caisse.plans import (accounting, audits, dashboard, items, local_weather, models, operations,
+                          reports)
 from caisse.plans import refresh as refresh_plans
 from caisse.plans import sales as sales_plans
 from caisse.plans import waiters as waiter_plans
@@ -569,6 +570,34 @@ def item_master(spark: SparkSession, root: str) -> DataFrame:
     return items.item_master(spellings)
 
 
+def lost_sales_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that the gold fact loses for want of a label, with their item's category."""
+    i = Inputs(spark, root)
+    lost = sales_plans.unlabelled_sales(i.sales_lines, i.payments)
+    return items.lost_sales_recovery(lost, i.lines, i.rules)
+
+
+def item_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each menu item's sales react to its price."""
+    i = Inputs(spark, root)
+    return items.item_price_elasticity(
+        sales_plans.sales_lines(i.orders, i.lines, ["m_unit_price"]))
+
+
+def accounting_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bookkeeping entries per store, which balance to zero."""
+    i = Inputs(spark, root)
+    return accounting.accounting_journal(i.orders, i.lines, i.payments)
+
+
+def bill_local_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each bill's weather at its own store and hour, from the nearest station that reported."""
+    i = Inputs(spark, root)
+    return local_weather.bill_local_weather(
+        reports.bills(i.fact_rows), i.read("store_places"), i.read("weather_stations"),
+        i.read("station_readings"))
+
+
 def gold_reports_publish(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Store the sales fact in the warehouse at ``path`` (by default a fresh
     one) and publish the dashboard's reports from it."""

@@ -123,6 +123,12 @@ def reportable(sales: DataFrame, excluded_stores=EXCLUDED_STORES,
     return sales.filter(cond)
 
 
+def unlabelled_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid, reportable lines that ``sales_fact`` leaves out for want of a category label."""
+    lost = reportable(sales.filter(F.col("item_category").isNull()))
+    return lost.join(top_payments(payments).select("id_order"), "id_order", "left_semi")
+
+
 def sales_fact(sales: DataFrame, payments: DataFrame, hourly: DataFrame,
                rules: Column | list[tuple[str, str]], store_names: DataFrame,
                moving_rows: int = 7, chunk_rows: int = 1 << 20,

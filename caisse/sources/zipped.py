@@ -1,11 +1,10 @@
 """CSV members inside many zip archives, read in parallel.
 
-Archives are listed and loaded by Spark's ``binaryFile`` source, one row per
-archive.  A small ``mapInPandas`` step on the executors opens each archive
-and emits the named member's text lines with their line numbers, piece by piece; the lines
-are then parsed and validated by Spark exactly like plain CSV extracts.  An
-archive without the member contributes nothing; an archive that is not a
-valid zip fails the read.
+Spark lists the archives and deals them to tasks by size.  A task streams
+through its archives, unpacking the named member piece by piece, so neither an
+archive nor a member need fit into memory.  The lines are then parsed and
+validated by Spark exactly like plain CSV extracts.  An archive without the
+member contributes nothing; an archive that is not a valid zip fails the read.
 """
 
 from __future__ import annotations
@@ -13,8 +12,11 @@ from __future__ import annotations
 import io
 import itertools
 import zipfile
+from collections.abc import Callable
+from typing import BinaryIO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.sources.csv import strict_lines
@@ -23,16 +25,28 @@ LINE_SCHEMA = "file string, line_no long, text string"
 LINES_AT_A_TIME = 20_000
 
 
-def member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
-    """Text lines of ``member`` in every archive matching ``archives``."""
-    blobs = spark.read.format("binaryFile").load(archives).select("path", "content")
+def open_archive(path: str) -> BinaryIO:
+    """A file of any store that Arrow reads (local, HDFS, S3, GCS), open for reading at any place."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    store, inside = fs.FileSystem.from_uri(path)
+    return store.open_input_file(inside)
+
+
+def member_lines(spark: SparkSession, archives: str, member: str,
+                 opened: Callable[[str], BinaryIO] = open_archive) -> DataFrame:
+    """Text lines of ``member`` in every archive matching ``archives``.
+
+    ``opened`` opens an archive by its path; it runs on the executors.
+    """
+    # Without the column ``content`` Spark reads no file, only the listing.
+    paths = spark.read.format("binaryFile").load(archives).select("path")
 
     def unzip(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    if member in zf.namelist():
-                        yield from pieces(f"{path}!{member}", zf.open(member))
+        for path in itertools.chain.from_iterable(pdf["path"] for pdf in batches):
+            with opened(path) as archive, zipfile.ZipFile(archive) as zf:
+                if member in zf.namelist():
+                    yield from pieces(f"{path}!{member}", zf.open(member))
 
     def pieces(name, member_file):
         # Only newlines end a line; item names may hold other separators.
@@ -44,7 +58,7 @@ def member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
                                     "text": lines})
                 first += len(lines)
 
-    return blobs.mapInPandas(unzip, LINE_SCHEMA)
+    return paths.mapInPandas(unzip, LINE_SCHEMA)
 
 
 def zip_csv_scan(spark: SparkSession, archives: str, member: str, fields) -> DataFrame:

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["till_orders", "order_details", "payments", "stores", "store_names",
-          "waiter_names", "category_rules", "weather_hourly", "weather_responses"]
+          "waiter_names", "category_rules", "weather_hourly", "weather_responses",
+          "store_places", "weather_stations", "station_readings"]
 
 
 def duck(root: str, sql: str):
