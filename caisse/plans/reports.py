@@ -75,6 +75,21 @@ def sales_trend(fact: DataFrame, grains=("day", "week", "month")) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("orders")))
 
 
+def updated_trend(trend: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A stored ``sales_trend`` brought up to date from the bills that changed.
+
+    ``before`` and ``after`` hold the fact rows of these bills, as they were and
+    as they are.  What they added to their days, weeks and months is taken out
+    and put in again; no other bill is read.  Revenue is kept to six decimals.
+    """
+    out = [F.col(c) if c not in ("revenue", "orders") else (-F.col(c)).alias(c)
+           for c in trend.columns]
+    signed = trend.unionByName(sales_trend(before).select(*out)).unionByName(sales_trend(after))
+    return (signed.groupBy("id_store", "grain", "period_start")
+            .agg(F.round(F.sum("revenue"), 6).alias("revenue"), F.sum("orders").alias("orders"))
+            .filter(F.col("orders") > 0))
+
+
 def sales_by_weekday_hour(fact: DataFrame) -> DataFrame:
     """Revenue and orders by weekday and hour of closing, all stores."""
     per_bill = fact.groupBy(*BILL_KEY, "day_of_week", "hour_of_day").agg(

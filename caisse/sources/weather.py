@@ -78,28 +78,34 @@ def first_of_each_hour(rows: DataFrame) -> DataFrame:
     return first.select("date", *[F.col(f"_first.{m}").alias(m) for m in WEATHER_MEASURES])
 
 
-def fetch_responses(requests: DataFrame, fetch: Callable[[float, float, str], dict],
-                    retries: int = 5, backoff_seconds: float = 0.2) -> DataFrame:
+Fetch = Callable[[float, float, str], dict]
+
+
+def with_retries(fetch: Fetch, latitude: float, longitude: float, day: str, retries: int = 5,
+                 backoff_seconds: float = 0.2) -> dict | None:
+    """One response, or None if every call raised ``OSError``, which connection and time-out
+    errors are; the pause between calls doubles each time."""
+    for attempt in range(retries + 1):
+        try:
+            return fetch(latitude, longitude, day)
+        except OSError:
+            if attempt < retries:
+                time.sleep(backoff_seconds * 2 ** attempt)
+    return None
+
+
+def fetch_responses(requests: DataFrame, fetch: Fetch, retries: int = 5,
+                    backoff_seconds: float = 0.2) -> DataFrame:
     """Responses for ``(latitude, longitude, day)`` requests.
 
     ``fetch(lat, lon, 'yyyy-MM-dd')`` returns one response as a dict with the
-    keys of ``RESPONSE_SCHEMA``; it runs on the executors.  A call that raises
-    ``OSError`` (which connection and time-out errors are) is repeated up to
-    ``retries`` times, after a pause that doubles each time; a request that
-    still fails gives no row and holds up no other.
+    keys of ``RESPONSE_SCHEMA``; it runs on the executors.  A request that still
+    fails after all retries gives no row and holds up no other.
     """
-    def answer(request):
-        for attempt in range(retries + 1):
-            try:
-                return fetch(float(request.latitude), float(request.longitude), str(request.day))
-            except OSError:
-                if attempt < retries:
-                    time.sleep(backoff_seconds * 2 ** attempt)
-        return None
-
     def run(batches):
         for pdf in batches:
-            answers = [answer(r) for r in pdf.itertuples(index=False)]
+            answers = [with_retries(fetch, float(r.latitude), float(r.longitude), str(r.day),
+                                    retries, backoff_seconds) for r in pdf.itertuples(index=False)]
             yield pd.DataFrame([a for a in answers if a is not None],
                                columns=RESPONSE_SCHEMA.fieldNames())
 
