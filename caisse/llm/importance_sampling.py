@@ -128,8 +128,9 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
         share = (counts[1] or 0) / counts[0] if counts[0] else 1.0
     target = F.broadcast(ids.where("label = 1").select(F.col("id").alias("_id"),
                                                        F.lit(True).alias("target")))
-    rows = docs.join(target, F.col(id_col) == F.col("_id"), "left").select(
-        F.col(text_col).alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    rows = texts.join(target, F.col("_doc") == F.col("_id"), "left").select(
+        "text", F.coalesce("target", F.lit(False)).alias("target"))
     raw, wanted = ngram_counts(rows, buckets).astype(np.float64)
     # One more of each bucket, in the proportions of all texts, keeps unseen buckets neutral.
     prior = (raw + 1) / (raw.sum() + buckets)

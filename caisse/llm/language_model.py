@@ -110,13 +110,17 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of 32-bit values, grouped by significance, which compresses far better."""
-    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Bytes of whole numbers, grouped by significance, which compresses far better.
+
+    The first byte tells how wide the numbers are: 4 bytes, or 8 if one needs more than that.
+    """
+    width = 8 if len(values) and int(values.max()) >> 32 else 4
+    return bytes([width]) + values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).view("<i8" if data[0] == 8 else "<u4").ravel()
 
 
 def _short(hashes: np.ndarray) -> bytes:

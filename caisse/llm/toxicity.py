@@ -198,6 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     quickly, so a text that many pages repeat doesn't make its words telling.
     """
     ids = labelled_ids(labels, label_col, max_rows=max_rows)
+    docs = docs.select(id_col, text_col)  # further columns may have the names used below
     once = _one_of_each(with_labels(docs, ids, id_col).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))).join(ids, "id")
     known = with_labels(docs, once, id_col).select(F.col(text_col).alias("text"), "label")

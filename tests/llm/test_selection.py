@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from test_corpus import ODD, by_id, edited, empty, prose, table
 
-from caisse.llm import filter_audit, resampling, simhash, slices
+from caisse.llm import (filter_audit, importance_sampling, language_model, quality_rules, resampling,
+                        simhash, slices, toxicity)
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -194,3 +195,32 @@ def test_resampling_of_repeated_rows_missing_ids_and_no_rows(spark):
     assert sorted((str(r.doc_id), str(r["rank"])) for r in rows) == [
         ("4", "1"), ("4", "2"), ("None", "None")]
     assert resampling.resample_by_words(empty(spark), docs).count() == 0
+
+
+# -- all operators on the same odd table --------------------------------------------
+
+def test_operators_ignore_columns_that_have_the_names_they_use(spark):
+    """``label``, ``target``, ``id`` and others are ordinary columns of the documents."""
+    texts = [prose(seed, 60, 300) for seed in range(40)] + [None, "", "one"]
+    plain = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names = ["label", "target", "id", "quality", "toxic", "fingerprint", "score", "rank", "bucket"]
+    clashing = plain.selectExpr("*", *[f"'x' AS {name}" for name in names])
+    labels = spark.createDataFrame([(i, i % 2, i % 3 // 2) for i in range(40)],
+                                   "doc_id long, quality int, toxic int")
+    runs = {
+        "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)),
+        "resample": lambda docs: importance_sampling.resample(docs, labels),
+        "simhash": simhash.simhash_components,
+        "words": lambda docs: resampling.resample_by_words(docs, docs),
+        "rules": lambda docs: quality_rules.judge(docs, quality_rules.fit_rules(docs, labels)).select(
+            "doc_id", "n_words", "kept"),
+    }
+    for name, run in runs.items():
+        assert sorted(map(str, run(clashing).collect())) == sorted(map(str, run(plain).collect())), name
+
+
+def test_counts_beyond_32_bits_survive():
+    counts = np.array([0, 5, (1 << 32) + 5, 7 << 40])
+    assert language_model._from_planes(language_model._planes(counts)).tolist() == counts.tolist()
+    assert language_model._from_planes(language_model._planes(counts[:2])).tolist() == [0, 5]
+    assert language_model._from_planes(language_model._planes(counts[:0])).tolist() == []
