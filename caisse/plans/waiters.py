@@ -6,7 +6,7 @@ so an order with n lines produced n * n rows: orders, customers and tips
 were counted n * n times, sales n times, and means were weighted by n * n;
 three totals were then divided by ten.  The same numbers are computed here
 without building the pairs: each order is reduced to ``N`` (its paid line
-count) and ``Tsum`` (the sum of its lines' tips), and every line carries
+count) and ``Tsum`` (the sum of its lines' tips), and every bill carries
 those weights.  Row count becomes sum(N), customers sum(N * covers), sales
 sum(N * price), tips sum(Tsum), and means are weighted accordingly.  The
 work stays linear in the number of lines, and everything is keyed by
@@ -17,7 +17,7 @@ work stays linear in the number of lines, and everything is keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions import columns as C
@@ -46,20 +46,25 @@ def waiter_performance(sales: DataFrame, payments: DataFrame, waiter_names: Data
                        store_names: DataFrame, outlier_limit: float = TIP_OUTLIER_LIMIT,
                        divisor: int = 10) -> DataFrame:
     """Waiter scorecard per (waiter, store), historical weighting included."""
-    lines = paid_lines_with_tip(sales, payments)
-    per_order = lines.groupBy("id_order").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.sum("tip").alias("_tsum"))
-    weighted = known_waiters(lines.join(per_order, on="id_order", how="inner"))
+    # One row per bill, which Spark adds up before any shuffle but that of the joins; the
+    # weights then come from the few bills that share an order id.
     minutes = C.minutes_between("order_date_opened", "order_date_closed")
-    n = F.col("_n")
+    bills = paid_lines_with_tip(sales, payments).groupBy(
+        "id_order", "id_store", "id_waiter", "id_table", "number_customer",
+        minutes.alias("_min")).agg(F.count(F.lit(1)).alias("_lines"), F.sum("tip").alias("_tip"),
+                                   F.sum("item_price").alias("_price"))
+    order = Window.partitionBy("id_order")
+    weighted = known_waiters(bills.withColumns({
+        "_n": F.sum("_lines").over(order), "_tsum": F.sum("_tip").over(order)}))
+    n, pairs = F.col("_n"), F.col("_n") * F.col("_lines")
     grouped = weighted.groupBy("id_waiter", "id_store").agg(
         F.count_distinct(C.table_order_key("id_table", "id_order")).alias("nb_tables"),
-        F.sum(n * F.col("number_customer")).alias("_customers"),
-        F.sum(n).alias("_rows"),
-        F.sum(F.when(minutes.isNotNull(), n * minutes)).alias("_minutes"),
-        F.sum(F.when(minutes.isNotNull(), n)).alias("_timed_rows"),
-        F.sum("_tsum").alias("_tips"),
-        F.sum(n * F.col("item_price")).alias("_sales"),
+        F.sum(pairs * F.col("number_customer")).alias("_customers"),
+        F.sum(pairs).alias("_rows"),
+        F.sum(pairs * F.col("_min")).alias("_minutes"),
+        F.sum(F.when(F.col("_min").isNotNull(), pairs)).alias("_timed_rows"),
+        F.sum(F.col("_lines") * F.col("_tsum")).alias("_tips"),
+        F.sum(n * F.col("_price")).alias("_sales"),
     )
     mean_tip = F.col("_tips") / F.col("_rows")
     scored = grouped.filter(mean_tip < outlier_limit).select(
