@@ -5,12 +5,12 @@ either end, A-Z in lower case.  A key of at least ``min_chars`` code points
 that at least ``min_docs`` documents hold loses all its lines except those of
 the document with the largest id.
 
-Almost all lines are unique, so they never leave the task that read them.  Two
-Bloom filters sort them out: one holds the key hashes seen once, the other
-those seen twice.  The tasks send only filter positions, the merged
-twice-seen filter has a fixed size and goes back to every task, and only lines
-it suspects are shuffled, counted exactly by key, and given to their largest
-document.  A full filter suspects more lines but changes no result.
+Almost all lines are unique, so they never leave the task that read them.  A
+Bloom filter of the key hashes seen twice sorts them out.  The tasks send only
+filter positions, which are counted; the filter has a fixed size and goes back
+to every task, and only lines it suspects are shuffled, counted exactly by key,
+and given to their largest document.  A full filter suspects more lines but
+changes no result.
 """
 
 from __future__ import annotations
