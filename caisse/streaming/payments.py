@@ -4,25 +4,24 @@ Payments are joined to the latest bill versions (a static table) on the bill
 id and aggregated per bill in the streaming state store: the set of payment
 ids (reloaded copies count once) and the largest amount.  Each micro-batch
 emits the bills whose aggregate changed (update mode), which replace their
-rows in a keyed result table; replaying a batch writes the same values.
+rows in a keyed result table; a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caisse.streaming.keyed import KeyedTable, stream_state_settings
+from caisse.streaming.keyed import KeyedTable, newest_batch, stream_state_settings
 
 BILL = ["id_order", "id_store"]
 
 
-def _replace(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    return existing.join(batch.select(*BILL), BILL, "left_anti").unionByName(batch)
+def keyed_tips(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, newest_batch(BILL))
 
 
-def payments_stream_tips(payments: DataFrame, bills: DataFrame, path: str,
-                         checkpoint: str, buckets: int = 16):
+def payments_stream_tips(payments: DataFrame, bills: DataFrame, path: str, checkpoint: str):
     """Start the query: ``payments`` is a stream of raw payments, ``bills``
     the latest bill versions (``id_order``, ``id_store``, ``m_cached_price``).
     Results are kept in the keyed table at ``path``; read them with
@@ -34,12 +33,11 @@ def payments_stream_tips(payments: DataFrame, bills: DataFrame, path: str,
         F.collect_set("id_pay").alias("pay_ids"),
         F.max("m_amount").alias("top_amount"),
         F.max("m_cached_price").alias("m_cached_price"))
-    table = KeyedTable(spark, path, BILL, buckets)
+    table = keyed_tips(spark, path)
 
-    def upsert(df: DataFrame, _batch_id: int) -> None:
-        out = df.select(*BILL, F.size("pay_ids").cast("long").alias("payments"),
-                        "top_amount", "m_cached_price")
-        table.merge(out, _replace)
+    def upsert(df: DataFrame, batch_id: int) -> None:
+        table.add(df.select(*BILL, F.size("pay_ids").cast("long").alias("payments"),
+                            "top_amount", "m_cached_price"), batch_id)
 
     return (per_bill.writeStream.outputMode("update")
             .foreachBatch(upsert)

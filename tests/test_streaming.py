@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from caisse.plans.operations import waiter_shifts
 from caisse.sources.weather import HOURLY_COLUMNS, RESPONSE_SCHEMA, hourly_rows
 from caisse.streaming import ingest, live
 from caisse.streaming import orders as stream_orders
-from caisse.streaming.keyed import KeyedTable
+from caisse.streaming.keyed import KeyedTable, newest_batch
 
 T0 = datetime(2024, 2, 1, 9)
 ORDER_SCHEMA = schemas.struct_of(schemas.ORDER_FIELDS)
@@ -117,12 +118,51 @@ def test_lines_stream_keeps_each_line_once(spark, work):
     assert got.count() == 60 and got.select("id_order_line").distinct().count() == 60
 
 
-def test_keyed_table_drops_emptied_buckets(spark, work):
-    t = KeyedTable(spark, f"{work}/k", ["k"], buckets=4)
-    df = spark.createDataFrame([(i, i * 1.0) for i in range(10)], "k long, v double")
-    t.merge(df, lambda old, new: old.unionByName(new))
-    t.merge(df.filter("k < 3"), lambda old, new: old.join(new, "k", "left_anti"))
-    assert sorted(r.k for r in t.read().collect()) == [3, 4, 5, 6, 7, 8, 9]
+def _values(table, **as_of):
+    return {r.k: r.v for r in table.read(**as_of).collect()}
+
+
+@pytest.mark.parametrize("compact_after", [2, 100])
+def test_keyed_table_keeps_the_newest_batch_of_each_key(spark, work, compact_after):
+    table = KeyedTable(spark, f"{work}/k", newest_batch(["k"]), compact_after)
+    want, past = {}, []
+    for batch_id in range(5):
+        rows = {k: 10 * batch_id + k for k in range(batch_id, batch_id + 3)}
+        table.add(spark.createDataFrame(list(rows.items()), "k long, v long"), batch_id)
+        want |= rows
+        past.append(dict(want))
+    assert _values(table) == want
+    assert [_values(table, before=b + 1) for b in range(5)] == past
+    assert _values(table, keys=spark.createDataFrame([(2,), (9,)], "k long")) == {2: want[2]}
+
+
+def test_keyed_table_leaves_stored_files_alone_and_survives_failures(spark, work):
+    table = KeyedTable(spark, f"{work}/k", newest_batch(["k"]))
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(work).rglob("*.parquet")}
+    table.add(spark.range(100).selectExpr("id k", "id v"), 0)
+    first = files()
+    with pytest.raises(Exception, match="made up"):
+        table.add(spark.range(100).selectExpr(
+            "id k", "if(id = 99, raise_error('made up'), id) v"), 1)
+    assert _values(table) == {k: k for k in range(100)}
+    table.add(spark.createDataFrame([(7, -7)], "k long, v long"), 1)
+    table.add(spark.createDataFrame([(7, -8)], "k long, v long"), 1)  # retried: already there
+    assert _values(table) == {k: k for k in range(100)} | {7: -7}
+    assert first.items() <= files().items()
+
+
+def test_retried_batches_change_no_takings_or_shifts(spark, work):
+    rows = spark.createDataFrame(_orders(seed=21), ORDER_SCHEMA)
+    halves = [rows.filter(F.col("m_cached_price") < 30), rows.filter(F.col("m_cached_price") >= 30)]
+    outcomes = []
+    for name, ids in (("once", [0, 1]), ("retried", [0, 0, 1, 1])):
+        for batch_id in ids:
+            live.revenue_batch(spark, halves[batch_id], batch_id, f"{work}/{name}/takings")
+            live.shifts_batch(spark, halves[batch_id], batch_id, f"{work}/{name}/shifts", 7200)
+        outcomes.append((sorted(live.hourly_takings(spark, f"{work}/{name}/takings").collect()),
+                         sorted(live.current_shifts(spark, f"{work}/{name}/shifts").collect())))
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[0][1] == sorted(waiter_shifts(rows).collect())
 
 
 def test_first_weather_response_wins_however_files_are_batched(spark, tmp_path):
