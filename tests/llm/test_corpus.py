@@ -130,6 +130,32 @@ def test_leaks_with_one_changed_value_or_other_case(spark):
     assert not got[1][1] and not got[2][1] and got[3][1]
 
 
+def test_sums_are_found_by_their_exact_words(spark):
+    """Made-up sums inside other text, against a search for windows of five words."""
+    rnd = random.Random(4)
+
+    def sum_of(terms):
+        return "".join(f"{rnd.randrange(2, 40)} {rnd.choice('+-*')} " for _ in range(terms))
+
+    asked = [f"What is {sum_of(2 + k % 4)}{k}?" for k in range(40)] + ["Solve 3 x + 4 = 19", "7 + 5"]
+    told = [text if k % 2 else re.sub(r"\d+", lambda n: str(int(n[0]) + 1), text)
+            for k, text in enumerate(asked)]
+    texts = [f"{prose(k, 30)} ({text.lower()}) {prose(k + 99, 9)}" for k, text in enumerate(told)]
+    texts += ["7 + 5", "What is it + 3 * x?", *ODD]
+
+    def windows(text):
+        words = [w.strip("?().,=") or w for w in WORD.findall((text or "").lower())]
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} - {()}
+
+    held = [windows(text) for text in texts]
+    want = {(k, item) for k, there in enumerate(held) for item, text in enumerate(asked)
+            if len(windows(text) & there) >= 0.8 * len(windows(text))}
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+    assert len(want) == 21 and not any(r.new_values for r in got)
+
+
 # -- tokens ------------------------------------------------------------------
 
 def test_token_counts_equal_the_library(spark, small_dir):
