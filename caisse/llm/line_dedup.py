@@ -5,12 +5,12 @@ either end, A-Z in lower case.  A key of at least ``min_chars`` code points
 that at least ``min_docs`` documents hold loses all its lines except those of
 the document with the largest id.
 
-Almost all lines are unique, so they never leave the task that read them.  A
-Bloom filter of the key hashes seen twice sorts them out.  The tasks send only
-filter positions, which are counted; the filter has a fixed size and goes back
-to every task, and only lines it suspects are shuffled, counted exactly by key,
-and given to their largest document.  A full filter suspects more lines but
-changes no result.
+Almost all lines are unique, so they never leave the task that read them.  Each
+task keeps two Bloom filters of fixed size, of key hashes seen once and seen
+twice.  Their set positions are merged: a position that two tasks saw once, or
+one saw twice, is set in the common twice-seen filter, which goes back to every
+task.  Only lines it suspects are shuffled, counted exactly by key, and given to
+their largest document.  A full filter suspects more lines but changes no result.
 """
 
 from __future__ import annotations
@@ -60,18 +60,43 @@ def long_keys(texts: Texts, min_chars: int) -> tuple[Spans, np.ndarray]:
     return Spans(span_hashes(data, starts, ends, lower=True), starts, ends, first), text
 
 
+class SeenLines:
+    """Bloom filters of the key hashes that a task has seen once and twice."""
+
+    def __init__(self, filter_bits: int):
+        self.bits = filter_bits
+        self.once, self.twice = np.zeros((2, 1 << filter_bits >> 3), np.uint8)
+
+    def add(self, hashes: np.ndarray) -> None:
+        at, seen = np.unique(positions(hashes, self.bits), return_counts=True)
+        at = at.astype(np.int64)
+        byte, bit = at >> 3, np.uint8(1) << (at & 7).astype(np.uint8)
+        again = (seen > 1) | (self.once[byte] & bit != 0)
+        np.bitwise_or.at(self.twice, byte[again], bit[again])
+        np.bitwise_or.at(self.once, byte, bit)
+
+    def set_positions(self, chunk: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions set in the once-seen filter, and whether the other has them too."""
+        for lo in range(0, len(self.once), chunk):
+            once, twice = (np.unpackbits(f[lo:lo + chunk], bitorder="little")
+                           for f in (self.once, self.twice))
+            at = np.flatnonzero(once)
+            yield at + 8 * lo, twice[at].astype(bool)
+
+
 def twice_seen(docs: DataFrame, text_col: str, min_chars: int, filter_bits: int) -> np.ndarray:
-    """The merged filter of key hashes seen twice, as 64-bit words."""
+    """The twice-seen filter of all tasks, as 64-bit words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = SeenLines(filter_bits)
         for _, texts in sliced(batches, "text"):
-            keys, _ = long_keys(texts, min_chars)
-            at, seen = np.unique(positions(keys.hashes, filter_bits), return_counts=True)
+            lines.add(long_keys(texts, min_chars)[0].hashes)
+        for at, twice in lines.set_positions():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(at.astype(np.int32)), pa.array(np.minimum(seen, 2).astype(np.int32))],
+                [pa.array(at.astype(np.int32)), pa.array(twice.astype(np.int32) + 1)],
                 ["at", "seen"])
 
-    once = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "at int, seen int")
-    twice = once.groupBy("at").agg(F.sum("seen").alias("seen")).where("seen > 1")
+    filters = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "at int, seen int")
+    twice = filters.groupBy("at").agg(F.sum("seen").alias("seen")).where("seen > 1")
     return gathered(twice, filter_bits)
 
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,7 +253,6 @@ def test_target_like_documents_are_drawn(spark):
 # -- toxicity ----------------------------------------------------------------
 
 def test_segments_match_a_search_of_all(spark):
-    import numpy as np
 
     def plain(scores, base=0):
         """Take the best segment, then search both sides of it."""
@@ -349,7 +349,6 @@ def test_language_model_counts_and_beats_single_tokens(spark):
 
 
 def test_word_probabilities_of_a_context_add_up_to_one():
-    import numpy as np
     rnd = np.random.default_rng(5)
     words, befores, earliers = 50, 2, 2
     # Every word after every pair of words; the words are split over two buckets.
@@ -434,3 +433,19 @@ def test_repeated_lines_stay_in_the_last_document(spark):
     few = line_dedup.drop_repeated_lines(table(spark, texts), filter_bits=6)
     assert by_id(few, "text", "n_lines", "n_dropped") == got
     assert line_dedup.drop_repeated_lines(empty(spark)).count() == 0
+
+
+@pytest.mark.parametrize("filter_bits", [8, 16])
+def test_filters_of_lines_seen_once_and_twice(filter_bits):
+    """Batches of made-up hashes, against counts of their positions."""
+    rnd = np.random.default_rng(3)
+    batches = [rnd.integers(0, 1 << 62, n).astype(np.uint64) for n in (40, 0, 25)]
+    batches.append(np.concatenate([batches[0][:5], batches[2][:3], batches[2][:1]]))
+    lines = line_dedup.SeenLines(filter_bits)
+    counts = collections.Counter()
+    for hashes in batches:
+        lines.add(hashes)
+        counts.update(line_dedup.positions(hashes, filter_bits).tolist())
+    found = [np.concatenate(x) for x in zip(*lines.set_positions(chunk=16), strict=True)]
+    assert dict(zip(*map(np.ndarray.tolist, found), strict=True)) == {
+        at: seen > 1 for at, seen in counts.items()}
