@@ -124,8 +124,10 @@ def check_lines(lines: DataFrame, fields, header_lines: int = 1) -> DataFrame:
     st = _text_schema(fields)
     ddl = ", ".join(f"`{f.name}` STRING" for f in st.fields)
     data = lines.filter(F.col("line_no") > header_lines)
+    # Taken as a plain column, the parsed line would be merged into every check of every
+    # field, and the line parsed again for each.
     parsed = data.select("file", "line_no", "text",
-                         F.from_csv(F.col("text"), ddl, LINE_OPTIONS).alias("_p"))
+                         F.explode(F.array(F.from_csv(F.col("text"), ddl, LINE_OPTIONS))).alias("_p"))
     flat = parsed.select("file", "line_no", "text",
                          *[_text(f"_p.{f.name}", f.name) for f in st.fields])
     wrong_width = _field_count(F.col("text")) != F.lit(len(st.fields))

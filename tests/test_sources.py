@@ -133,6 +133,13 @@ def test_zip_members(spark):
                             schemas.PAYMENT_FIELDS).collect()
 
 
+def test_each_line_of_an_archive_is_parsed_once(spark):
+    lines = spark.createDataFrame([("a", 2, "1,2")], "file string, line_no long, text string")
+    rows = csv_source.strict_lines(lines, schemas.PAYMENT_FIELDS)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
 def test_bronze_load_appends_and_reload_replaces(spark):
     src = _write(GOOD)
     raw = tempfile.mkdtemp(prefix="run-")
