@@ -12,12 +12,13 @@ documents that such links connect.
    similarity.  A text that repeats shingles has a second signature with
    weight one for each, so that it also meets texts that hold them once.
 2. **Bands.**  Documents that agree in all coordinates of a band meet in a
-   bucket.  No bucket is ever paired up: its members are compared with one
+   bucket.  It isn't paired up at first: its members are compared with one
    hub, the member whose bands are shared most, which is the original that
    others were edited from.  Members that turn out unlike their hub are dealt
    anew among themselves, with a new hub, for ``rounds`` rounds.
 3. **Check.**  Each pair of a member and its hub is compared on its whole
-   sets of shingles.
+   sets of shingles.  Members of a bucket that the hubs leave in different
+   classes are then compared with each other, so no pair that met is passed over.
 4. **Classes.**  Links are contracted in rounds that point each document to
    its smallest neighbour, until nothing changes.
 
@@ -167,6 +168,31 @@ def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, shingles array<int>")
 
 
+def _compared(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: float,
+              shingle_words: int) -> DataFrame:
+    """``pairs (id, hub)`` and whether each is ``similar``, by whole sets of shingles."""
+    wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sets = stored(_shingle_sets(texts.join(wanted, "id", "left_semi"), shingle_words)
+                  .dropDuplicates(["id"]))
+    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
+    return stored(
+        pairs.join(sets, "id")
+        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+        .select("id", "hub", (shared >= similarity * (
+            F.size("shingles") + F.size("hub_shingles") - shared)).alias("similar")))
+
+
+def _across(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(id, hub)`` that share a bucket but not a class."""
+    dealt = stored(members.join(classes, "id", "left").select(
+        "bucket", "id", F.coalesce("class", "id").alias("class")))
+    mixed = dealt.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    rest = dealt.join(mixed.where("least < most"), "bucket", "left_semi")
+    other = rest.select("bucket", F.col("id").alias("hub"), F.col("class").alias("hub_class"))
+    return stored(rest.join(other, "bucket").where("class < hub_class").select("id", "hub").distinct())
+
+
 def _links(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: float,
            shingle_words: int, rounds: int) -> DataFrame:
     """Pairs ``(a, b)`` of a document and a hub it is similar to, each checked in full."""
@@ -182,17 +208,7 @@ def _links(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, simi
         pairs = met.select("id", "hub").distinct()
         if met.isEmpty():
             break
-        wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        sets = stored(_shingle_sets(texts.join(wanted, "id", "left_semi"), shingle_words)
-                      .dropDuplicates(["id"]))
-        shared = F.size(F.array_intersect("shingles", "hub_shingles"))
-        checked = stored(
-            pairs.join(sets, "id")
-            .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")),
-                  "hub")
-            .select("id", "hub", (shared >= similarity * (
-                F.size("shingles") + F.size("hub_shingles") - shared)).alias("similar")))
+        checked = _compared(pairs, docs, id_col, text_col, similarity, shingle_words)
         linked = checked.where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         found = linked if found is None else found.union(linked)
         buckets = (met.join(checked.where("not similar"), ["id", "hub"], "left_semi")
@@ -251,6 +267,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same = signed.join(firsts.select("copy", "first"), "copy").where("id != first").select(
         F.col("id").alias("a"), F.col("first").alias("b"))
     classes = connected(links)
+    apart = _compared(_across(met.select("bucket", "id"), classes), known, id_col, text_col,
+                      similarity, shingle_words).where("similar")
+    classes = connected(classes.union(apart.select("id", "hub")).toDF("a", "b"))
     # Copies take the class of their first document.
     by_copy = same.join(classes.select(F.col("id").alias("b"), "class"), "b", "left").select(
         F.col("a").alias("id"), F.coalesce("class", "b").alias("class"))

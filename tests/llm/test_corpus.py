@@ -90,6 +90,14 @@ def test_near_duplicates_of_texts_that_repeat_themselves(spark):
     assert got == {i: (i % 12,) for i in range(24)}
 
 
+def test_near_duplicates_that_no_hub_links(spark):
+    # Each text is a near copy of the next one only; few are like the hub of their bucket.
+    words = prose(5, 700).split()
+    docs = table(spark, [" ".join(words[at:at + 200]) for at in range(0, 480, 12)])
+    got = by_id(near_duplicates.near_duplicate_classes(docs, rounds=1), "class_id")
+    assert set(got.values()) == {(0,)}
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words here", None],
                  [5, 5, None, None])
