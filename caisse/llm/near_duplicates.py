@@ -18,7 +18,8 @@ documents that such links connect.
    anew among themselves, with a new hub, for ``rounds`` rounds.
 3. **Check.**  Each pair of a member and its hub is compared on its whole
    sets of shingles.  Members of a bucket that the hubs leave in different
-   classes are then compared with each other, so no pair that met is passed over.
+   classes then meet again by their rarest shingles, in which any two similar
+   texts must agree, so no similar pair that met is passed over.
 4. **Classes.**  Links are contracted in rounds that point each document to
    its smallest neighbour, until nothing changes.
 
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.llm.stored import stored
@@ -168,13 +169,16 @@ def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, shingles array<int>")
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: float,
-              shingle_words: int) -> DataFrame:
-    """``pairs (id, hub)`` and whether each is ``similar``, by whole sets of shingles."""
-    wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+def _sets_of(wanted: DataFrame, docs: DataFrame, id_col: str, text_col: str,
+             shingle_words: int) -> DataFrame:
+    """Stored sets of shingles of the texts whose ids are ``wanted``."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(_shingle_sets(texts.join(wanted, "id", "left_semi"), shingle_words)
+    return stored(_shingle_sets(texts.join(wanted, "id", "left_semi"), shingle_words)
                   .dropDuplicates(["id"]))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``pairs (id, hub)`` and whether each is ``similar``, by whole sets of shingles."""
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     return stored(
         pairs.join(sets, "id")
@@ -183,14 +187,39 @@ def _compared(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, sim
             F.size("shingles") + F.size("hub_shingles") - shared)).alias("similar")))
 
 
-def _across(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``(id, hub)`` that share a bucket but not a class."""
+def _left_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id`` and ``class`` of the members of all buckets that hold more than one class."""
     dealt = stored(members.join(classes, "id", "left").select(
         "bucket", "id", F.coalesce("class", "id").alias("class")))
     mixed = dealt.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-    rest = dealt.join(mixed.where("least < most"), "bucket", "left_semi")
-    other = rest.select("bucket", F.col("id").alias("hub"), F.col("class").alias("hub_class"))
-    return stored(rest.join(other, "bucket").where("class < hub_class").select("id", "hub").distinct())
+    return stored(dealt.join(mixed.where("least < most"), "bucket", "left_semi")
+                  .select("id", "class").distinct())
+
+
+def _across(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(id, hub)`` of different classes, among them all that are similar.
+
+    Each text's shingles are ranked by how many texts hold them, the rarest
+    first.  All that two texts share come at or after the first one they share,
+    so enough for ``similarity`` must be left from there on in both.  Texts edited
+    from one original begin with shingles of their own, and seldom meet.
+    """
+    shingles = sets.select("id", F.size("shingles").alias("size"),
+                           F.explode("shingles").alias("shingle"))
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    ranked = (shingles.join(often, "shingle", "left")
+              .withColumn("left", F.col("size") - rank + 1)
+              # Rounding mustn't drop a pair that is just similar enough.
+              .where((F.col("texts") > 1) & (F.col("left") >= similarity * F.col("size") - 1e-6)))
+    early = stored(ranked.join(classes, "id").select("shingle", "id", "class", "size", "left"))
+    mixed = early.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    later = early.join(mixed.where("least < most"), "shingle").where("class > least")
+    other = early.select("shingle", *[F.col(c).alias(f"hub_{c}") for c in early.columns[1:]])
+    enough = (F.least("left", "hub_left") * (1 + similarity)
+              >= similarity * (F.col("size") + F.col("hub_size")) - 1e-6)
+    return stored(later.join(other, "shingle").where(enough & (F.col("class") > F.col("hub_class")))
+                  .select("id", F.col("hub_id").alias("hub")).distinct())
 
 
 def _links(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: float,
@@ -208,7 +237,9 @@ def _links(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, simi
         pairs = met.select("id", "hub").distinct()
         if met.isEmpty():
             break
-        checked = _compared(pairs, docs, id_col, text_col, similarity, shingle_words)
+        wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+        sets = _sets_of(wanted, docs, id_col, text_col, shingle_words)
+        checked = _compared(pairs, sets, similarity)
         linked = checked.where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         found = linked if found is None else found.union(linked)
         buckets = (met.join(checked.where("not similar"), ["id", "hub"], "left_semi")
@@ -267,8 +298,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same = signed.join(firsts.select("copy", "first"), "copy").where("id != first").select(
         F.col("id").alias("a"), F.col("first").alias("b"))
     classes = connected(links)
-    apart = _compared(_across(met.select("bucket", "id"), classes), known, id_col, text_col,
-                      similarity, shingle_words).where("similar")
+    rest = _left_apart(met.select("bucket", "id"), classes)
+    sets = _sets_of(rest.select("id"), known, id_col, text_col, shingle_words)
+    apart = _compared(_across(sets, rest, similarity), sets, similarity).where("similar")
     classes = connected(classes.union(apart.select("id", "hub")).toDF("a", "b"))
     # Copies take the class of their first document.
     by_copy = same.join(classes.select(F.col("id").alias("b"), "class"), "b", "left").select(

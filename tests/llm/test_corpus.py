@@ -97,6 +97,24 @@ def test_near_duplicates_that_no_hub_links(spark):
     assert got == {0: (0,), 1: (0,), 2: (2,)}
 
 
+def test_only_texts_that_can_be_similar_are_compared_across_classes(spark):
+    def across(sets):
+        rows = spark.createDataFrame(list(enumerate(map(sorted, sets))), "id long, shingles array<int>")
+        pairs = near_duplicates._across(rows, rows.select("id", F.col("id").alias("class")), 0.8)
+        return {(p.hub, p.id) for p in pairs.collect()}
+
+    rnd = random.Random(4)
+    sets = [set(rnd.sample(range(base, base + 44), rnd.randint(32, 44)))
+            for base in (0, 0, 20, 100) for _ in range(20)]
+    similar = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+               if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert similar and similar <= across(sets)
+    # Many edits of one text, each too far from all others.
+    original = list(range(100))
+    assert across([set(rnd.sample(original, 87)) | set(range(1000 * n, 1000 * n + 13))
+                   for n in range(1, 41)]) == set()
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words here", None],
                  [5, 5, None, None])
