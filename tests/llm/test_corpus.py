@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from caisse.llm import (chat_format, decontamination, importance_sampling, language_model,
                         line_dedup, near_duplicates, quality_rules, sentencepiece_codec,
                         token_counts, toxicity)
+from caisse.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, bands string, n_tokens string, id string"
@@ -404,6 +406,34 @@ def test_word_probabilities_of_a_context_add_up_to_one():
     assert ((chance > 0.9) & (chance < 1)).all()
 
 
+def test_language_model_keeps_no_table_but_its_scores(spark):
+    tables = Path(checkpoint_root(spark)) / "tables"
+    before = set(tables.rglob("*.parquet"))
+    docs = table(spark, [prose(s, 40, 30) for s in range(20)] + [None])
+    assert language_model.score_texts(docs, F.col("doc_id") % 3 != 0).count() == 21
+    left = set(tables.rglob("*.parquet")) - before
+    assert {path.parent.name.rstrip("0123456789") for path in left} == {"scores"}
+
+
+def test_core_of_a_bucket_adds_up_to_the_whole():
+    rnd = np.random.default_rng(1)
+    pair = np.sort(np.append(np.arange(60), rnd.integers(0, 60, 140)))
+    # The first 30 places are shared, the others belong to this bucket.
+    bucket = language_model.Bucket(rnd.poisson(0.8, 200), pair, rnd.integers(10, 80, 200),
+                                   rnd.integers(80, 90, 60), rnd.integers(0, 10, 60))
+    core = language_model.core_of(bucket, 90, 30)
+    assert len(core.bucket.customers) < 100
+    triples = rnd.integers(1, core.bucket.customers + 1)
+    pairs = rnd.integers(1, language_model._by_pair(core.bucket, triples) + 1)
+    seating = language_model.Seating(triples, pairs)
+    whole = language_model.own_sums(bucket, language_model.whole_seating(bucket, seating), 90)
+    own = language_model.own_sums(core.bucket, seating, len(core.customers))
+    for every, changing, rest in zip(whole, own, core[1:], strict=True):
+        assert (changing + rest)[:30].tolist() == every[:30].tolist()
+        assert (changing + rest)[core.bucket.context].tolist() == every[
+            bucket.context[bucket.customers > 1]].tolist()
+
+
 def test_whole_words_before_decide_the_next(spark):
     # Made-up words with the same ending; the two before a word tell which it is.
     rnd = random.Random(3)
