@@ -108,12 +108,12 @@ def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Words as 48-bit hashes, and where texts begin.  Each text is closed by an end."""
-    words = words_of(texts, lower=True)
-    count = np.diff(words.first)
-    first = words.first + np.arange(len(words.first))
+    hashes, _, _, first = words_of(texts, lower=True)
+    first = first + np.arange(len(first))
+    inside = np.ones(first[-1], bool)
+    inside[first[1:] - 1] = False
     word = np.full(first[-1], _END, _U)
-    word[np.arange(len(words.hashes)) + np.repeat(np.arange(len(count)), count)] = (
-        words.hashes >> _U(16))
+    word[inside] = hashes >> _U(16)
     return word, first
 
 
@@ -167,8 +167,13 @@ def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Numbers that carry their place sort several times faster than places by their numbers.
     bits = len(keys).bit_length()
     over = max(int(keys.max()).bit_length() + bits - 64, 0)
-    order = np.sort(keys.astype(_U) >> _U(over) << _U(bits) | np.arange(len(keys), dtype=_U))
-    order = (order & _U((1 << bits) - 1)).astype(np.int64)
+    order = keys.astype(_U)
+    order >>= _U(over)
+    order <<= _U(bits)
+    order |= np.arange(len(keys), dtype=_U)
+    order.sort()
+    order &= _U((1 << bits) - 1)
+    order = order.view(np.int64)
     found = keys[order]
     if over and (found[1:] < found[:-1]).any():
         order = np.argsort(keys, kind="stable")
@@ -180,9 +185,12 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` in order, and the number of each key among them."""
     found, order = _sorted(keys)
     new = np.append(True, found[1:] != found[:-1])
+    found = found[new]
+    place = np.cumsum(new)
+    place -= 1
     number = np.empty(len(keys), np.int64)
-    number[order] = np.cumsum(new) - 1
-    return found[new], number
+    number[order] = place
+    return found, number
 
 
 def _edges(keys: np.ndarray, bits: int) -> list[int]:
@@ -237,47 +245,65 @@ def read_blocks(rows: DataFrame, bucket_bits: int, spread: dict[int, int]) -> Da
     ``earlier`` word of each triple; ``new``, which tells where the pair changes;
     and ``seen``, the triples' occurrences in texts to learn from.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch, texts in sliced(batches, "text", BLOCK_BYTES):
-            word, first = _tokens(texts)
-            names, word = _numbered(np.append(word, _U(0)))
-            word = word[:-1]
-            before = _before(word, first)
-            pairs, pair = _numbered(before * len(names) + word)
-            left, right = np.divmod(pairs, len(names))
-            shift = _join(names[left], names[right]) % _shares(names, spread)[left]
-            bucket = ((mix(names[left]) + shift) & _U((1 << bucket_bits) - 1)).astype(np.int32)
-            # Pairs by bucket, then by their words; triples by pair, then by their first word.
-            order = np.argsort(bucket, kind="stable")
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            keys = rank[pair] * len(names) + _before(before, first)
-            keys, place = _sorted(keys)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))[place]
-            learn = batch.column("learn").to_numpy(zero_copy_only=False)[text]
-            begins = np.flatnonzero(np.diff(keys, prepend=-1))
-            seen = np.add.reduceat(learn.astype(np.int64), begins)
-            pair, earlier = np.divmod(keys[begins], len(names))
-            left, right, bucket = left[order], right[order], bucket[order]
-            edges = np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1))
-            ends = np.searchsorted(pair, edges)
-            ids = batch.column("id")
+    def split(batch: pa.RecordBatch, texts: Texts, block: int) -> Iterator[pa.RecordBatch]:
+        # A block has millions of tokens, so arrays of that length go as soon as they can.
+        word, first = _tokens(texts)
+        names, word = _numbered(np.append(word, _U(0)))
+        word = word[:-1]
+        before = _before(word, first)
+        keys = before * len(names)
+        keys += word
+        del word
+        pairs, pair = _numbered(keys)
+        del keys
+        left, right = np.divmod(pairs, len(names))
+        del pairs
+        shift = _join(names[left], names[right]) % _shares(names, spread)[left]
+        bucket = ((mix(names[left]) + shift) & _U((1 << bucket_bits) - 1)).astype(np.int32)
+        del shift
+        # Pairs by bucket, then by their words; triples by pair, then by their first word.
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        left, right, bucket = left[order], right[order], bucket[order]
+        keys = rank[pair]
+        del order, rank, pair
+        keys *= len(names)
+        keys += _before(before, first)
+        del before
+        keys, place = _sorted(keys)
+        text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))[place]
+        del place
+        begins = np.flatnonzero(np.diff(keys, prepend=-1))
+        often = np.diff(begins, append=len(keys))
+        pair, earlier = np.divmod(keys[begins], len(names))
+        del keys
+        learn = batch.column("learn").to_numpy(zero_copy_only=False)
+        seen = np.add.reduceat(learn[text], begins, dtype=np.int64)
+        del begins
+        ids = batch.column("id")
+        yield pa.RecordBatch.from_pylist([{
+            "share": -1, "block": block, "sizes": _pack(np.diff(first)),
+            "ids": ids.fill_null(0).to_numpy().tobytes(),
+            "known_ids": np.packbits(ids.is_valid().to_numpy(zero_copy_only=False)).tobytes(),
+            "often": _pack(often), "texts": _pack(text)}], schema)
+        del often, text
+        edges = np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1))
+        ends = np.searchsorted(pair, edges)
+        for b in np.flatnonzero(np.diff(edges)).tolist():
+            p, t = slice(edges[b], edges[b + 1]), slice(ends[b], ends[b + 1])
+            held, number = _numbered(np.concatenate([left[p], right[p], earlier[t]]))
+            size = edges[b + 1] - edges[b]
             yield pa.RecordBatch.from_pylist([{
-                "share": -1, "block": block, "sizes": _pack(np.diff(first)),
-                "ids": ids.fill_null(0).to_numpy().tobytes(),
-                "known_ids": np.packbits(ids.is_valid().to_numpy(zero_copy_only=False)).tobytes(),
-                "often": _pack(np.diff(begins, append=len(keys))), "texts": _pack(text)}], schema)
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                p, t = slice(edges[b], edges[b + 1]), slice(ends[b], ends[b + 1])
-                held, number = _numbered(np.concatenate([left[p], right[p], earlier[t]]))
-                size = edges[b + 1] - edges[b]
-                yield pa.RecordBatch.from_pylist([{
-                    "share": b % SHARES, "block": block, "bucket": b,
-                    "words": _pack_rising(names[held]), "last": _pack(number[:2 * size]),
-                    "earlier": _pack(number[2 * size:]),
-                    "new": _pack_rising(pair[t] - edges[b]), "seen": _pack(seen[t])}], schema)
-            block += 1
+                "share": b % SHARES, "block": block, "bucket": b,
+                "words": _pack_rising(names[held]), "last": _pack(number[:2 * size]),
+                "earlier": _pack(number[2 * size:]),
+                "new": _pack_rising(pair[t] - edges[b]), "seen": _pack(seen[t])}], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, (batch, texts) in enumerate(sliced(batches, "text", BLOCK_BYTES)):
+            yield from split(batch, texts, first + number)
 
     names = ("words", "last", "earlier", "new", "seen", "ids", "known_ids", "sizes", "often", "texts")
     schema = pa.schema([("share", pa.int32()), ("block", pa.int64()), ("bucket", pa.int32()),

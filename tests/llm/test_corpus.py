@@ -6,9 +6,12 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -406,6 +409,26 @@ def test_word_probabilities_of_a_context_add_up_to_one():
     assert ((chance > 0.9) & (chance < 1)).all()
 
 
+def test_language_model_reads_blocks_in_little_memory(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(
+        get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rnd = np.random.default_rng(1)
+    texts = [" ".join(map(str, rnd.zipf(1.3, 500) % 100_000)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_pydict(
+        {"id": range(1500), "text": texts, "learn": [True] * 1500})
+    run = language_model.read_blocks(SimpleNamespace(mapInArrow=lambda run, _: run), 4, {})
+    assert sum(1 for _ in run(iter([batch]))) == 3 * 17
+    tracemalloc.start()
+    try:
+        collections.deque(run(iter([batch])), maxlen=0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A token takes three bytes of these texts; eleven whole numbers for each may be held.
+    assert peak < 32 * language_model.BLOCK_BYTES
+
+
 def test_language_model_keeps_no_table_but_its_scores(spark):
     tables = Path(checkpoint_root(spark)) / "tables"
     before = set(tables.rglob("*.parquet"))
